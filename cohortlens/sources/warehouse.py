@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import urllib.parse
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,7 @@ def publish_table(df: DataFrame, name: str, *, database: str | None = None,
     elif sort_by:
         df = df.sortWithinPartitions(*sort_by)
         writer = df.write.mode("overwrite").format("parquet")
-    writer.saveAsTable(qualified)
+    _save_replacing(writer, name, database, spark)
     for view_name, select_sql in (views or {}).items():
         view = quote_table_name(view_name, database)
         spark.sql(f"DROP VIEW IF EXISTS {view}")
@@ -49,6 +51,20 @@ def publish_table(df: DataFrame, name: str, *, database: str | None = None,
     return spark.table(qualified).limit(1)
 
 
+def _save_replacing(writer, name: str, database: str | None, spark: SparkSession) -> None:
+    """Overwrite-save a table, also when only its folder survives from an earlier session.
+
+    With a session-scoped catalog a managed table's folder outlives the
+    catalog entry, and Spark refuses to create a managed table over it.  The
+    table is therefore saved with an explicit location (the one the catalog
+    would choose), whose contents the overwrite replaces.
+    """
+    db = database or spark.catalog.currentDatabase()
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    writer = writer.option("path", f"{root}/{urllib.parse.quote(name.lower(), safe='')}")
+    writer.saveAsTable(quote_table_name(name, database))
+
+
 def drop_table(spark: SparkSession, name: str, database: str | None = None) -> None:
     """Drop a staging table if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {quote_table_name(name, database)}")
