@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def bucketed_ordinal(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column],
-                     bucket: Column, out_col: str) -> DataFrame:
+                     bucket: Column, out_col: str, total_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the 1-based ordinal of each row within ``partition_cols``.
 
     ``bucket`` must be monotone in ``order_cols`` (every row of a lower bucket
@@ -30,8 +30,12 @@ def bucketed_ordinal(df: DataFrame, partition_cols: Sequence[str], order_cols: S
     before = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1) if parts else Window.orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1)
+    extra = []
+    if total_col:
+        whole = Window.partitionBy(*parts) if parts else Window.partitionBy()
+        extra.append(F.sum("__n").over(whole).alias(total_col))
     offsets = counts.select(*parts, "__bucket",
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"), *extra)
     inner = Window.partitionBy(*parts, "__bucket").orderBy(*order_cols)
     joined = b.join(offsets, [*parts, "__bucket"], "inner")
     return joined.withColumn(out_col, (F.col("__offset") + F.row_number().over(inner)).cast("int")) \
