@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import urllib.parse
 
 from collections.abc import Mapping, Sequence
@@ -9,13 +11,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def catalog_name(name: str) -> str:
+    """The catalog identifier used for a caller's table or view name.
+
+    Spark's session catalog accepts only letters, digits and ``_``; any
+    other name is stored under its ASCII-safe form plus a short digest of
+    the original, so distinct names never collide and the mapping is stable.
+    """
+    if re.fullmatch(r"[A-Za-z0-9_]+", name):
+        return name
+    safe = re.sub(r"[^A-Za-z0-9_]", "_", name)
+    return f"{safe}_{hashlib.md5(name.encode('utf-8')).hexdigest()[:8]}"
+
+
 def quote_identifier(name: str) -> str:
     """Back-quote one identifier part, doubling any back-quote inside it."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def quote_table_name(name: str, database: str | None = None) -> str:
-    return (quote_identifier(database) + "." if database else "") + quote_identifier(name)
+    """Quoted, catalog-safe ``database.table`` for a caller's names."""
+    return (quote_identifier(database) + "." if database else "") + quote_identifier(catalog_name(name))
 
 
 def publish_table(df: DataFrame, name: str, *, database: str | None = None,
@@ -61,7 +77,8 @@ def _save_replacing(writer, name: str, database: str | None, spark: SparkSession
     """
     db = database or spark.catalog.currentDatabase()
     root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
-    writer = writer.option("path", f"{root}/{urllib.parse.quote(name.lower(), safe='')}")
+    folder = urllib.parse.quote(catalog_name(name).lower(), safe="")
+    writer = writer.option("path", f"{root}/{folder}")
     writer.saveAsTable(quote_table_name(name, database))
 
 

@@ -1,0 +1,37 @@
+"""An upsert store for streaming results built from idempotent per-batch writes.
+
+``foreachBatch`` writes the rows a micro-batch changed to ``<store>/batch_id=N``
+with an overwrite, so a batch replayed after a failure replaces its own
+output instead of adding to it.  The current table is, per key, the rows of
+the newest batch that touched that key.  Spark's checkpoint records which
+batches are done; together this gives exactly-once results across restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def batch_writer(store_dir: str, transform=None):
+    """A ``foreachBatch`` function writing each batch's rows under its batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(batch, batch_id) if transform else batch
+        rows.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
+    return write
+
+
+def read_changes(spark: SparkSession, store_dir: str, schema: str | None = None) -> DataFrame:
+    reader = spark.read.option("basePath", store_dir)
+    if schema:
+        reader = reader.schema(schema + ", batch_id long")
+    return reader.parquet(store_dir)
+
+
+def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, the rows written by the newest batch that wrote that key."""
+    w = Window.partitionBy(*key)
+    latest = changes.withColumn("_latest", F.max("batch_id").over(w))
+    return latest.where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
