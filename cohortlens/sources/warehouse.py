@@ -53,6 +53,8 @@ def publish_table(df: DataFrame, name: str, *, database: str | None = None,
     if bucket_by:
         keys = [bucket_by] if isinstance(bucket_by, str) else list(bucket_by)
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Same hash as the bucket id, so each task writes exactly one bucket file.
+        writer = df.repartition(n, *keys).write.mode("overwrite").format("parquet")
         writer = writer.bucketBy(n, keys[0], *keys[1:])
         order = list(sort_by) if sort_by else keys
         writer = writer.sortBy(order[0], *order[1:])
