@@ -31,6 +31,7 @@ from cohortlens.functions.ordinal import bucketed_ordinal
 from cohortlens.functions.time import (as_col, epoch_seconds, hour_start, to_date_value,
                                        to_datetime_value, week_start)
 from cohortlens.operators import stats_tests
+from cohortlens.session import checkpoint_root
 
 EXPERIMENTAL, CONTROL = "experimental", "control"
 ACTIVITY_METRICS = ("avg_balance", "deposits_past90", "swipe_vol_past90", "swipe_count_past90")
@@ -275,6 +276,7 @@ def rerandomize(cohort: DataFrame, covs: DataFrame, seed, max_attempts: int = 8,
     All attempts are scored in one job; raises :class:`NoBalancedSplit` when
     none passes or when the cohort has fewer than two users.
     """
+    checkpoint_root(cohort.sparkSession)
     splits = split_arms(cohort, seed, attempts=range(max_attempts)).checkpoint()
     sizes = splits.groupBy("attempt").count().where(F.col("count") >= 2).limit(1).collect()
     if not sizes:
