@@ -11,15 +11,20 @@ applicant is bounded by the ties at one instant.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.streaming.versioned_store import batch_writer, current_rows, read_changes
 
+# Ship this module's task code by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AUDIT_SCHEMA = ("audit_id bigint, user_id bigint, audited_at timestamp_ntz, status string, "
                 "loaded_at timestamp_ntz")
 FIRST_SCHEMA = "audit_id bigint, user_id bigint, audited_at timestamp_ntz, status string"
