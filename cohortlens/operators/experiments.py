@@ -12,8 +12,8 @@
 * ``arm_rosters``            - contact list of each arm
 
 Exact halves at scale: a global ``row_number`` would run in one task, so
-ordinals come from :func:`cohortlens.functions.ordinal.bucketed_ordinal` over
-MD5-prefix buckets.  Rerandomisation scores a whole batch of attempts in one
+ordinals come from :func:`cohortlens.functions.ordinal.ranged_ordinal`, a
+prefix sum over range partitions of the MD5 order.  Rerandomisation scores a whole batch of attempts in one
 job (``explode`` of attempt numbers, tests grouped by attempt) over covariates
 computed once; only the winning attempt number reaches the driver.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.hashing import seeded_md5_col
-from cohortlens.functions.ordinal import bucketed_ordinal
+from cohortlens.functions.ordinal import ranged_ordinal
 from cohortlens.functions.time import (as_col, epoch_seconds, hour_start, to_date_value,
                                        to_datetime_value, week_start)
 from cohortlens.operators import stats_tests
@@ -96,7 +96,7 @@ def _attempt_prefix(seed, attempt_col) -> F.Column:
 
 
 def split_arms(cohort: DataFrame, seed, attempts: Sequence[int] | None = None,
-               attempt: int = 0, hash_buckets_hex: int = 3) -> DataFrame:
+               attempt: int = 0) -> DataFrame:
     """Seeded equal-size arms for one attempt, or for each of ``attempts`` at once.
 
     Users are ordered by MD5 of ``'<seed>:<attempt>:<user_id>'`` then by id;
@@ -110,8 +110,8 @@ def split_arms(cohort: DataFrame, seed, attempts: Sequence[int] | None = None,
         users = users.withColumn("attempt", F.explode(F.array(*[F.lit(int(a)) for a in attempts])))
     users = users.withColumn("attempt", F.col("attempt").cast("int"))
     hashed = users.withColumn("_h", seeded_md5_col(F.col("user_id"), _attempt_prefix(seed, F.col("attempt"))))
-    ranked = bucketed_ordinal(hashed, ["attempt"], [F.col("_h"), F.col("user_id")],
-                              F.substring("_h", 1, hash_buckets_hex), "_rank", total_col="_n")
+    ranked = ranged_ordinal(hashed, ["attempt"], [F.col("_h"), F.col("user_id")], "_rank",
+                            total_col="_n")
     half = F.floor(F.col("_n") / 2)
     arm = (F.when(F.col("_rank") <= half, F.lit(EXPERIMENTAL))
            .when(F.col("_rank") <= 2 * half, F.lit(CONTROL)))
@@ -188,17 +188,17 @@ def support_touches(calls: DataFrame, messages: DataFrame, as_of, days: int = 30
     """Both channels over ``as_of - days < created_at <= as_of``, numbered within weekly threads.
 
     ``order_within_thread`` counts from 1 by time, then touch id, within
-    (Monday-start week, thread), after the time filter.  The ordinal is built
-    per hour bucket, so one very busy thread still spreads over many tasks.
+    (Monday-start week, thread), after the time filter.  The ordinal is a
+    prefix sum over range partitions, so one very busy thread still spreads
+    over many tasks.
     """
     hi = to_datetime_value(as_of)
     lo = hi - dt.timedelta(days=days)
     both = calls.select(*TOUCH_COLUMNS).unionByName(messages.select(*TOUCH_COLUMNS))
     recent = both.where((F.col("created_at") > as_col(lo)) & (F.col("created_at") <= as_col(hi)))
     recent = recent.withColumn("_week", week_start(F.col("created_at")))
-    numbered = bucketed_ordinal(recent, ["_week", "thread_id"],
-                                [F.col("created_at"), F.col("touch_id")],
-                                hour_start(F.col("created_at")), "order_within_thread")
+    numbered = ranged_ordinal(recent, ["_week", "thread_id"],
+                              [F.col("created_at"), F.col("touch_id")], "order_within_thread")
     return numbered.select(*TOUCH_COLUMNS, "order_within_thread")
 
 
