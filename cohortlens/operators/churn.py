@@ -12,6 +12,8 @@ one row per user and month, then into monthly reports:
 * ``churn_ledger``     - all of the above plus previous status and the last-churn flag
 * ``churn_rate``, ``churn_status_counts``, ``revenue_bridge``, ``churn_summary``,
   ``status_transitions``, ``final_churn_events`` - monthly reports over the ledger
+* ``cohort_retention``      - share of each sign-up month still new or in use N months on
+* ``revenue_concentration`` - share of monthly revenue held by the top 1% of earners
 
 "Months" in the trailing windows count rows, not calendar months: a user with
 no entries in a month simply has no row there, and a user whose rows stop is
@@ -30,6 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.ordinal import ranged_ordinal
 from cohortlens.functions.time import as_col, month_start
 
 LEDGER_COLUMNS = (
@@ -320,3 +323,71 @@ def final_churn_events(ledger_with_closed: DataFrame) -> DataFrame:
     """The rows flagged as a user's last churn, with the closure flag of that month."""
     return (ledger_with_closed.where(F.col("last_churn") == 1)
             .select("user_id", "month", "status", F.col("closed").cast("int").alias("closed")))
+
+
+ACTIVE_STATUSES = ("new", "in use")
+
+
+def signup_cohorts(users: DataFrame) -> DataFrame:
+    """Non-test members and the month of their sign-up (earliest, if a member repeats)."""
+    return (users.where((F.col("is_test_user") == F.lit(False)) & F.col("user_id").isNotNull()
+                        & F.col("customer_created_date").isNotNull())
+            .groupBy("user_id")
+            .agg(F.min(month_start(F.col("customer_created_date"))).alias("cohort_month")))
+
+
+def cohort_retention(ledger: DataFrame, users: DataFrame) -> DataFrame:
+    """Per sign-up month and months since sign-up: members still new or in use, and their share.
+
+    ``cohort_size`` counts every non-test member who signed up that month,
+    earning or not, so members who never earned count against retention.  A
+    (cohort, month) pair is reported when some member of the cohort has a
+    ledger row that month; ledger months before the sign-up month are left
+    out.  Ledger rows are one per (member, month), so counts are of members.
+    """
+    cohorts = signup_cohorts(users)
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    active = F.col("status").isin(*ACTIVE_STATUSES)
+    seen = (ledger.where(F.col("user_id").isNotNull()).select("user_id", "month", "status")
+            .join(cohorts, "user_id", "inner")
+            .where(F.col("month") >= F.col("cohort_month"))
+            .groupBy("cohort_month", since.alias("months_since_signup"))
+            .agg(F.count_if(active).alias("active_members")))
+    return seen.join(sizes, "cohort_month", "inner").select(
+        "cohort_month", "months_since_signup",
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        F.col("active_members").cast("bigint").alias("active_members"),
+        (F.col("active_members") / F.col("cohort_size")).cast("double").alias("retention"))
+
+
+def revenue_concentration(monthly: DataFrame, top_fraction: float = 0.01) -> DataFrame:
+    """Per month: how much of the revenue the top ``top_fraction`` of earning members hold.
+
+    Members with a null month revenue are left out.  The top group is the
+    ``ceil(members * top_fraction)`` largest revenues (ties broken by lower
+    user id); ``largest_share`` is the single largest member's share, which
+    exposes a house or settlement account.  Shares are null when the month's
+    total is 0.  Members are ranked by a prefix sum over range partitions, so
+    a month with millions of members is not ranked in one task.
+    """
+    rows = monthly.where(F.col("revenue_est").isNotNull() & F.col("user_id").isNotNull()) \
+        .select("month", "user_id", "revenue_est")
+    ranked = ranged_ordinal(rows, ["month"], [F.col("revenue_est").desc(), F.col("user_id")],
+                            "_rank", total_col="_members")
+    top_n = F.ceil(F.col("_members") * F.lit(top_fraction))
+    per_month = ranked.groupBy("month").agg(
+        F.first("_members").alias("members"),
+        F.first(top_n).alias("top_members"),
+        F.sum("revenue_est").alias("revenue_est"),
+        F.sum(F.when(F.col("_rank") <= top_n, F.col("revenue_est"))).alias("top_revenue_est"),
+        F.max(F.when(F.col("_rank") == 1, F.col("revenue_est"))).alias("_largest"))
+    total = F.col("revenue_est").cast("double")
+    return per_month.select(
+        "month",
+        F.col("members").cast("bigint").alias("members"),
+        F.col("top_members").cast("bigint").alias("top_members"),
+        F.col("revenue_est").cast("decimal(38,2)").alias("revenue_est"),
+        F.col("top_revenue_est").cast("decimal(38,2)").alias("top_revenue_est"),
+        F.try_divide(F.col("top_revenue_est").cast("double"), total).alias("top_share"),
+        F.try_divide(F.col("_largest").cast("double"), total).alias("largest_share"))

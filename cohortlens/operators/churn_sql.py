@@ -154,3 +154,46 @@ FROM ledger GROUP BY month, prev_status, status"""
 
 FINAL_CHURN_EVENTS_SQL = "WITH " + _LABELLED_CTE + """
 SELECT user_id, month, status, CAST(closed AS INTEGER) AS closed FROM ledger WHERE last_churn = 1"""
+
+# Members of each sign-up month still new or in use, months after sign-up.
+COHORT_RETENTION_SQL = "WITH " + _LABELLED_CTE + """,
+cohorts AS (
+  SELECT user_id, min(CAST(date_trunc('month', customer_created_date) AS DATE)) AS cohort_month
+  FROM bank_users
+  WHERE is_test_user = false AND user_id IS NOT NULL AND customer_created_date IS NOT NULL
+  GROUP BY user_id
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+seen AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, l.month) AS INTEGER) AS months_since_signup,
+         count(*) FILTER (WHERE l.status IN ('new', 'in use')) AS active_members
+  FROM ledger l JOIN cohorts c ON l.user_id = c.user_id
+  WHERE l.month >= c.cohort_month
+  GROUP BY 1, 2
+)
+SELECT s.cohort_month, s.months_since_signup, CAST(z.cohort_size AS BIGINT) AS cohort_size,
+       CAST(s.active_members AS BIGINT) AS active_members,
+       CAST(s.active_members AS DOUBLE) / z.cohort_size AS retention
+FROM seen s JOIN sizes z ON s.cohort_month = z.cohort_month"""
+
+# Share of each month's revenue held by the top 1% of earning members, and by the largest one.
+REVENUE_CONCENTRATION_SQL = "WITH " + _MONTHLY_CTE + """,
+ranked AS (
+  SELECT month, user_id, revenue_est,
+         row_number() OVER (PARTITION BY month ORDER BY revenue_est DESC, user_id) AS r,
+         count(*) OVER (PARTITION BY month) AS members
+  FROM monthly WHERE revenue_est IS NOT NULL AND user_id IS NOT NULL
+),
+per_month AS (
+  SELECT month, any_value(members) AS members, any_value(CAST(ceil(members * 0.01) AS BIGINT)) AS top_members,
+         sum(revenue_est) AS revenue_est,
+         sum(revenue_est) FILTER (WHERE r <= ceil(members * 0.01)) AS top_revenue_est,
+         max(revenue_est) FILTER (WHERE r = 1) AS largest
+  FROM ranked GROUP BY month
+)
+SELECT month, CAST(members AS BIGINT) AS members, top_members,
+       CAST(revenue_est AS DECIMAL(38,2)) AS revenue_est,
+       CAST(top_revenue_est AS DECIMAL(38,2)) AS top_revenue_est,
+       CASE WHEN revenue_est <> 0 THEN CAST(top_revenue_est AS DOUBLE) / CAST(revenue_est AS DOUBLE) END AS top_share,
+       CASE WHEN revenue_est <> 0 THEN CAST(largest AS DOUBLE) / CAST(revenue_est AS DOUBLE) END AS largest_share
+FROM per_month"""

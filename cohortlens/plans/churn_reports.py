@@ -98,6 +98,17 @@ def run_final_churn_events(spark: SparkSession, tables_dir: str, as_of=AS_OF) ->
     return churn.final_churn_events(ledger)
 
 
+def run_cohort_retention(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return churn.cohort_retention(churn.build_ledger(t.revenue_entries, t.account_status, as_of),
+                                  t.bank_users)
+
+
+def run_revenue_concentration(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return churn.revenue_concentration(
+        churn.monthly_revenue(TableSet(spark, tables_dir).revenue_entries, as_of))
+
+
 # Report views over the stored ledger, in Spark SQL; ``{table}`` is the ledger.
 CHURN_RATE_VIEW = """
 SELECT month, CAST(avg(churned) AS DOUBLE) AS churn_rate

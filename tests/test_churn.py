@@ -119,6 +119,8 @@ def test_laws_over_real_tables(spark, tables_dir):
     (churn_reports.run_churn_report_refresh, churn_sql.CHURN_SUMMARY_SQL),
     (churn_reports.run_status_transitions, churn_sql.STATUS_TRANSITIONS_SQL),
     (churn_reports.run_final_churn_events, churn_sql.FINAL_CHURN_EVENTS_SQL),
+    (churn_reports.run_cohort_retention, churn_sql.COHORT_RETENTION_SQL),
+    (churn_reports.run_revenue_concentration, churn_sql.REVENUE_CONCENTRATION_SQL),
 ])
 def test_matches_statement(spark, tables_dir, odd_dir, run, sql):
     for folder in (tables_dir, odd_dir):
@@ -130,3 +132,40 @@ def test_refresh_is_idempotent(spark, tables_dir):
     second = sorted(churn_reports.run_churn_report_refresh(spark, tables_dir).collect())
     assert first == second
     assert spark.table("churn_ledger_rate").count() > 0
+
+
+MONTHLY_SCHEMA = "month date, user_id bigint, revenue_est decimal(28,2)"
+
+
+def test_revenue_concentration_top_share_and_largest(spark):
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = [(jan, u, Decimal("1.00")) for u in range(1, 201)]
+    rows[0] = (jan, 1, Decimal("300.00"))
+    rows.append((jan, 999, None))                     # no revenue: not a member of the ranking
+    rows += [(feb, 1, Decimal("5.00")), (feb, 2, Decimal("-5.00"))]
+    out = {r.month: r for r in churn.revenue_concentration(
+        spark.createDataFrame(rows, MONTHLY_SCHEMA)).collect()}
+    # 200 earners: the top 1% are the 300.00 member and the lowest user id among the 1.00s.
+    assert (out[jan].members, out[jan].top_members) == (200, 2)
+    assert out[jan].revenue_est == Decimal("499.00")
+    assert out[jan].top_revenue_est == Decimal("301.00")
+    assert out[jan].top_share == pytest.approx(301 / 499)
+    assert out[jan].largest_share == pytest.approx(300 / 499)
+    # A month netting to zero has no shares.
+    assert out[feb].top_share is None and out[feb].largest_share is None
+
+
+def test_cohort_retention_counts_non_earners_and_skips_test_members(spark):
+    users = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 10), False), (2, dt.date(2020, 1, 20), False),
+         (3, dt.date(2020, 1, 5), True), (4, None, False)],
+        "user_id bigint, customer_created_date date, is_test_user boolean")
+    entries = (_entries(spark, [10] * 5, user_id=1).unionByName(_entries(spark, [10] * 5, user_id=3))
+               .unionByName(_entries(spark, [10] * 5, user_id=4)))
+    ledger = churn.build_ledger(entries, spark.createDataFrame([], STATUS_SCHEMA), AS_OF)
+    out = churn.cohort_retention(ledger, users).orderBy("months_since_signup").collect()
+    assert [r.months_since_signup for r in out] == [0, 1, 2, 3, 4]
+    # Member 2 never earns but is in the cohort; members 3 (test) and 4 (no sign-up) are not.
+    assert {r.cohort_size for r in out} == {2}
+    assert [r.active_members for r in out] == [1] * 5
+    assert [r.retention for r in out] == [0.5] * 5
