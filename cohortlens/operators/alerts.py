@@ -3,6 +3,7 @@
 * ``first_outcomes``        - each applicant's earliest audits (ties kept) inside a window
 * ``hourly_outcomes``       - distinct first-time applicants per local hour, by outcome
 * ``approx_hourly_outcomes``- the same counts from mergeable distinct-count sketches
+* ``hourly_outcome_deltas``, ``merge_hourly`` - signed count changes, for live upkeep
 * ``rolling_outcome_rates`` - trailing 24-row ratio-of-sums rates
 * ``rate_volatility``       - ``100 * round(sqrt(var_samp(last two rates)), 3)``
 * ``outcome_alerts``        - label of the rates whose score breaches the threshold
@@ -98,6 +99,28 @@ def hourly_outcomes(first: DataFrame, tz: str = "America/Los_Angeles") -> DataFr
         F.count(F.lit(1)).cast("bigint").alias("applicants"))
 
 
+def hourly_outcome_deltas(signed: DataFrame, tz: str = "America/Los_Angeles") -> DataFrame:
+    """Signed changes to :func:`hourly_outcomes` from retracted (-1) and added (+1) first rows.
+
+    Each applicant's row set of one sign lies at one instant, so it adds or
+    removes one applicant (and one per status it holds) in one hour.
+    """
+    per_user = signed.groupBy("sign", _local_hour(tz), "user_id").agg(
+        *[F.max((F.col("status") == F.lit(s)).cast("int")).alias(name) for name, s in OUTCOMES])
+    return per_user.groupBy("applied_hour").agg(
+        *[F.coalesce(F.sum(F.col("sign") * F.col(name)), F.lit(0)).cast("bigint").alias(name)
+          for name, _ in OUTCOMES],
+        F.sum("sign").cast("bigint").alias("applicants"))
+
+
+def merge_hourly(hourly: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Hourly counts plus signed deltas; hours left without applicants disappear."""
+    counts = [name for name, _ in OUTCOMES] + ["applicants"]
+    both = hourly.select("applied_hour", *counts).unionByName(deltas.select("applied_hour", *counts))
+    merged = both.groupBy("applied_hour").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+    return merged.where(F.col("applicants") > 0)
+
+
 def approx_hourly_outcomes(first: DataFrame, tz: str = "America/Los_Angeles",
                            rsd: float = 0.01) -> DataFrame:
     """Hourly outcome counts from HyperLogLog++ sketches (relative error ``rsd``).
@@ -167,6 +190,11 @@ def outcome_alerts(volatility: DataFrame, threshold: float = 1.2, latest: int |
 def outcome_alert_history(first: DataFrame, tz: str = "America/Los_Angeles",
                           threshold: float = 1.2) -> DataFrame:
     """Every hour's applicants, rates, scores and alert label over the whole series."""
-    vol = rate_volatility(rolling_outcome_rates(hourly_outcomes(first, tz)))
+    return alert_history_from_hourly(hourly_outcomes(first, tz), threshold)
+
+
+def alert_history_from_hourly(hourly: DataFrame, threshold: float = 1.2) -> DataFrame:
+    """As :func:`outcome_alert_history`, from hourly counts already at hand."""
+    vol = rate_volatility(rolling_outcome_rates(hourly))
     return vol.select("applied_hour", "applicants", *[r for r, _ in RATES],
                       *[s for s, _, _ in SCORES], alert_label(threshold).alias("alert_value"))

@@ -1,11 +1,14 @@
 """Live outcome alerts: the hourly alert series kept current as audits stream in.
 
 The first-outcome state machine of :mod:`cohortlens.streaming.streaming_first`
-runs on the audit stream; each micro-batch writes the applicants whose first
-outcomes changed, then rebuilds the hourly series (counts, rates, scores,
-labels) from the current first outcomes and writes it as that batch's
-snapshot.  The hourly rebuild reads one row per applicant, not the raw
-audits, and the snapshot of the newest batch is the result table.
+runs on the audit stream and emits, per changed applicant, the first rows it
+replaces (sign -1) and the new ones (sign +1).  Each micro-batch turns these
+into signed per-hour count changes, adds them to the previous batch's hourly
+counts and stores the result as this batch's snapshot; the rates, scores and
+labels are then derived from the hourly counts alone.  A batch therefore
+reads its own changes and one table bounded by the number of hours, never
+all applicants.  Snapshots are written under their batch id with an
+overwrite, so a replayed batch rebuilds the same snapshot from the one before.
 """
 
 from __future__ import annotations
@@ -15,31 +18,39 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.time import as_col, to_datetime_value
 from cohortlens.operators import alerts
-from cohortlens.streaming.streaming_first import (FIRST_SCHEMA, audit_stream, first_outcomes_stream)
-from cohortlens.streaming.versioned_store import current_rows, read_changes
+from cohortlens.streaming.streaming_first import (FIRST_SCHEMA, audit_stream,
+                                                  first_outcome_changes_stream)
+from cohortlens.streaming.versioned_store import read_changes
 
 
-def _history_from_first(first: DataFrame, since, as_of, tz: str) -> DataFrame:
+def _in_window(rows: DataFrame, since, as_of) -> DataFrame:
     lo = as_col(to_datetime_value(since))
     hi = as_col(alerts.hour_cutoff(as_of))
-    window = first.where((F.col("audited_at") > lo) & (F.col("audited_at") < hi))
-    return alerts.outcome_alert_history(window, tz)
+    return rows.where((F.col("audited_at") > lo) & (F.col("audited_at") < hi))
 
 
 def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                          since, as_of, tz: str = "America/Los_Angeles", files_per_batch: int = 1,
                          available_now: bool = True):
-    """Start the live alert job; first outcomes and alert snapshots live under ``state_dir``."""
-    first_dir, alerts_dir = f"{state_dir}/first_outcomes", f"{state_dir}/alerts"
+    """Start the live alert job; hourly counts and alert snapshots live under ``state_dir``."""
+    hourly_dir, alerts_dir = f"{state_dir}/hourly", f"{state_dir}/alerts"
+    empty = alerts.hourly_outcomes(spark.createDataFrame([], FIRST_SCHEMA), tz)
+    hourly_schema = empty.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    # The counts before any batch: an empty snapshot, written once.
+    empty.write.mode("ignore").parquet(f"{hourly_dir}/batch_id=-1")
 
     def per_batch(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{first_dir}/batch_id={batch_id}")
-        seen = read_changes(spark, first_dir, FIRST_SCHEMA).where(F.col("batch_id") <= batch_id)
-        current = current_rows(seen, ["user_id"])
-        history = _history_from_first(current, since, as_of, tz)
+        earlier = read_changes(spark, hourly_dir, hourly_schema).where(F.col("batch_id") < batch_id)
+        newest = earlier.agg(F.max("batch_id")).collect()[0][0]
+        previous = earlier.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+        deltas = alerts.hourly_outcome_deltas(_in_window(changes, since, as_of), tz)
+        snapshot = f"{hourly_dir}/batch_id={batch_id}"
+        alerts.merge_hourly(previous, deltas).write.mode("overwrite").parquet(snapshot)
+        hourly = spark.read.schema(hourly_schema).parquet(snapshot)
+        history = alerts.alert_history_from_hourly(hourly)
         history.write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
 
-    writer = (first_outcomes_stream(audit_stream(spark, source_dir, files_per_batch))
+    writer = (first_outcome_changes_stream(audit_stream(spark, source_dir, files_per_batch))
               .writeStream.outputMode("update").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

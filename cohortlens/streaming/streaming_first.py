@@ -35,15 +35,31 @@ def _micros(ts: pd.Timestamp) -> int:
     return int(pd.Timestamp(ts).value // 1000)
 
 
-def update_first_outcomes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State transition for one applicant; yields its complete current rows when they change."""
+SIGNED_SCHEMA = FIRST_SCHEMA + ", sign int"
+
+
+def _rows(user_id: int, micros: int, audits: dict) -> pd.DataFrame:
+    return pd.DataFrame({
+        "audit_id": pd.Series(list(audits.keys()), dtype="int64"),
+        "user_id": pd.Series([user_id] * len(audits), dtype="int64"),
+        "audited_at": pd.Series([pd.Timestamp(micros * 1000)] * len(audits), dtype="datetime64[us]"),
+        "status": pd.Series([None if pd.isna(s) else s for s in audits.values()], dtype=object),
+    })
+
+
+def _transition(batches: Iterator[pd.DataFrame], state: GroupState):
+    """Advance one applicant's state; return (previous, current) as (micros, audits) or None.
+
+    ``previous`` is None for a new applicant; the whole result is None when
+    the batch changes nothing.
+    """
     frames = [b for b in batches if len(b)]
     if not frames:
-        return
+        return None
     batch = pd.concat(frames, ignore_index=True)
     batch = batch[batch["audited_at"].notna()]
     if batch.empty:
-        return
+        return None
     earliest = batch["audited_at"].min()
     at_min = batch[batch["audited_at"] == earliest].drop_duplicates("audit_id")
     found = {int(a): s for a, s in zip(at_min["audit_id"], at_min["status"])}
@@ -54,22 +70,41 @@ def update_first_outcomes(key, batches: Iterator[pd.DataFrame], state: GroupStat
         first_micros, known = None, {}
     new_micros = _micros(earliest)
     if first_micros is not None and new_micros > first_micros:
-        return
+        return None
     if first_micros is not None and new_micros == first_micros:
         merged = {**known, **found}
         if merged.keys() == known.keys():
-            return
+            return None
     else:
         merged = found
     state.update((new_micros, json.dumps([[a, None if pd.isna(s) else s] for a, s in merged.items()])))
-    user_id = int(key[0])
-    first_at = pd.Timestamp(new_micros * 1000)
-    yield pd.DataFrame({
-        "audit_id": pd.Series(list(merged.keys()), dtype="int64"),
-        "user_id": pd.Series([user_id] * len(merged), dtype="int64"),
-        "audited_at": pd.Series([first_at] * len(merged), dtype="datetime64[us]"),
-        "status": pd.Series([None if pd.isna(s) else s for s in merged.values()], dtype=object),
-    })
+    previous = (first_micros, known) if first_micros is not None else None
+    return previous, (new_micros, merged)
+
+
+def update_first_outcomes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State transition for one applicant; yields its complete current rows when they change."""
+    step = _transition(batches, state)
+    if step is not None:
+        yield _rows(int(key[0]), *step[1])
+
+
+def update_first_outcome_changes(key, batches: Iterator[pd.DataFrame],
+                                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """As :func:`update_first_outcomes`, also retracting the rows they replace.
+
+    Replaced rows come with ``sign = -1`` and current rows with ``sign = 1``,
+    so downstream counts can be kept by adding deltas.
+    """
+    step = _transition(batches, state)
+    if step is None:
+        return
+    previous, current = step
+    out = _rows(int(key[0]), *current).assign(sign=pd.Series([1] * len(current[1]), dtype="int32"))
+    if previous is not None:
+        old = _rows(int(key[0]), *previous).assign(sign=pd.Series([-1] * len(previous[1]), dtype="int32"))
+        out = pd.concat([old, out], ignore_index=True)
+    yield out
 
 
 def first_outcomes_stream(audits: DataFrame) -> DataFrame:
@@ -81,6 +116,15 @@ def first_outcomes_stream(audits: DataFrame) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
+def first_outcome_changes_stream(audits: DataFrame) -> DataFrame:
+    """Signed changes of first-outcome rows: retractions (-1) and replacements (+1)."""
+    return (audits.select("audit_id", "user_id", "audited_at", "status")
+            .where(F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .applyInPandasWithState(update_first_outcome_changes, SIGNED_SCHEMA, STATE_SCHEMA,
+                                    "update", GroupStateTimeout.NoTimeout))
+
+
 def audit_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(AUDIT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))

@@ -3,8 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from cohortlens.operators import churn
-from cohortlens.streaming import incremental_ledger, streaming_first, streaming_revenue
+from cohortlens.operators import alerts, churn
+from cohortlens.streaming import incremental_ledger, streaming_alerts, streaming_first, streaming_revenue
 
 REV = streaming_revenue.REVENUE_SCHEMA
 AUD = streaming_first.AUDIT_SCHEMA
@@ -55,3 +55,32 @@ def test_incremental_ledger_survives_a_stopped_run(spark, tmp_path, odd_dir):
     got = incremental_ledger.catch_up(spark, t.revenue_entries, t.account_status, state, as_of, steps=2)
     want = churn.build_ledger(t.revenue_entries, t.account_status, as_of)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_live_alerts_retract_a_replaced_first_outcome(spark, tmp_path):
+    state, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    feed = str(tmp_path / "feed")
+    d = dt.datetime
+    first = [(1, 9, d(2024, 3, 2, 10, 5), "IDV", d(2024, 3, 2, 11)),
+             (2, 8, d(2024, 3, 2, 10, 30), "ACTIVE", d(2024, 3, 2, 11)),
+             (3, 7, d(2024, 3, 2, 12, 0), "REJECTED", d(2024, 3, 2, 13))]
+    # Applicant 9 gets an earlier audit (another hour), applicant 8 a tie, 7 a later one.
+    late = [(4, 9, d(2024, 3, 2, 9, 15), "ACTIVE", d(2024, 3, 3)),
+            (5, 8, d(2024, 3, 2, 10, 30), "AUTO_IDV", d(2024, 3, 3)),
+            (6, 7, d(2024, 3, 2, 13, 0), "IDV", d(2024, 3, 3))]
+    since, as_of = d(2024, 3, 1), d(2024, 3, 4)
+
+    def run():
+        streaming_alerts.start_outcome_alerts(spark, feed, state, ckpt, since, as_of, "UTC").awaitTermination()
+
+    _drop(spark, first, AUD, feed)
+    run()
+    _drop(spark, late, AUD, feed)
+    run()
+    run()
+    got = sorted(tuple(r) for r in streaming_alerts.read_outcome_alerts(spark, state).collect())
+    audits = spark.createDataFrame(first + late, AUD)
+    want = alerts.outcome_alert_history(alerts.first_outcomes(audits, since, as_of), "UTC")
+    assert got == sorted(tuple(r) for r in want.collect())
+    # Applicant 9 left hour 10 for hour 9; hour 10 keeps applicant 8 alone.
+    assert [(r[0].hour, r[1]) for r in got] == [(9, 1), (10, 1), (12, 1)]
