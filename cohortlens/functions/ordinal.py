@@ -38,8 +38,8 @@ def ranged_ordinal(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
                    out_col: str, total_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the 1-based ordinal of each row within ``partition_cols``.
 
-    ``order_cols`` are ascending sort expressions; with ``total_col`` the size
-    of each row's group is added too.
+    ``order_cols`` are sort expressions (ascending unless marked ``desc``);
+    with ``total_col`` the size of each row's group is added too.
     """
     parts = list(partition_cols)
     keys = [F.col(p) for p in parts] + list(order_cols)

@@ -249,12 +249,21 @@ def covariates(activity: DataFrame, contact: DataFrame) -> DataFrame:
 
 
 def balance_tests(split: DataFrame, covs: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The t-tests of the five metrics and the chi-square of made contact, per ``by`` group."""
+    """The t-tests of the five metrics and the chi-square of made contact, per ``by`` group.
+
+    The split and covariates are joined and reduced once, to count, mean and
+    variance per (group, arm) plus the contact cells; that small table is
+    checkpointed so both tests (and a report combining them) read it instead
+    of repeating the join.
+    """
     joined = split.join(covs, "user_id", "inner")
-    ttest = stats_tests.two_sample_ttest(joined, "arm", [*ACTIVITY_METRICS, CONTACT_METRIC], by=by,
-                                         first=EXPERIMENTAL, second=CONTROL)
-    chi = stats_tests.chi_square_2x2(joined.where(F.col("unique_contact").isNotNull()), "arm",
-                                     "unique_contact", by=by, first=EXPERIMENTAL, second=CONTROL)
+    metrics = [*ACTIVITY_METRICS, CONTACT_METRIC]
+    checkpoint_root(joined.sparkSession)
+    stats = stats_tests.arm_statistics(joined, "arm", metrics, flag="unique_contact",
+                                       by=by).checkpoint()
+    ttest = stats_tests.ttest_from_statistics(stats, metrics, by=by, first=EXPERIMENTAL,
+                                              second=CONTROL)
+    chi = stats_tests.chi_square_from_statistics(stats, by=by, first=EXPERIMENTAL, second=CONTROL)
     return ttest, chi
 
 

@@ -23,13 +23,37 @@ def two_sample_ttest(df: DataFrame, arm: str, metrics: Sequence[str], by: Sequen
     p-value are null when a side is empty, ``dof < 1`` or the pooled
     variance is 0.  One row per (``by``..., metric).
     """
+    return ttest_from_statistics(arm_statistics(df, arm, metrics, by=by), metrics, by, first, second)
+
+
+def arm_statistics(df: DataFrame, arm: str, metrics: Sequence[str] = (), flag: str | None = None,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """One row per (``by``..., arm): count, mean and sample variance of each metric as a double,
+    and with ``flag`` the number of rows where it is 1 and where it is 0.
+
+    These are all the two-sample tests need, so one aggregation (combined
+    map-side) serves any number of tests over the same rows.
+    """
+    aggs = []
+    for m in metrics:
+        v = F.col(m).cast("double")
+        aggs += [F.count(v).alias(f"{m}__n"), F.avg(v).alias(f"{m}__mean"),
+                 F.var_samp(v).alias(f"{m}__var")]
+    if flag is not None:
+        aggs += [F.count_if(F.col(flag) == 1).cast("bigint").alias("__flag_1"),
+                 F.count_if(F.col(flag) == 0).cast("bigint").alias("__flag_0")]
+    return df.groupBy(*by, F.col(arm).alias("_arm")).agg(*aggs)
+
+
+def ttest_from_statistics(stats: DataFrame, metrics: Sequence[str], by: Sequence[str] = (),
+                          first: str = "experimental", second: str = "control") -> DataFrame:
+    """:func:`two_sample_ttest` from the output of :func:`arm_statistics`."""
     by = list(by)
-    long = df.select(*by, F.col(arm).alias("_arm"),
-                     *[F.col(m).cast("double").alias(m) for m in metrics]) \
-        .unpivot([*by, "_arm"], list(metrics), "metric", "_value")
-    stats = long.groupBy(*by, "metric", "_arm").agg(
-        F.count("_value").alias("_n"), F.avg("_value").alias("_mean"),
-        F.var_samp("_value").alias("_var"))
+    per_metric = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"{m}__n").alias("_n"),
+                 F.col(f"{m}__mean").alias("_mean"), F.col(f"{m}__var").alias("_var"))
+        for m in metrics])).alias("_s")
+    stats = stats.select(*by, "_arm", per_metric).select(*by, "_arm", "_s.*")
 
     def side(name: str, label: str):
         pick = F.col("_arm") == F.lit(label)
@@ -60,13 +84,21 @@ def chi_square_2x2(df: DataFrame, arm: str, flag: str, by: Sequence[str] = (),
     ``statistic = sum max(|O - E| - 0.5, 0)^2 / E`` over the four cells and
     ``p = erfc(sqrt(statistic / 2))``; both null when a margin is 0.
     """
+    return chi_square_from_statistics(arm_statistics(df, arm, flag=flag, by=by), by, first, second)
+
+
+def chi_square_from_statistics(stats: DataFrame, by: Sequence[str] = (),
+                               first: str = "experimental", second: str = "control") -> DataFrame:
+    """:func:`chi_square_2x2` from the output of :func:`arm_statistics` with a flag."""
     by = list(by)
-    a, f = F.col(arm), F.col(flag)
-    counts = df.groupBy(*by).agg(
-        F.count_if((a == F.lit(first)) & (f == 1)).cast("bigint").alias("exp_contact"),
-        F.count_if((a == F.lit(first)) & (f == 0)).cast("bigint").alias("exp_no_contact"),
-        F.count_if((a == F.lit(second)) & (f == 1)).cast("bigint").alias("ctl_contact"),
-        F.count_if((a == F.lit(second)) & (f == 0)).cast("bigint").alias("ctl_no_contact"))
+    a = F.col("_arm")
+
+    def cell(label: str, count: str):
+        return F.coalesce(F.sum(F.when(a == F.lit(label), F.col(count))), F.lit(0)).cast("bigint")
+
+    counts = stats.groupBy(*by).agg(
+        cell(first, "__flag_1").alias("exp_contact"), cell(first, "__flag_0").alias("exp_no_contact"),
+        cell(second, "__flag_1").alias("ctl_contact"), cell(second, "__flag_0").alias("ctl_no_contact"))
     o = [F.col("exp_contact"), F.col("exp_no_contact"), F.col("ctl_contact"), F.col("ctl_no_contact")]
     r1, r2 = o[0] + o[1], o[2] + o[3]
     c1, c2 = o[0] + o[2], o[1] + o[3]
