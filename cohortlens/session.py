@@ -36,15 +36,19 @@ def build_session(master: str | None = None, app_name: str = "cohortlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, setting a local one only if unset.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage.  When it is
-    unset (a laptop or a test) a fresh local folder is taken and registered
-    so that ``DataFrame.checkpoint()`` and the jobs' state live in one place.
+    On a cluster ``spark.checkpoint.dir`` names shared storage, and it must be
+    set: a folder on one machine would be lost with that machine.  Only a
+    local-mode session (a laptop or a test) without the setting gets a fresh
+    local folder, registered so that ``DataFrame.checkpoint()`` and the jobs'
+    state live in one place.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         current = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
