@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "cohortlens",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with UTC wall time, AQE and Arrow enabled.
+    """Return a session with UTC wall time, AQE and Arrow enabled, cleaning its checkpoints.
 
     All stored times are UTC wall-clock values without a zone, so the session
     zone is pinned to UTC; the operators themselves avoid zone-dependent
@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "cohortlens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files of intermediate steps go once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
