@@ -8,7 +8,9 @@ counts and stores the result as this batch's snapshot; the rates, scores and
 labels are then derived from the hourly counts alone.  A batch therefore
 reads its own changes and one table bounded by the number of hours, never
 all applicants.  Snapshots are written under their batch id with an
-overwrite, so a replayed batch rebuilds the same snapshot from the one before.
+overwrite, so a replayed batch rebuilds the same snapshot from the one before;
+a one-row marker written last names the batches whose snapshots are complete,
+since an empty snapshot has no rows to show its batch id.
 """
 
 from __future__ import annotations
@@ -29,6 +31,18 @@ def _in_window(rows: DataFrame, since, as_of) -> DataFrame:
     return rows.where((F.col("audited_at") > lo) & (F.col("audited_at") < hi))
 
 
+def _mark_done(spark: SparkSession, state_dir: str, batch_id: int, mode: str = "overwrite") -> None:
+    spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode(mode) \
+        .parquet(f"{state_dir}/batches/batch_id={batch_id}")
+
+
+def _newest_done(spark: SparkSession, state_dir: str, below: int | None = None) -> int:
+    marks = read_changes(spark, f"{state_dir}/batches", "done boolean")
+    if below is not None:
+        marks = marks.where(F.col("batch_id") < below)
+    return int(marks.agg(F.max("batch_id")).collect()[0][0])
+
+
 def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                          since, as_of, tz: str = "America/Los_Angeles", files_per_batch: int = 1,
                          available_now: bool = True):
@@ -36,19 +50,22 @@ def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, c
     hourly_dir, alerts_dir = f"{state_dir}/hourly", f"{state_dir}/alerts"
     empty = alerts.hourly_outcomes(spark.createDataFrame([], FIRST_SCHEMA), tz)
     hourly_schema = empty.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    # The counts before any batch: an empty snapshot, written once.
+    # The state before any batch: empty snapshots under batch -1, written once.
     empty.write.mode("ignore").parquet(f"{hourly_dir}/batch_id=-1")
+    alerts.alert_history_from_hourly(empty).write.mode("ignore").parquet(f"{alerts_dir}/batch_id=-1")
+    _mark_done(spark, state_dir, -1, mode="ignore")
 
     def per_batch(changes: DataFrame, batch_id: int) -> None:
-        earlier = read_changes(spark, hourly_dir, hourly_schema).where(F.col("batch_id") < batch_id)
-        newest = earlier.agg(F.max("batch_id")).collect()[0][0]
-        previous = earlier.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+        newest = _newest_done(spark, state_dir, below=batch_id)
+        previous = (read_changes(spark, hourly_dir, hourly_schema)
+                    .where(F.col("batch_id") == F.lit(newest)).drop("batch_id"))
         deltas = alerts.hourly_outcome_deltas(_in_window(changes, since, as_of), tz)
         snapshot = f"{hourly_dir}/batch_id={batch_id}"
         alerts.merge_hourly(previous, deltas).write.mode("overwrite").parquet(snapshot)
         hourly = spark.read.schema(hourly_schema).parquet(snapshot)
         history = alerts.alert_history_from_hourly(hourly)
         history.write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
+        _mark_done(spark, state_dir, batch_id)
 
     writer = (first_outcome_changes_stream(audit_stream(spark, source_dir, files_per_batch))
               .writeStream.outputMode("update").foreachBatch(per_batch)
@@ -59,6 +76,6 @@ def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, c
 
 def read_outcome_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The alert series of the newest completed batch."""
+    newest = _newest_done(spark, state_dir)
     snapshots = spark.read.option("basePath", f"{state_dir}/alerts").parquet(f"{state_dir}/alerts")
-    newest = snapshots.agg(F.max("batch_id")).collect()[0][0]
     return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")

@@ -84,3 +84,24 @@ def test_live_alerts_retract_a_replaced_first_outcome(spark, tmp_path):
     assert got == sorted(tuple(r) for r in want.collect())
     # Applicant 9 left hour 10 for hour 9; hour 10 keeps applicant 8 alone.
     assert [(r[0].hour, r[1]) for r in got] == [(9, 1), (10, 1), (12, 1)]
+
+
+def test_live_alerts_resume_after_an_empty_hour_table(spark, tmp_path):
+    state, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    feed = str(tmp_path / "feed")
+    d = dt.datetime
+    since, as_of = d(2024, 3, 2), d(2024, 3, 4)
+
+    def run():
+        streaming_alerts.start_outcome_alerts(spark, feed, state, ckpt, since, as_of, "UTC").awaitTermination()
+
+    _drop(spark, [(1, 9, d(2024, 3, 2, 10), "IDV", d(2024, 3, 2, 11))], AUD, feed)
+    run()
+    # A late audit moves the only applicant before the window: no hour is left.
+    _drop(spark, [(2, 9, d(2024, 3, 1, 8), "ACTIVE", d(2024, 3, 3))], AUD, feed)
+    run()
+    assert streaming_alerts.read_outcome_alerts(spark, state).count() == 0
+    _drop(spark, [(3, 7, d(2024, 3, 2, 12), "REJECTED", d(2024, 3, 3, 1))], AUD, feed)
+    run()
+    got = [(r.applied_hour.hour, r.applicants) for r in streaming_alerts.read_outcome_alerts(spark, state).collect()]
+    assert got == [(12, 1)]
