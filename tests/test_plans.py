@@ -40,3 +40,19 @@ def test_alert_series_window_runs_on_hours_only(spark, tables_dir):
     plan = _plan(alert_reports.run_outcome_alert_history(spark, tables_dir))
     assert "EvalPython" not in plan
     assert _windows_without_partition(plan), "the hourly series is one ordered series"
+
+
+@pytest.mark.parametrize("run", [churn_reports.run_cohort_retention, churn_reports.run_revenue_concentration])
+def test_new_reports_stay_in_the_jvm_and_partitioned(spark, tables_dir, run):
+    plan = _plan(run(spark, tables_dir))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert _windows_without_partition(plan) == []
+
+
+@pytest.mark.parametrize("run", [experiment_runs.run_support_touches, experiment_runs.run_random_split,
+                                 churn_reports.run_revenue_concentration])
+def test_ordinals_use_no_row_number_over_raw_rows(spark, tables_dir, run):
+    plan = _plan(run(spark, tables_dir))
+    assert "row_number" not in plan
+    # Positions come from the checkpointed range partitions, read back as an RDD scan.
+    assert "Scan ExistingRDD" in plan
