@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing, sharding, token_counts
+from cohortlens.llm import mixing, sharding, simhash, token_counts, vectors
 from cohortlens.llm.common import corpus_table, utf8
 
 SHARDS = 40
@@ -39,3 +39,15 @@ def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, path).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def run_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and group of near-duplicates."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return simhash.near_duplicates(docs).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links and group of near-duplicates."""
+    return vectors.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
