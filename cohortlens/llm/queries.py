@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing, sharding, simhash, token_counts, vectors
-from cohortlens.llm.common import corpus_table, utf8
+from cohortlens.llm import (mixing, private_data, quality, sharding, simhash, token_counts, urls,
+                            vectors)
+from cohortlens.llm.common import corpus_table, saved, utf8
 
 SHARDS = 40
 
@@ -51,3 +52,44 @@ def run_simhash(spark: SparkSession, folder: str) -> DataFrame:
 def run_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group of near-duplicates."""
     return vectors.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+QUALITY_SHRINKAGE = 0.1
+MIN_QUALITY = 0.3
+
+
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good text; the model never sees the held-out fifth's labels."""
+    measured = saved(corpus_table(spark, folder, "documents")
+                     .select("doc_id", quality.statistics(F.col("text")).alias("statistics")))
+    taught = corpus_table(spark, folder, "labels").filter(~quality.held_out(F.col("doc_id")))
+    model = quality.fit_quality(measured, taught, QUALITY_SHRINKAGE)
+    return (measured.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"),
+                            quality.quality_score(model, F.col("statistics")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int")))
+
+
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+BLOCKED_URLS = ("net/", "example.com/de/")
+
+
+def run_url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict by its address; a page's label is that of the document its path ends in."""
+    pages = corpus_table(spark, folder, "pages").select("page_id", "url")
+    labels = (corpus_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("id"))
+              .agg(F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")).alias("good")))
+    number = F.regexp_extract(urls.url_path(F.col("url")), r"([0-9]{1,18})(?:\.[a-z]+)?/?$", 1)
+    labelled = (pages.withColumn("number", F.when(number != "", number).cast("bigint"))
+                .join(labels, F.col("number") == F.col("id"), "left"))
+    return urls.filter_urls(labelled, ALLOWED_URLS, BLOCKED_URLS, "good").select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def run_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data, as positions in its text."""
+    found = private_data.find_private_data(corpus_table(spark, folder, "documents"))
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in private_data.KINDS]
+    counts = [(F.size(kinds) - n).cast("long").alias(f"n_{k}") for n, k in zip(counts, private_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(private_data.spans_text(F.col("strict")), 256).alias("base_sha256"),
+                        private_data.spans_text(F.col("spans")).alias("spans"))
