@@ -9,8 +9,8 @@ the Mahalanobis distance by the cached Cholesky factor.
 Statistics come from the text alone.  Those of null and empty texts are those
 of a text without words.  Means and covariances are taken over all labelled rows
 by Spark, so the model costs the same for any number of them.  Documents with
-contradicting labels teach nothing; without two labelled documents of each class
-there is no model and an error says so.
+contradicting labels teach nothing.  Without two labelled documents of each class
+all documents get the same score, the smoothed share of good labels.
 """
 
 from __future__ import annotations
@@ -94,7 +94,8 @@ def fit_quality(measured: DataFrame, labels: DataFrame, shrinkage: float = 0.02)
         F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)],
         *[F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()}
     if set(found) != {0, 1} or min(r["n"] for r in found.values()) < 2:
-        raise ValueError("the classifier needs two labelled documents of each class")
+        n = np.array([found[c]["n"] if c in found else 0 for c in (0, 1)]) + 1.0
+        return QualityModel(np.zeros((2, size)), np.zeros((2, size, size)), np.log(n / n.sum()))
     n = np.array([found[c]["n"] for c in (0, 1)], float)
     means = np.array([[found[c][f"m{i}"] for i in range(size)] for c in (0, 1)])
     covariances = np.zeros((2, size, size))
@@ -118,6 +119,12 @@ def quality_score(model: QualityModel, measured: Column) -> Column:
     return F.pandas_udf(lambda rows: pd.Series(model.score(np.stack(rows.to_numpy())) if len(rows) else [], dtype="float64"), "double")(measured)
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float, shrinkage: float = 0.1) -> DataFrame:
+    """The rows of ``docs`` that score at least ``min_score`` under a model fitted to ``labels``."""
+    model = fit_quality(docs.select("doc_id", statistics(F.col("text")).alias("statistics")), labels, shrinkage)
+    return docs.filter(quality_score(model, statistics(F.col("text"))) >= min_score)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents whose labels are kept for testing."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (mixing, private_data, quality, sharding, simhash, token_counts, urls,
+from cohortlens.llm import (decontamination, mixing, private_data, quality, repeats, sharding, simhash, token_counts, urls,
                             vectors)
 from cohortlens.llm.common import corpus_table, saved, utf8
 
@@ -93,3 +93,14 @@ def run_private_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - n).cast("long").alias(f"n_{k}") for n, k in zip(counts, private_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(private_data.spans_text(F.col("strict")), 256).alias("base_sha256"),
                         private_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier ones already hold, and a digest of the rest."""
+    return repeats.remove_repeats(corpus_table(spark, folder, "documents"), with_text=False)
+
+
+def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.contaminated(corpus_table(spark, folder, "documents").select("doc_id", "text"),
+                                        corpus_table(spark, folder, "benchmark"))
