@@ -97,7 +97,7 @@ def run_private_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier ones already hold, and a digest of the rest."""
-    return repeats.remove_repeats(corpus_table(spark, folder, "documents"), with_text=False)
+    return repeats.remove_repeats(corpus_table(spark, folder, "documents"), with_text=False).drop("kept")
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,20 @@ exactly if a smaller position stands next to it among them.  Bytes under such a
 match go; the first document keeps its copy.
 
 No machine sorts all suffixes.  Each window of ``length`` bytes has a smallest
-hash among the short grams inside it, and equal windows have the same one; so
-that hash deals all windows to buckets in which equal ones meet.  Runs of windows
-with the same hash travel as one string, and each bucket orders its own windows.
-Only equality over the whole window matters, so they are ordered by a hash of
+hash among the short grams inside it, and equal windows have the same one.  The
+texts are saved in packs, and three passes follow:
+
+1. every pack sends the smallest grams of its windows, and learns which of them
+   other documents have too; windows of all other grams have no match;
+2. the remaining windows are dealt by their gram to buckets in which equal ones
+   meet, neighbours with the same gram travelling as one string, and each bucket
+   orders its own windows and finds those with an earlier match;
+3. the packs get the spans back and drop them.
+
+Only equality over the whole window matters, so windows are ordered by a hash of
 their bytes; the bytes themselves are compared too, and order the windows if two
-hashes ever clash.  Of strings that documents of one batch share, a batch sends
-one copy, so a passage that very many documents hold gathers in no bucket.
+hashes ever clash.  Of strings that documents of one pack share, the pack sends
+one copy, so a passage that very many documents hold is combined before it moves.
 
 Texts are compared as UTF-8 bytes, null as the empty text.  Shorter ones than a
 window stay whole.  Rows with the same doc_id never shorten each other; rows
@@ -28,16 +35,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import utf8
+from cohortlens.llm.common import saved, utf8
 
 GRAM = 16
-BATCH_BYTES = 1 << 23
-BUCKET_BYTES = 1 << 21
+PACK_BYTES = 1 << 21
+# Text for each bucket of grams, and of windows.
+GRAM_BUCKET_BYTES, WINDOW_BUCKET_BYTES = 1 << 24, 1 << 22
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 _SHIFT = np.uint64(32)
 
@@ -99,56 +106,103 @@ def cut_runs(raw: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.
     return at[first], np.diff(np.append(first, len(at))), owner[at[first]], least[at[first]]
 
 
-def _send(length: int, buckets: int):
-    """Rows (bucket, packed) with the runs of each batch of documents."""
-    def batch(rows: list[tuple[int, bytes]]) -> Iterator[dict]:
-        raw = b"".join(text for _, text in rows)
-        ends = np.cumsum([len(text) for _, text in rows])
-        order = np.array([doc for doc, _ in rows], np.int64)
-        keys = np.array([row_key(doc, text) for doc, text in rows], np.uint64).view(np.int64)
+def _fill_packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (packed) with about ``PACK_BYTES`` of text each: (order, doc_id or None, bytes) by row."""
+    held, size = [], 0
+    for rows in batches:
+        for place, missing, raw in zip(rows["place"].tolist(), rows["missing"].tolist(), rows["raw"]):
+            held.append((place, None if missing else place, raw))
+            size += len(raw)
+            if size >= PACK_BYTES:
+                yield pd.DataFrame({"packed": [_pack(held)]})
+                held, size = [], 0
+    if held:
+        yield pd.DataFrame({"packed": [_pack(held)]})
+
+
+def _open_pack(packed: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts of a pack as one string, where each ends, and their order."""
+    rows, = _unpack(packed)
+    return b"".join(r[2] for r in rows), np.cumsum([len(r[2]) for r in rows]), np.array([r[0] for r in rows], np.int64)
+
+
+def _split(bucket: np.ndarray) -> list[np.ndarray]:
+    """The positions of each value of ``bucket``, in its order."""
+    if not len(bucket):
+        return []
+    by = np.argsort(bucket, kind="stable")
+    return np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1)
+
+
+def _grams_by_bucket(gram: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    found = np.unique(gram)
+    bucket = (found % np.uint64(buckets)).astype(np.int64)
+    return [(int(bucket[p[0]]), found[p]) for p in _split(bucket)]
+
+
+def _send_grams(length: int, buckets: int):
+    """Rows (bucket, pack, packed) with the grams of each pack, and whether two of its own documents have them."""
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for pack, packed in zip(rows["pack"].tolist(), rows["packed"]):
+                raw, ends, order = _open_pack(packed)
+                _, _, owner, gram = cut_runs(raw, ends, length)
+                by = np.lexsort((order[owner], gram))
+                again = gram[by[1:]][(gram[by[1:]] == gram[by[:-1]]) & (order[owner[by[1:]]] != order[owner[by[:-1]]])]
+                yield pd.DataFrame([{"bucket": b, "pack": pack, "packed": _pack(g, np.isin(g, again))}
+                                    for b, g in _grams_by_bucket(gram, buckets)], columns=["bucket", "pack", "packed"])
+
+    return send
+
+
+def _shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each pack of a bucket one bit a gram: whether another document has it."""
+    sent = [_unpack(p) for p in rows["packed"]]
+    _, at, packs = np.unique(np.concatenate([g for g, _ in sent]), return_inverse=True, return_counts=True)
+    shared = packs > 1
+    shared[at[np.concatenate([twice for _, twice in sent])]] = True
+    bits = np.split(shared[at], np.cumsum([len(g) for g, _ in sent])[:-1])
+    return pd.DataFrame({"pack": rows["pack"], "bucket": rows["bucket"], "bits": [np.packbits(b).tobytes() for b in bits]})
+
+
+def _send_windows(length: int, gram_buckets: int, buckets: int):
+    """Rows (bucket, packed) with the runs of each pack whose gram is shared."""
+    def runs(pack: int, packed: bytes, replies: dict[int, bytes]) -> Iterator[dict]:
+        raw, ends, order = _open_pack(packed)
         start, count, owner, gram = cut_runs(raw, ends, length)
+        shared = [g[np.unpackbits(np.frombuffer(replies[b], np.uint8), count=len(g)).astype(bool)]
+                  for b, g in _grams_by_bucket(gram, gram_buckets)]
+        use = np.isin(gram, np.concatenate(shared)) if shared else np.zeros(0, bool)
+        start, count, owner, gram = start[use], count[use], owner[use], gram[use]
         if not len(start):
             return
         place = start - (ends - np.diff(ends, prepend=0))[owner]
         # A run's first and last window cover it if it is short; equal ones then have the same mark.
         eights = _eights(raw)
-        mark = _hashes(eights, start, len(start), length) * _ODD[1] ^ _hashes(eights, start + count - 1, len(start), length) ^ count.astype(np.uint64)
+        mark = (_hashes(eights, start, len(start), length) * _ODD[1]
+                ^ _hashes(eights, start + count - 1, len(start), length) ^ count.astype(np.uint64))
         mark = np.where(count <= length, mark, np.arange(len(mark), dtype=np.uint64))
         _, same = np.unique(mark, return_inverse=True)
         earliest = np.full(same.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, same, order[owner])
         later = order[owner] > earliest[same]
-        bucket = (gram % np.uint64(buckets)).astype(np.int64)
-        by = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[by])) + 1
-        for part in np.split(by, cuts):
+        for part in _split((gram // np.uint64(gram_buckets) % np.uint64(buckets)).astype(np.int64)):
             known, sent = part[later[part]], part[~later[part]]
             a, b = start[sent].tolist(), (start[sent] + count[sent] + length - 1).tolist()
-            yield {"bucket": int(bucket[part[0]]), "packed": _pack(
+            yield {"bucket": int(gram[part[0]] // np.uint64(gram_buckets) % np.uint64(buckets)), "pack": pack, "packed": _pack(
                 b"".join([raw[x:y] for x, y in zip(a, b)]), count[sent].astype(np.int32), place[sent].astype(np.int32),
-                order[owner[sent]], keys[owner[sent]],
-                keys[owner[known]], place[known].astype(np.int32), (place[known] + count[known] + length - 1).astype(np.int32))}
+                order[owner[sent]], owner[sent].astype(np.int32),
+                owner[known].astype(np.int32), place[known].astype(np.int32), (place[known] + count[known] + length - 1).astype(np.int32))}
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            held, size = [], 0
-            for row in zip(rows["place"].tolist(), rows["raw"]):
-                held.append(row)
-                size += len(row[1])
-                if size >= BATCH_BYTES:
-                    yield pd.DataFrame(list(batch(held)), columns=["bucket", "packed"])
-                    held, size = [], 0
-            if held:
-                yield pd.DataFrame(list(batch(held)), columns=["bucket", "packed"])
+            for pack, packed, replies in zip(rows["pack"].tolist(), rows["packed"], rows["replies"]):
+                found = {r["bucket"]: r["bits"] for r in (replies if replies is not None else [])}
+                yield pd.DataFrame(list(runs(pack, packed, found)), columns=["bucket", "pack", "packed"])
 
     return send
 
 
-def row_key(doc: int, text: bytes) -> int:
-    """Names a row by its id and text."""
-    return xxhash.xxh64_intdigest(text, doc & 0xFFFFFFFFFFFFFFFF)
-
-
 def earlier_matches(raw: bytes, at: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Whether the window at each position also starts in a document of smaller order."""
     eights = _eights(raw)
@@ -167,12 +221,14 @@ def earlier_matches(raw: bytes, at: np.ndarray, order: np.ndarray, length: int)
     return found
 
 
-def _match(length: int, cells: int):
-    """Rows (cell, packed) with the spans to remove that a bucket finds."""
+def _match(length: int):
+    """Rows (pack, spans) with what a bucket finds to remove."""
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         parts = list(zip(*map(_unpack, rows["packed"])))
         raw = b"".join(parts[0])
-        count, place, order, keys, known, start, end = (np.concatenate(p) for p in parts[1:])
+        count, place, order, owner = (np.concatenate(p) for p in parts[1:5])
+        pack = np.repeat(np.arange(len(rows)), [len(c) for c in parts[1]])
+        found = [(np.repeat(np.arange(len(rows)), [len(k) for k in parts[5]]), *(np.concatenate(p) for p in parts[5:]))]
         if len(count):
             first = np.cumsum(count + np.int64(length - 1)) - count - (length - 1)
             run = np.repeat(np.arange(len(count)), count)
@@ -181,31 +237,15 @@ def _match(length: int, cells: int):
             if len(gone):
                 new = np.append(True, (np.diff(gone) > 1) | (np.diff(run[gone]) > 0))
                 a, b = gone[new], gone[np.append(new[1:], True)]
-                known = np.concatenate([known, keys[run[a]]])
-                start = np.concatenate([start, place[run[a]] + step[a]])
-                end = np.concatenate([end, place[run[b]] + step[b] + length])
-        cell = known.view(np.uint64) % np.uint64(cells)
-        by = np.argsort(cell, kind="stable")
-        return pd.DataFrame([{"cell": int(cell[p[0]]), "packed": _pack(known[p], start[p].astype(np.int32), end[p].astype(np.int32)), "text": False}
-                             for p in np.split(by, np.flatnonzero(np.diff(cell[by])) + 1) if len(p)], columns=["cell", "packed", "text"])
+                found.append((pack[run[a]], owner[run[a]], place[run[a]] + step[a], place[run[b]] + step[b] + length))
+        pack, owner, start, end = (np.concatenate(p) for p in zip(*found))
+        names = rows["pack"].to_numpy()
+        return pd.DataFrame([{"pack": names[pack[p[0]]], "spans": _pack(owner[p].astype(np.int32), start[p].astype(np.int32), end[p].astype(np.int32))}
+                             for p in _split(pack)], columns=["pack", "spans"])
 
     return match
 
 
-def _carry(cells: int):
-    """Rows (cell, packed) with the texts of each batch."""
-    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            dealt: dict[int, list] = {}
-            for doc, missing, raw in zip(rows["place"].tolist(), rows["missing"].tolist(), rows["raw"]):
-                key = row_key(doc, raw)
-                dealt.setdefault(key % cells, []).append((key, None if missing else doc, raw))
-            yield pd.DataFrame([{"cell": c, "packed": _pack(d), "text": True} for c, d in dealt.items()],
-                               columns=["cell", "packed", "text"])
-
-    return carry
-
-
 def join_spans(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     """The spans covered by any of these, touching ones joined, in order."""
     if not len(start):
@@ -216,40 +256,48 @@ def join_spans(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(start[new].tolist(), reach[np.append(new[1:], True)].tolist()))
 
 
-def _remove(rows: pd.DataFrame) -> pd.DataFrame:
-    spans = [_unpack(p) for p in rows["packed"][~rows["text"]]]
-    keys, start, end = (np.concatenate(p) for p in zip(*spans)) if spans else (np.zeros(0, np.int64),) * 3
-    keys = keys.view(np.uint64)
-    by = np.argsort(keys, kind="stable")
-    keys, start, end = keys[by], start[by], end[by]
-    out = []
-    for packed in rows["packed"][rows["text"]]:
-        for key, doc, raw in _unpack(packed)[0]:
-            a, b = (int(np.searchsorted(keys, np.uint64(key), side)) for side in ("left", "right"))
-            gone = join_spans(start[a:b], end[a:b]) if b > a else []
+def _remove(with_text: bool):
+    """The documents of each pack without their spans."""
+    def documents(packed: bytes, found: list[bytes]) -> Iterator[tuple]:
+        owner, start, end = (np.concatenate(p) for p in zip((np.zeros(0, np.int32),) * 3, *map(_unpack, found)))
+        by = np.argsort(owner, kind="stable")
+        owner, start, end = owner[by], start[by], end[by]
+        rows, = _unpack(packed)
+        cuts = np.searchsorted(owner, np.arange(len(rows) + 1)).tolist()
+        for (_, doc, raw), a, b in zip(rows, cuts, cuts[1:]):
+            gone = join_spans(start[a:b], end[a:b])
             edges = [0, *[x for span in gone for x in span], len(raw)]
             kept = b"".join(raw[x:y] for x, y in zip(edges[::2], edges[1::2]))
-            out.append((doc, len(raw), len(raw) - len(kept), len(gone), kept, hashlib.sha256(kept).hexdigest()))
-    frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
-    return frame.astype({"doc_id": "Int64"})
+            yield doc, len(raw), len(raw) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept if with_text else None
+
+    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for packed, found in zip(rows["packed"], rows["found"]):
+                out = pd.DataFrame(list(documents(packed, list(found) if found is not None else [])),
+                                   columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                yield out.astype({"doc_id": "Int64"})
+
+    return remove
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) -> DataFrame:
     """For every row of ``docs`` (doc_id, text) what is left of its bytes, as ``kept``, and its figures.
 
-    Without ``with_text`` the bytes stay behind and only their SHA-256 comes.
+    Without ``with_text`` the bytes stay behind, ``kept`` is null, and only their SHA-256 comes.
     """
     if length < GRAM + 8:
         raise ValueError(f"matches need at least {GRAM + 8} bytes")
-    last = F.lit((1 << 63) - 1)
-    rows = docs.select(F.coalesce("doc_id", last).alias("place"), F.col("doc_id").isNull().alias("missing"), utf8("text").alias("raw"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, cells = (max(1, math.ceil(size / n)) for n in (BUCKET_BYTES, 2 * BUCKET_BYTES))
-    shape = "cell long, packed binary, text boolean"
-    spans = (rows.select("place", "raw").mapInPandas(_send(length, buckets), "bucket long, packed binary")
-             .groupBy("bucket").applyInPandas(_match(length, cells), shape))
-    texts = rows.mapInPandas(_carry(cells), shape)
-    remove = _remove if with_text else lambda rows: _remove(rows).drop(columns="kept")
-    kept = "kept binary, " if with_text else ""
-    return spans.union(texts).groupBy("cell").applyInPandas(
-        remove, f"doc_id long, n_bytes long, n_removed long, n_spans long, {kept}kept_sha256 string")
+    gram_buckets, buckets = (math.ceil(size / n) + 1 for n in (GRAM_BUCKET_BYTES, WINDOW_BUCKET_BYTES))
+    rows = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"), F.col("doc_id").isNull().alias("missing"), utf8("text").alias("raw"))
+    packs = saved(rows.mapInPandas(_fill_packs, "packed binary").withColumn("pack", F.monotonically_increasing_id()))
+
+    replies = (packs.mapInPandas(_send_grams(length, gram_buckets), "bucket long, pack long, packed binary")
+               .groupBy("bucket").applyInPandas(_shared_grams, "pack long, bucket long, bits binary")
+               .groupBy(F.col("pack").alias("p")).agg(F.collect_list(F.struct("bucket", "bits")).alias("replies")))
+    spans = (packs.join(replies, F.col("pack") == F.col("p"), "left").select("pack", "packed", "replies")
+             .mapInPandas(_send_windows(length, gram_buckets, buckets), "bucket long, pack long, packed binary")
+             .groupBy("bucket").applyInPandas(_match(length), "pack long, spans binary")
+             .groupBy(F.col("pack").alias("p")).agg(F.collect_list("spans").alias("found")))
+    return packs.join(spans, F.col("pack") == F.col("p"), "left").select("packed", "found").mapInPandas(
+        _remove(with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
