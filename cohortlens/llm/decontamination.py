@@ -12,8 +12,8 @@ those by which one could know its answer.
 Texts are searched where they lie, nothing is joined or shuffled, and all windows
 of all texts are read.  The benchmark is a stated query set: it goes to all tasks
 in blocks of at most ``ITEMS`` items, each with a search of its own.  Null and
-empty texts and items match nothing.  Words are compared in lower case without
-the punctuation around them.
+empty texts and items match nothing.  Words are compared without
+punctuation and ASCII case.
 """
 
 from __future__ import annotations
@@ -34,15 +34,16 @@ ITEMS = 20_000
 PASSAGE = 64
 RANK = 128
 HITS = "array<struct<item_id:long,coverage:double,cosine:double>>"
-_MARKS = ".,;:!?\"'()[]{}|*_#"
+# Capitals become small, and punctuation and controls blanks.
+_PLAIN = bytes(b + 32 if 65 <= b < 91 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def words_of(text: str | None) -> list[str]:
-    """The words of a text, without case and the punctuation around them."""
-    return [w for w in ((x.strip(_MARKS) or x) for x in (text or "").lower().split())]
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text as UTF-8, without punctuation and ASCII case."""
+    return (text or "").encode().translate(_PLAIN).split()
 
 
-def common_subsequence(a: dict[str, int], size: int, words: list[str]) -> int:
+def common_subsequence(a: dict[bytes, int], size: int, words: list[bytes]) -> int:
     """Length of the longest common subsequence; ``a`` has the places of each of ``size`` words as bits."""
     full = (1 << size) - 1
     rest = full
@@ -53,7 +54,7 @@ def common_subsequence(a: dict[str, int], size: int, words: list[str]) -> int:
     return size - rest.bit_count()
 
 
-def document_frequencies(docs: DataFrame, words: set[str]) -> tuple[int, dict[str, int]]:
+def document_frequencies(docs: DataFrame, words: set[bytes]) -> tuple[int, dict[bytes, int]]:
     """The number of documents, and of those that hold each of ``words``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, n = Counter(), 0
@@ -61,11 +62,11 @@ def document_frequencies(docs: DataFrame, words: set[str]) -> tuple[int, dict[st
             for text in rows["text"]:
                 n += 1
                 found.update(words.intersection(words_of(text)))
-        yield pd.DataFrame({"word": ["", *found], "n": [n, *found.values()]})
+        yield pd.DataFrame({"word": [b"", *found], "n": [n, *found.values()]})
 
-    sums = {r["word"]: r["n"] for r in docs.select("text").mapInPandas(count, "word string, n long")
+    sums = {bytes(r["word"]): r["n"] for r in docs.select("text").mapInPandas(count, "word binary, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    return sums.pop("", 0), sums
+    return sums.pop(b"", 0), sums
 
 
 def latent_basis(passages: DataFrame, terms: int, rank: int, rounds: int = 2, seed: int = 5) -> np.ndarray:
@@ -94,10 +95,10 @@ def latent_basis(passages: DataFrame, terms: int, rank: int, rounds: int = 2, se
 @dataclasses.dataclass
 class PassageIndex:
     """A block of benchmark items, ready to be searched for in texts."""
-    terms: dict[str, int]
+    terms: dict[bytes, int]
     basis: np.ndarray          # weighted latent vector of each term
     passages: np.ndarray       # unit latent vectors
-    items: list[tuple[int, int, dict[str, int], set[str]]]  # id, words, places, telling words
+    items: list[tuple[int, int, dict[bytes, int], set[bytes]]]  # id, words, places, telling words
     of: np.ndarray             # item of each passage
 
     def search(self, text: str | None, min_cosine: float, min_coverage: float) -> list[dict]:
@@ -123,8 +124,10 @@ class PassageIndex:
             # The item may begin in a half without known terms, so the window is widened by its length.
             begin = int(starts[w]) * PASSAGE
             region = words[max(0, begin - size):begin + 2 * PASSAGE + size]
+            if 2 * len(telling.intersection(region)) < len(telling):
+                continue
             coverage = common_subsequence(places, size, region) / size
-            if coverage >= min_coverage and 2 * len(telling.intersection(region)) >= len(telling):
+            if coverage >= min_coverage:
                 if item not in best or coverage > best[item]["coverage"]:
                     best[item] = {"item_id": item, "coverage": coverage, "cosine": float(cosines[w, p])}
         return [best[i] for i in sorted(best)]
@@ -159,7 +162,7 @@ def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex |
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     known = []
     for i, words in split:
-        places: dict[str, int] = {}
+        places: dict[bytes, int] = {}
         for k, w in enumerate(words):
             places[w] = places.get(w, 0) | 1 << k
         telling = set(sorted(places, key=lambda w: (-idf[w], w))[:max(1, len(places) // 4)])
