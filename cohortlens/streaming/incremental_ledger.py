@@ -28,14 +28,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.time import as_col, month_start
+from cohortlens.functions.time import as_col, first_of_month, month_start
 from cohortlens.operators import churn
 from cohortlens.session import fresh_path
 from cohortlens.sources.tables import TableSet
 
 MONTHLY_SCHEMA = "user_id bigint, month date, revenue_est decimal(28,2), n_values bigint"
 CLOSURE_SCHEMA = "month date, user_id bigint, closed int"
-COMMIT_SCHEMA = "version long, high_water timestamp_ntz"
+# Times as text, which keeps their microseconds.
+COMMIT_SCHEMA = "version long, high_water string, cutoff date"
 
 
 class LedgerState:
@@ -48,15 +49,18 @@ class LedgerState:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/version={version:08d}"
 
-    def last_commit(self) -> tuple[int, dt.datetime | None]:
+    def last_commit(self) -> tuple[int, dt.datetime | None, dt.date | None]:
+        """The newest version, its high-water mark, and the first month its ledger left out."""
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
             row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0, None
+                return 0, None, None
             raise
-        return (int(row[0]["version"]), row[0]["high_water"]) if row else (0, None)
+        if not row:
+            return 0, None, None
+        return int(row[0]["version"]), dt.datetime.fromisoformat(row[0]["high_water"]), row[0]["cutoff"]
 
     def read(self, kind: str, version: int, schema: str) -> DataFrame:
         if version == 0:
@@ -66,12 +70,12 @@ class LedgerState:
     def write(self, kind: str, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self._path(kind, version))
 
-    def commit(self, version: int, high_water: dt.datetime) -> None:
-        record = self.spark.createDataFrame([(version, high_water)], COMMIT_SCHEMA)
+    def commit(self, version: int, high_water: dt.datetime, cutoff: dt.date) -> None:
+        record = self.spark.createDataFrame([(version, high_water.isoformat(), cutoff)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(self._path("commits", version))
 
     def ledger(self) -> DataFrame:
-        version, _ = self.last_commit()
+        version = self.last_commit()[0]
         ledger_schema = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
                          "prev_revenue_est decimal(28,2), delta_revenue_est decimal(29,2), "
                          "retained_revenue_est decimal(28,2), revenue_category string, status string, "
@@ -79,12 +83,11 @@ class LedgerState:
         return self.read("ledger", version, ledger_schema)
 
 
-def _new_entry_sums(entries: DataFrame, after, upto, as_of) -> DataFrame:
-    cutoff = month_start(as_col(as_of))
+def _new_entry_sums(entries: DataFrame, after, upto) -> DataFrame:
     window = F.col("posted_at") <= as_col(upto)
     if after is not None:
         window = window & (F.col("posted_at") > as_col(after))
-    fresh = (entries.where(window & (F.col("date") < cutoff))
+    fresh = (entries.where(window)
              .select("entry_id", "user_id", "date", "revenue_est")
              .dropDuplicates(["entry_id"]))
     return (fresh.groupBy("user_id", month_start(F.col("date")).alias("month"))
@@ -99,11 +102,12 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     run killed before it finished would.
     """
     state = LedgerState(spark, state_dir)
-    version, high_water = state.last_commit()
+    version, high_water, old_cutoff = state.last_commit()
     upto = upto if isinstance(upto, dt.datetime) else dt.datetime.fromisoformat(str(upto))
     nxt = version + 1
+    cutoff = first_of_month(as_of)
 
-    sums = _new_entry_sums(revenue_entries, high_water, upto, as_of)
+    sums = _new_entry_sums(revenue_entries, high_water, upto)
     old_monthly = state.read("monthly", version, MONTHLY_SCHEMA)
     merged = (old_monthly.join(sums, ["user_id", "month"], "full")
               .select("user_id", "month",
@@ -123,9 +127,13 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     changed_closures = (closures.join(old_closures, ["user_id", "month"], "left_anti").select("user_id")
                         .unionByName(old_closures.join(closures, ["user_id", "month"], "left_anti")
                                      .select("user_id")))
-    affected = sums.select("user_id").unionByName(changed_closures).distinct()
+    # The store has every month; a later ``as_of`` lets months into the ledger that it left out before.
+    span = sorted((old_cutoff or cutoff, cutoff))
+    opened = monthly.where((F.col("month") >= F.lit(span[0])) & (F.col("month") < F.lit(span[1])))
+    affected = (sums.select("user_id").unionByName(changed_closures)
+                .unionByName(opened.select("user_id")).distinct())
 
-    user_months = (monthly.join(affected, "user_id", "left_semi")
+    user_months = (monthly.where(F.col("month") < F.lit(cutoff)).join(affected, "user_id", "left_semi")
                    .select("month", "user_id",
                            F.when(F.col("n_values") > 0, F.col("revenue_est"))
                            .cast("decimal(28,2)").alias("revenue_est")))
@@ -134,7 +142,7 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     kept = state.ledger().join(affected, "user_id", "left_anti")
     state.write("ledger", nxt, kept.unionByName(recomputed))
     if not stop_before_commit:
-        state.commit(nxt, upto)
+        state.commit(nxt, upto, cutoff)
     return state.ledger()
 
 
@@ -145,13 +153,15 @@ def catch_up(spark: SparkSession, revenue_entries: DataFrame, account_status: Da
     Resumes from the last commit, so it can be rerun after a stop.
     """
     lo, hi = revenue_entries.agg(F.min("posted_at"), F.max("posted_at")).collect()[0]
-    _, done = LedgerState(spark, state_dir).last_commit()
+    _, done, cutoff = LedgerState(spark, state_dir).last_commit()
     if hi is None:
         return LedgerState(spark, state_dir).ledger()
     start = max(lo, done) if done else lo
     span = (hi - start) / steps
     marks = [start + span * (i + 1) for i in range(steps - 1)] + [hi]
     ledger = None
+    if done and hi <= done and cutoff != first_of_month(as_of):
+        return update_ledger(spark, revenue_entries, account_status, state_dir, done, as_of)
     for mark in marks:
         if done is None or mark > done:
             ledger = update_ledger(spark, revenue_entries, account_status, state_dir, mark, as_of)

@@ -1,10 +1,10 @@
 """Monthly revenue per user kept current from the stream of posted revenue entries.
 
-Entries arrive in posting order; an entry posted weeks after its date still
-updates the month it belongs to, because the aggregation is keyed by the
-entry's own month and keeps its running sum in the state store.  Copies of
-a re-delivered entry share ``posted_at``, so they are dropped within a
-watermark on the posting time, which also bounds the de-duplication state.
+An entry counts whenever it arrives, however late, and a re-delivered copy never
+does.  Copies share ``posted_at``, so each micro-batch is compared with the ids
+already stored for its own posting dates, and with no others.  A batch writes its
+new ids and its sums per (user, month) under its batch id; replayed after a
+stop it replaces its own output.  The current table is the sum over all batches.
 """
 
 from __future__ import annotations
@@ -13,21 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import month_start
-from cohortlens.streaming.versioned_store import batch_writer, current_rows, read_changes
+from cohortlens.streaming.versioned_store import read_changes
 
 REVENUE_SCHEMA = ("entry_id bigint, user_id bigint, date date, revenue_est decimal(18,2), "
                   "entry_type string, posted_at timestamp_ntz")
 MONTHS_SCHEMA = "month date, user_id bigint, revenue_est decimal(28,2)"
+IDS_SCHEMA = "entry_id bigint, posted_on date"
 
 
-def revenue_months_stream(entries: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """Streaming aggregate of revenue per (user_id, month of date), re-deliveries counted once."""
-    return (entries
-            .withColumn("_posted", F.col("posted_at").cast("timestamp"))
-            .withWatermark("_posted", dedup_delay)
-            .dropDuplicatesWithinWatermark(["entry_id"])
-            .groupBy(month_start(F.col("date")).alias("month"), F.col("user_id"))
-            .agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est")))
+def add_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Store the ids and monthly sums of the entries that no earlier batch had."""
+    spark = batch.sparkSession
+    fresh = batch.withColumn("posted_on", F.to_date("posted_at")).dropDuplicates(["entry_id"])
+    if batch_id > 0:
+        days = [r["posted_on"] for r in fresh.select("posted_on").distinct().collect()]
+        known = read_changes(spark, f"{store_dir}/ids", IDS_SCHEMA).where(
+            (F.col("batch_id") < batch_id) & (F.col("posted_on").isin(days) | F.col("posted_on").isNull()))
+        fresh = fresh.join(known.select("entry_id"), "entry_id", "left_anti")
+    fresh.select("entry_id", "posted_on").write.mode("overwrite").partitionBy("posted_on").parquet(
+        f"{store_dir}/ids/batch_id={batch_id}")
+    (fresh.groupBy(month_start(F.col("date")).alias("month"), "user_id")
+     .agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
+     .write.mode("overwrite").parquet(f"{store_dir}/months/batch_id={batch_id}"))
 
 
 def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
@@ -40,8 +47,8 @@ def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, c
     """
     entries = (spark.readStream.schema(REVENUE_SCHEMA)
                .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    writer = (revenue_months_stream(entries).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(store_dir))
+    writer = (entries.writeStream
+              .foreachBatch(lambda batch, batch_id: add_batch(batch, batch_id, store_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -49,5 +56,5 @@ def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, c
 
 def read_revenue_months(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current monthly revenue table kept by :func:`start_revenue_months`."""
-    changes = read_changes(spark, store_dir, MONTHS_SCHEMA)
-    return current_rows(changes, ["user_id", "month"]).select("month", "user_id", "revenue_est")
+    return (read_changes(spark, f"{store_dir}/months", MONTHS_SCHEMA).groupBy("month", "user_id")
+            .agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est")))
