@@ -24,20 +24,26 @@ def check_suffix(path: str) -> str:
     raise ValueError(f"unsupported file type: {path!r}; expected one of {ALLOWED_SUFFIXES}")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True,
+                  null_value: str | None = None) -> DataFrame:
     """Every column of a headed CSV as text, exactly as written.
 
     Doubled quotes inside quoted fields are one quote; backslashes are plain
-    characters; unquoted empty fields are null; no trimming.
+    characters; unquoted empty fields are null, and so is ``null_value`` if
+    given; no trimming.  A record with too many or too few fields is an error.
+    Quoted fields may hold line breaks; for files known to have none,
+    ``multi_line=False`` lets many tasks share one file.
     """
-    return (spark.read
+    reader = spark.read if null_value is None else spark.read.option("nullValue", null_value)
+    return (reader
             .option("header", True)
+            .option("multiLine", multi_line)
             .option("inferSchema", False)
             .option("quote", '"')
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
+            .option("mode", "FAILFAST")
             .csv(path))
 
 
@@ -46,8 +52,8 @@ def infer_text_types(df: DataFrame) -> DataFrame:
 
     One distributed pass decides every column: a column becomes BIGINT when
     every non-null value is an integer that fits, DOUBLE when every value is
-    numeric, BOOLEAN when every value is true/false; dates, timestamps and
-    anything else stay text.  An all-null column stays text.
+    numeric, BOOLEAN when every value is true/false; dates, timestamps,
+    integers that fit no BIGINT (a DOUBLE would round them) and anything else stay text.  An all-null column stays text.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not text_cols:
@@ -58,7 +64,7 @@ def infer_text_types(df: DataFrame) -> DataFrame:
         present = c.isNotNull()
         checks += [
             F.bool_and(~present | (c.rlike(_INTEGER) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
-            F.bool_and(~present | c.rlike(_FLOAT)).alias(f"f{i}"),
+            F.bool_and(~present | (c.rlike(_FLOAT) & ~(c.rlike(_INTEGER) & c.try_cast("bigint").isNull()))).alias(f"f{i}"),
             F.bool_and(~present | c.rlike(_BOOLEAN)).alias(f"b{i}"),
             F.count(c).alias(f"n{i}"),
         ]
@@ -80,14 +86,15 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     return df.select(*[by_name.get(f.name, F.col(f"`{f.name}`")) for f in df.schema.fields])
 
 
-def ingest_csv(spark: SparkSession, path: str) -> DataFrame:
+def ingest_csv(spark: SparkSession, path: str, multi_line: bool = True,
+               null_value: str | None = None) -> DataFrame:
     """Read a headed CSV with column types inferred from the values.
 
     Integer, float and boolean columns are typed; every other column,
     timestamps and dates included, is kept as the exact text of the file.
     """
     check_suffix(path)
-    return infer_text_types(read_csv_text(spark, path))
+    return infer_text_types(read_csv_text(spark, path, multi_line, null_value))
 
 
 def export_csv(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None) -> None:
@@ -96,7 +103,8 @@ def export_csv(df: DataFrame, path: str, partition_by: str | Sequence[str] | Non
     With ``partition_by`` each value gets its own ``column=value`` subfolder.
     """
     writer = (df.write.mode("overwrite").option("header", True)
-              .option("quote", '"').option("escape", '"'))
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         writer = writer.partitionBy(*cols)
@@ -105,5 +113,5 @@ def export_csv(df: DataFrame, path: str, partition_by: str | Sequence[str] | Non
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a snapshot written by :func:`export_csv` back with a known schema."""
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    return (spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
             .schema(schema).csv(path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-import urllib.parse
+import uuid
 
 from collections.abc import Mapping, Sequence
 
@@ -70,18 +70,18 @@ def publish_table(df: DataFrame, name: str, *, database: str | None = None,
 
 
 def _save_replacing(writer, name: str, database: str | None, spark: SparkSession) -> None:
-    """Overwrite-save a table, also when only its folder survives from an earlier session.
+    """Write the new rows as a table of their own, then give it the old one's name.
 
-    With a session-scoped catalog a managed table's folder outlives the
-    catalog entry, and Spark refuses to create a managed table over it.  The
-    table is therefore saved with an explicit location (the one the catalog
-    would choose), whose contents the overwrite replaces.
+    Until all rows are written the old table and its views read as before, also
+    when the write fails.  Each version has a folder of its own.
     """
     db = database or spark.catalog.currentDatabase()
     root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
-    folder = urllib.parse.quote(catalog_name(name).lower(), safe="")
-    writer = writer.option("path", f"{root}/{folder}")
-    writer.saveAsTable(quote_table_name(name, database))
+    fresh = f"{catalog_name(name)}_{uuid.uuid4().hex[:12]}".lower()
+    staged, final = (".".join(map(quote_identifier, (db, n))) for n in (fresh, catalog_name(name)))
+    writer.option("path", f"{root}/{fresh}").saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {final}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {final}")
 
 
 def drop_table(spark: SparkSession, name: str, database: str | None = None) -> None:
