@@ -18,7 +18,9 @@ def as_col(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        # From text: a datetime literal would pass through the driver's local zone.
+        utc = value.astimezone(dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+        return F.lit(utc.isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(value, dt.date):
         return F.lit(value)
     return F.lit(value)

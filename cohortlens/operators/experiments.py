@@ -184,6 +184,13 @@ def qualifying_messages(messages: DataFrame, cohort: DataFrame,
                        F.col("chat_uuid").alias("thread_id"), F.col("uuid").alias("touch_id"))
 
 
+def recent_touches(calls: DataFrame, messages: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Both channels over ``as_of - days < created_at <= as_of``."""
+    hi = to_datetime_value(as_of)
+    both = calls.select(*TOUCH_COLUMNS).unionByName(messages.select(*TOUCH_COLUMNS))
+    return both.where((F.col("created_at") > as_col(hi - dt.timedelta(days=days))) & (F.col("created_at") <= as_col(hi)))
+
+
 def support_touches(calls: DataFrame, messages: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Both channels over ``as_of - days < created_at <= as_of``, numbered within weekly threads.
 
@@ -192,24 +199,24 @@ def support_touches(calls: DataFrame, messages: DataFrame, as_of, days: int = 30
     prefix sum over range partitions, so one very busy thread still spreads
     over many tasks.
     """
-    hi = to_datetime_value(as_of)
-    lo = hi - dt.timedelta(days=days)
-    both = calls.select(*TOUCH_COLUMNS).unionByName(messages.select(*TOUCH_COLUMNS))
-    recent = both.where((F.col("created_at") > as_col(lo)) & (F.col("created_at") <= as_col(hi)))
-    recent = recent.withColumn("_week", week_start(F.col("created_at")))
+    recent = recent_touches(calls, messages, as_of, days).withColumn("_week", week_start(F.col("created_at")))
     numbered = ranged_ordinal(recent, ["_week", "thread_id"],
                               [F.col("created_at"), F.col("touch_id")], "order_within_thread")
     return numbered.select(*TOUCH_COLUMNS, "order_within_thread")
 
 
 def contact_counts(touches: DataFrame) -> DataFrame:
-    """Per member: calls, chats (first message of a weekly thread), messages and totals."""
-    is_call = F.col("contact_type") == F.lit("call")
-    is_chat = F.col("contact_type") == F.lit("chat")
-    counted = touches.groupBy("user_id").agg(
-        F.count_if(is_call).cast("bigint").alias("count_calls"),
-        F.count_if(is_chat & (F.col("order_within_thread") == 1)).cast("bigint").alias("count_chats"),
-        F.count_if(is_chat).cast("bigint").alias("count_messages"))
+    """Per member: calls, chats (first message of a weekly thread), messages and totals.
+
+    The first touch of a thread is a grouped minimum, which combines map-side.
+    """
+    first = (touches.groupBy(week_start(F.col("created_at")).alias("_week"), "thread_id")
+             .agg(F.min(F.struct("created_at", "touch_id", "user_id", "contact_type")).alias("_first"))
+             .select("_first.user_id", F.when(F.col("_first.contact_type") == "chat", "opened").alias("_what")))
+    counted = touches.select("user_id", F.col("contact_type").alias("_what")).unionByName(first).groupBy("user_id").agg(
+        F.count_if(F.col("_what") == "call").cast("bigint").alias("count_calls"),
+        F.count_if(F.col("_what") == "opened").cast("bigint").alias("count_chats"),
+        F.count_if(F.col("_what") == "chat").cast("bigint").alias("count_messages"))
     return counted.select(
         "user_id", "count_calls", "count_chats", "count_messages",
         F.when(F.col("count_chats") > 0, F.expr("count_messages div count_chats"))
@@ -228,10 +235,12 @@ def contact_baseline(users: DataFrame, fraud_flags: DataFrame, daily_metrics: Da
     lo = hi - dt.timedelta(days=days)
     active = daily_metrics.where((F.col("date") > F.lit(lo)) & (F.col("date") <= F.lit(hi))) \
         .select("user_id")
-    members = (cohort.select("user_id")
-               .join(users.select("user_id"), "user_id", "left_semi")
+    # The big tables are cut down to the cohort before anything else is done with them.
+    known, seen = (big.select("user_id").join(cohort.select("user_id"), "user_id", "left_semi").distinct()
+                   for big in (users, active))
+    members = (cohort.select("user_id").join(known, "user_id", "left_semi")
                .join(known_fraud_ids(fraud_flags), "user_id", "left_anti")
-               .join(active, "user_id", "left_semi"))
+               .join(seen, "user_id", "left_semi"))
     joined = members.join(counts.select("user_id", F.col("total_contact").alias("_total")),
                           "user_id", "left")
     return joined.select(
@@ -251,12 +260,13 @@ def covariates(activity: DataFrame, contact: DataFrame) -> DataFrame:
 def balance_tests(split: DataFrame, covs: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The t-tests of the five metrics and the chi-square of made contact, per ``by`` group.
 
+    Members without covariates stay in their arm with no values.
     The split and covariates are joined and reduced once, to count, mean and
     variance per (group, arm) plus the contact cells; that small table is
     checkpointed so both tests (and a report combining them) read it instead
     of repeating the join.
     """
-    joined = split.join(covs, "user_id", "inner")
+    joined = split.join(covs, "user_id", "left")
     metrics = [*ACTIVITY_METRICS, CONTACT_METRIC]
     checkpoint_root(joined.sparkSession)
     stats = stats_tests.arm_statistics(joined, "arm", metrics, flag="unique_contact",

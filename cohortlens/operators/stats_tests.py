@@ -62,6 +62,10 @@ def ttest_from_statistics(stats: DataFrame, metrics: Sequence[str], by: Sequence
                 F.max(F.when(pick, F.col("_var"))).alias(f"v_{name}")]
 
     wide = stats.groupBy(*by, "metric").agg(*side("1", first), *side("2", second))
+    if not by:
+        # One row for each metric, also when neither arm has a row.
+        names = stats.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+        wide = names.join(wide, "metric", "left")
     n1 = F.coalesce(F.col("n_1"), F.lit(0)).cast("bigint")
     n2 = F.coalesce(F.col("n_2"), F.lit(0)).cast("bigint")
     dof = n1 + n2 - 2

@@ -28,10 +28,14 @@ OUTPUT_PREFIX = "Random"
 class _Inputs:
     """The cohort and its per-user inputs, built lazily from one table folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=AS_OF):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of=AS_OF, keep_cohort: bool = False):
         self.t = TableSet(spark, tables_dir)
         self.as_of = as_of
         self.cohort = ex.eligible_cohort(self.t.bank_users, self.t.fraud_flags, as_of)
+        if keep_cohort:
+            # Several inputs start from the cohort; it is worked out once.
+            checkpoint_root(spark)
+            self.cohort = self.cohort.checkpoint()
 
     def activity(self) -> DataFrame:
         return ex.activity_baseline(self.t.daily_metrics, self.cohort, self.as_of)
@@ -43,13 +47,14 @@ class _Inputs:
         return ex.qualifying_messages(self.t.support_messages, self.cohort)
 
     def touches(self) -> DataFrame:
-        as_of_ts = dt.datetime.combine(self.as_of, dt.time())
-        return ex.support_touches(self.calls(), self.messages(), as_of_ts)
+        return ex.support_touches(self.calls(), self.messages(), self.as_of)
+
+    def counts(self) -> DataFrame:
+        return ex.contact_counts(ex.recent_touches(self.calls(), self.messages(), self.as_of))
 
     def contact(self) -> DataFrame:
-        counts = ex.contact_counts(self.touches())
         return ex.contact_baseline(self.t.bank_users, self.t.fraud_flags, self.t.daily_metrics,
-                                   self.cohort, counts, self.as_of)
+                                   self.cohort, self.counts(), self.as_of)
 
     def covariates(self) -> DataFrame:
         return ex.covariates(self.activity(), self.contact())
@@ -86,15 +91,15 @@ def run_support_touches(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
 
 
 def run_contact_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return ex.contact_counts(_Inputs(spark, tables_dir, as_of).touches())
+    return _Inputs(spark, tables_dir, as_of).counts()
 
 
 def run_contact_baseline(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return _Inputs(spark, tables_dir, as_of).contact()
+    return _Inputs(spark, tables_dir, as_of, keep_cohort=True).contact()
 
 
 def _split_tests(spark: SparkSession, tables_dir: str, as_of, seed, attempt):
-    inputs = _Inputs(spark, tables_dir, as_of)
+    inputs = _Inputs(spark, tables_dir, as_of, keep_cohort=True)
     split = ex.random_split(inputs.cohort, seed, attempt)
     return ex.balance_tests(split, inputs.covariates())
 
@@ -116,8 +121,7 @@ def run_balance_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, seed=S
 
 
 def _assignment(spark: SparkSession, tables_dir: str, as_of, seed, max_attempts, alpha):
-    checkpoint_root(spark)
-    inputs = _Inputs(spark, tables_dir, as_of)
+    inputs = _Inputs(spark, tables_dir, as_of, keep_cohort=True)
     covs = inputs.covariates().checkpoint()
     return inputs, ex.rerandomize(inputs.cohort, covs, seed, max_attempts, alpha)
 
