@@ -168,3 +168,30 @@ def test_assignment_job_writes_one_folder_per_arm(spark, odd_dir, tmp_path):
     assert back.columns == ["user_id", "attempt", "full_name", "email"]
     assert back.count() == sum(1 for r in rows if r.arm == "control")
     assert out.where(F.col("arm") == "experimental").count() == back.count()
+
+
+def test_members_without_metrics_are_balanced(spark):
+    from cohortlens.operators import experiments as ex
+    cohort = spark.createDataFrame([(i,) for i in range(4)], "user_id bigint")
+    activity = spark.createDataFrame([], "user_id bigint, " + ", ".join(f"{m} double" for m in ex.ACTIVITY_METRICS))
+    contact = spark.createDataFrame([], f"user_id bigint, {ex.CONTACT_METRIC} double, unique_contact int")
+    covs = ex.covariates(activity, contact)
+    assert {r.attempt for r in ex.rerandomize(cohort, covs, 3).collect()} == {0}
+    for members in (cohort, cohort.limit(0)):
+        ttest, chi = ex.balance_tests(ex.random_split(members, 3, 0), covs)
+        assert ttest.count() == 5
+        assert ex.balance_report(ttest, chi).count() == 6
+
+
+def test_time_bounds_do_not_depend_on_the_local_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+    from cohortlens.functions.time import as_col
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        text = spark.range(1).select(as_col(dt.datetime(2024, 7, 1, 0, 0, 0, 5)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert text == "2024-07-01 00:00:00.000005"

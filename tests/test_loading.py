@@ -120,3 +120,34 @@ def test_workbooks_round_trip(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("ignored")
     df = ingest_workbooks(spark, str(tmp_path), "id bigint, name string, ok boolean")
     assert sorted(tuple(r) for r in df.collect()) == [(1, "x & y", True), (2, " sp ", None), (3, "z", None)]
+
+
+def test_csv_keeps_breaks_blanks_and_long_numbers(spark, tmp_path):
+    from cohortlens.sources import csv
+    path = tmp_path / "a.csv"
+    path.write_text('id,note\n12345678901234567890,"one\ntwo"\n12345678901234567891,  x \n')
+    got = csv.ingest_csv(spark, str(path))
+    assert sorted(map(tuple, got.collect())) == [("12345678901234567890", "one\ntwo"), ("12345678901234567891", "  x ")]
+    csv.export_csv(got, str(tmp_path / "out"))
+    again = csv.read_csv_snapshot(spark, str(tmp_path / "out"), got.schema)
+    assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_csv_record_with_surplus_fields_is_an_error(spark, tmp_path):
+    import pytest
+    from cohortlens.sources import csv
+    path = tmp_path / "a.csv"
+    path.write_text("id,note\n1,a\n2,b,c\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csv.ingest_csv(spark, str(path)).collect()
+
+
+def test_failed_replacement_leaves_the_old_table(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from cohortlens.sources.warehouse import publish_table, quote_table_name
+    publish_table(spark.range(3), "kept rows", views={"kept view": "SELECT count(*) AS n FROM {table}"})
+    with pytest.raises(Exception):
+        publish_table(spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "kept rows")
+    assert spark.table(quote_table_name("kept rows")).count() == 3
+    assert spark.table(quote_table_name("kept view")).first()[0] == 3

@@ -105,3 +105,29 @@ def test_live_alerts_resume_after_an_empty_hour_table(spark, tmp_path):
     run()
     got = [(r.applied_hour.hour, r.applicants) for r in streaming_alerts.read_outcome_alerts(spark, state).collect()]
     assert got == [(12, 1)]
+
+
+def test_ledger_takes_in_the_open_month_later_and_counts_nothing_twice(spark, tmp_path):
+    d, D = dt.datetime, Decimal
+    entries = spark.createDataFrame(
+        [(1, 5, dt.date(2024, 11, 10), D("3.00"), "fee", d(2024, 11, 10, 1, 2, 3, 456789)),
+         (2, 5, dt.date(2024, 12, 2), D("7.00"), "fee", d(2024, 12, 2, 0, 0, 0, 1)),
+         (3, 5, dt.date(2024, 12, 20), D("1.00"), "fee", d(2024, 12, 20, 9, 9, 9, 999))], REV)
+    status = spark.createDataFrame([], "user_id bigint, account_state_id string, change_timestamp timestamp_ntz")
+    state = str(tmp_path / "ledger")
+    incremental_ledger.update_ledger(spark, entries, status, state, d(2024, 12, 2, 0, 0, 0, 1), dt.date(2024, 12, 15))
+    for as_of in (dt.date(2025, 1, 5), dt.date(2025, 1, 5), dt.date(2025, 1, 6)):
+        got = incremental_ledger.catch_up(spark, entries, status, state, as_of, steps=2)
+        assert sorted(got.collect()) == sorted(churn.build_ledger(entries, status, as_of).collect())
+
+
+def test_late_entries_count_and_late_copies_do_not(spark, tmp_path):
+    feed, store, ckpt = str(tmp_path / "feed"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    d = dt.datetime
+    first = (1, 5, dt.date(2024, 1, 2), Decimal("3.00"), "fee", d(2024, 1, 2))
+    for row in (first, (2, 5, dt.date(2024, 2, 1), Decimal("2.00"), "fee", d(2024, 2, 1)),
+                (3, 5, dt.date(2024, 1, 7), Decimal("4.00"), "fee", d(2024, 1, 7)), first):
+        _drop(spark, [row], REV, feed)
+        streaming_revenue.start_revenue_months(spark, feed, store, ckpt).awaitTermination()
+    got = {r.month.month: r.revenue_est for r in streaming_revenue.read_revenue_months(spark, store).collect()}
+    assert got == {1: Decimal("7.00"), 2: Decimal("2.00")}
