@@ -86,15 +86,16 @@ def _local_hour(tz: str):
     return hour_start(local_wall_time(F.col("audited_at"), tz)).alias("applied_hour")
 
 
-def hourly_outcomes(first: DataFrame, tz: str = "America/Los_Angeles") -> DataFrame:
+def hourly_outcomes(first: DataFrame, tz: str = "America/Los_Angeles", by: Sequence[str] = ()) -> DataFrame:
     """Distinct applicants per local hour with each outcome, and with any status.
 
     Hours are local wall-clock hours, so the repeated autumn hour is one
-    bucket.  Tied first rows count in each of their statuses.
+    bucket.  Tied first rows count in each of their statuses.  ``by`` keys
+    (e.g. a region) are counted apart.
     """
-    per_user = first.groupBy(_local_hour(tz), "user_id").agg(
+    per_user = first.groupBy(*by, _local_hour(tz), "user_id").agg(
         *[F.max((F.col("status") == F.lit(s)).cast("int")).alias(name) for name, s in OUTCOMES])
-    return per_user.groupBy("applied_hour").agg(
+    return per_user.groupBy(*by, "applied_hour").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name, _ in OUTCOMES],
         F.count(F.lit(1)).cast("bigint").alias("applicants"))
 
@@ -193,8 +194,22 @@ def outcome_alert_history(first: DataFrame, tz: str = "America/Los_Angeles",
     return alert_history_from_hourly(hourly_outcomes(first, tz), threshold)
 
 
-def alert_history_from_hourly(hourly: DataFrame, threshold: float = 1.2) -> DataFrame:
+def segment_alerts(first: DataFrame, sources: DataFrame, dimensions: Sequence[str] = ("channel", "region"),
+                   tz: str = "America/Los_Angeles", threshold: float = 1.2) -> DataFrame:
+    """The alert series of each segment of each dimension, to see where the mix of outcomes moved.
+
+    ``sources`` says where each applicant came from; one without a row or value is ``unknown``.
+    """
+    known = sources.select("user_id", *dimensions).distinct()
+    segment = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.coalesce(d, F.lit("unknown")).alias("segment"))
+                                  for d in dimensions])).alias("_s")
+    placed = first.join(known, "user_id", "left").select("user_id", "audited_at", "status", segment).select("*", "_s.*")
+    by = ["dimension", "segment"]
+    return alert_history_from_hourly(hourly_outcomes(placed, tz, by), threshold, by)
+
+
+def alert_history_from_hourly(hourly: DataFrame, threshold: float = 1.2, by: Sequence[str] = ()) -> DataFrame:
     """As :func:`outcome_alert_history`, from hourly counts already at hand."""
-    vol = rate_volatility(rolling_outcome_rates(hourly))
-    return vol.select("applied_hour", "applicants", *[r for r, _ in RATES],
+    vol = rate_volatility(rolling_outcome_rates(hourly, by=by), by=by)
+    return vol.select(*by, "applied_hour", "applicants", *[r for r, _ in RATES],
                       *[s for s, _, _ in SCORES], alert_label(threshold).alias("alert_value"))

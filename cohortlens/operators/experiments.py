@@ -148,10 +148,16 @@ def call_length(created: str = "created_at", updated: str = "updated_at",
     return F.coalesce(F.col(duration), crossed)
 
 
-def qualifying_calls(calls: DataFrame, agent_hours: DataFrame, cohort: DataFrame,
+def _of_cohort(contacts: DataFrame, cohort: DataFrame | None) -> DataFrame:
+    if cohort is None:
+        return contacts.where(F.col("user_id").isNotNull())
+    return contacts.join(cohort.select("user_id"), "user_id", "left_semi")
+
+
+def qualifying_calls(calls: DataFrame, agent_hours: DataFrame, cohort: DataFrame | None,
                      min_seconds: int = 30, internal_line: str = INTERNAL_LINE,
                      excluded_route_words: Sequence[str] = EXCLUDED_ROUTE_WORDS) -> DataFrame:
-    """Calls by cohort members in a staffed hour, longer than ``min_seconds``.
+    """Calls by cohort members (all known callers when None) in a staffed hour, longer than ``min_seconds``.
 
     Calls from the internal line, with a null source, or routed through a
     route containing an excluded word (case-sensitive) are dropped.
@@ -161,23 +167,22 @@ def qualifying_calls(calls: DataFrame, agent_hours: DataFrame, cohort: DataFrame
                        & (F.col("src") != F.lit(internal_line))
                        & (F.col("lastdata").isNull() | ~F.col("lastdata").rlike(route_pattern)))
     staffed = agent_hours.select(F.col("hour").alias("_hour"))
-    kept = (kept.withColumn("_hour", hour_start(F.col("created_at")))
-            .join(staffed, "_hour", "left_semi")
-            .join(cohort.select("user_id"), "user_id", "left_semi"))
+    kept = _of_cohort(kept.withColumn("_hour", hour_start(F.col("created_at")))
+                      .join(staffed, "_hour", "left_semi"), cohort)
     return kept.select("user_id", "created_at", F.lit("call").alias("contact_type"),
                        F.col("call_id").alias("thread_id"), F.col("call_id").alias("touch_id"))
 
 
-def qualifying_messages(messages: DataFrame, cohort: DataFrame,
+def qualifying_messages(messages: DataFrame, cohort: DataFrame | None,
                         excluded_subjects: Sequence[str] = EXCLUDED_SUBJECTS) -> DataFrame:
     """Member-sent messages (null sender) of cohort members outside the excluded subjects.
 
     Subjects match exactly; a null subject drops the message.  Re-delivered
     copies (same ``uuid``) appear once.
     """
-    kept = (messages.where(F.col("sender").isNull() & F.col("subject").isNotNull()
-                           & ~F.col("subject").isin(*excluded_subjects))
-            .join(cohort.select("user_id"), "user_id", "left_semi")
+    sent = messages.where(F.col("sender").isNull() & F.col("subject").isNotNull()
+                          & ~F.col("subject").isin(*excluded_subjects))
+    kept = (_of_cohort(sent, cohort)
             .select("uuid", "chat_uuid", "user_id", "created_at")
             .dropDuplicates(["uuid"]))
     return kept.select("user_id", "created_at", F.lit("chat").alias("contact_type"),

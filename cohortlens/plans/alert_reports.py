@@ -59,6 +59,13 @@ def run_outcome_alert_check(spark: SparkSession, tables_dir: str, since=SINCE, a
     return run_outcome_alerts(spark, tables_dir, since, as_of)
 
 
+def run_alert_segments(spark: SparkSession, tables_dir: str, since=HISTORY_SINCE,
+                       as_of=HISTORY_AS_OF) -> DataFrame:
+    """The whole alert series per application channel and region."""
+    first = _first(spark, tables_dir, since, as_of)
+    return alerts.segment_alerts(first, TableSet(spark, tables_dir).application_sources, tz=TIME_ZONE)
+
+
 def run_outcome_alert_history(spark: SparkSession, tables_dir: str, since=HISTORY_SINCE,
                               as_of=HISTORY_AS_OF) -> DataFrame:
     return alerts.outcome_alert_history(_first(spark, tables_dir, since, as_of), TIME_ZONE)

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def load_file_to_table(spark: SparkSession, path: str, table: str, schema: str | None = None,
                        bucket_by: str | None = None) -> DataFrame:
-    """Read ``path`` (CSV, or workbooks with ``schema``), conform and clean it, store as ``table``.
+    """Read ``path`` (CSV, or workbooks, whose ``schema`` is read from their cells unless given), conform and clean it, store as ``table``.
 
     Returns the whole stored table; the one-row preview is logged.
     """
@@ -35,8 +35,6 @@ def load_file_to_table(spark: SparkSession, path: str, table: str, schema: str |
     if suffix == ".csv":
         rows = ingest_csv(spark, path)
     else:
-        if schema is None:
-            raise ValueError("workbooks need a schema")
         rows = ingest_workbooks(spark, path, schema)
     cleaned = sanitize_values(conform_types(rows))
     preview = publish_table(cleaned, table, bucket_by=bucket_by)

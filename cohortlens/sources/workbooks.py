@@ -8,9 +8,11 @@ evaluated).  Work is parallel across files; one file is never split.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import io
-import sys
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
@@ -18,6 +20,7 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Ship this module's task code by value, so executors need not have the package installed.
@@ -55,14 +58,36 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """The cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    # Built-in date and time formats.
+    dates = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+    for f in styles.findall("m:numFmts/m:numFmt", _NS):
+        shown = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
+        if re.search("[ymdhs]", shown) and "general" not in shown:
+            dates.add(int(f.get("numFmtId")))
+    return {i for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _epoch(z: zipfile.ZipFile) -> dt.datetime:
+    """The day that a workbook counts from."""
+    options = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    since_1904 = options is not None and options.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+
+
 def read_first_sheet(content: bytes) -> list[list[object]]:
-    """Rows of the first sheet as lists of Python values (str, float, bool or None)."""
+    """Rows of the first sheet as lists of Python values (str, Decimal, datetime, bool or None)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+        is_date, epoch = _date_styles(z), _epoch(z)
     rows: list[list[object]] = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
         values: dict[int, object] = {}
@@ -82,32 +107,71 @@ def read_first_sheet(content: bytes) -> list[list[object]]:
             elif kind in ("str", "e"):
                 values[col] = v.text
             else:
-                values[col] = float(v.text)
+                number = decimal.Decimal(v.text)
+                values[col] = (epoch + dt.timedelta(microseconds=round(number * 86_400_000) * 1000)
+                               if int(cell.get("s", 0)) in is_date else number)
         width = max(values) + 1 if values else 0
         rows.append([values.get(j) for j in range(width)])
     return rows
 
 
+def _lossy(value, data_type: T.DataType) -> ValueError:
+    return ValueError(f"cell {value!r} does not fit a column of type {data_type.simpleString()}")
+
+
 def _convert(value, data_type: T.DataType):
+    """A cell value as ``data_type``; an error if that would change it."""
     if value is None:
         return None
+    number = isinstance(value, decimal.Decimal)
     if isinstance(data_type, T.StringType):
         if isinstance(value, bool):
             return "true" if value else "false"
-        if isinstance(value, float) and value.is_integer():
-            return str(int(value))
-        return str(value)
+        if isinstance(value, dt.datetime):
+            return value.isoformat(sep=" ") if value.time() != dt.time() else value.date().isoformat()
+        return (str(int(value)) if value == value.to_integral_value() else str(float(value))) if number else str(value)
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return int(float(value)) if not isinstance(value, bool) else int(value)
+        value = decimal.Decimal(str(int(value) if isinstance(value, bool) else value))
+        if value != value.to_integral_value():
+            raise _lossy(value, data_type)
+        return int(value)
+    if isinstance(data_type, T.DecimalType):
+        # Workbooks hold binary fractions, of which 15 digits are meant.
+        meant = decimal.Context(prec=15).create_decimal(str(value))
+        exact = meant.quantize(decimal.Decimal(1).scaleb(-data_type.scale), context=decimal.Context(prec=60))
+        if exact != meant:
+            raise _lossy(value, data_type)
+        return exact
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return float(value)
     if isinstance(data_type, T.BooleanType):
-        if isinstance(value, bool):
-            return value
-        return str(value).strip().lower() in ("true", "1")
+        return value if isinstance(value, bool) else str(value).strip().lower() in ("true", "1")
+    if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        if number or isinstance(value, bool):
+            raise _lossy(value, data_type)
+        when = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value.strip())
+        if not isinstance(data_type, T.DateType):
+            return when
+        if when.time() != dt.time():
+            raise _lossy(value, data_type)
+        return when.date()
     return value
 
 
+def _kind(value) -> str:
+    """The narrowest column type that holds a cell value."""
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, dt.datetime):
+        return "date" if value.time() == dt.time() else "timestamp_ntz"
+    if isinstance(value, decimal.Decimal):
+        return "long" if value == value.to_integral_value() and abs(value) < 1 << 63 else "double"
+    return "string"
+
+
+_WIDER = {frozenset(("long", "double")): "double", frozenset(("date", "timestamp_ntz")): "timestamp_ntz"}
+
+
 def _sheet_frame(content: bytes, schema: T.StructType) -> pd.DataFrame:
     rows = read_first_sheet(content)
     names = [f.name for f in schema.fields]
@@ -131,17 +195,45 @@ def _sheet_frame(content: bytes, schema: T.StructType) -> pd.DataFrame:
     return frame
 
 
-def ingest_workbooks(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def infer_workbook_schema(files: DataFrame) -> T.StructType:
+    """Column names and types of the first sheets of ``files`` (content).
+
+    Tasks report the types that each column's cells have; columns keep the order
+    of the sheets, mixed ones are text, and those without values too.
+    """
+    def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                head, *rows = read_first_sheet(bytes(content)) or [[]]
+                found = {(j, str(h), _kind(r[j]) if j < len(r) and r[j] is not None else "")
+                         for j, h in enumerate(head) if h is not None for r in [[], *rows]}
+                yield pd.DataFrame(sorted(found), columns=["place", "name", "kind"])
+
+    seen = (files.select("content").mapInPandas(kinds, "place int, name string, kind string")
+            .groupBy("name").agg(F.min("place").alias("place"), F.collect_set("kind").alias("kinds")).collect())
+    schema = T.StructType()
+    for row in sorted(seen, key=lambda r: (r["place"], r["name"])):
+        found = frozenset(row["kinds"]) - {""}
+        kind = next(iter(found)) if len(found) == 1 else _WIDER.get(found, "string")
+        schema = schema.add(row["name"], kind)
+    return schema
+
+
+def ingest_workbooks(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read the first sheet of every workbook under ``path`` (a file, folder or glob).
 
     The first row of each sheet names the columns; columns are matched to
     ``schema`` by name (missing ones are null) and values converted to its
-    types.  Workbooks are spread over tasks; each is decoded whole by one.
+    types, with an error where that would lose something.  Without a schema the
+    types are those of the cells.  Workbooks are spread over tasks; each is
+    decoded whole by one.
     """
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path))
+    if schema is None:
+        schema = infer_workbook_schema(files)
+    elif isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -151,3 +151,32 @@ def test_failed_replacement_leaves_the_old_table(spark):
         publish_table(spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "kept rows")
     assert spark.table(quote_table_name("kept rows")).count() == 3
     assert spark.table(quote_table_name("kept view")).first()[0] == 3
+
+
+def test_dated_workbook_loads_from_path_and_name_alone(spark, tmp_path):
+    import datetime as dt
+    import io
+    import zipfile
+    import pytest
+    from cohortlens.plans.load_jobs import load_file_to_table
+    plain = _workbook(["id", "day", "part"], [[1, 45292, 1.7], [2, 45293.5, 2]])
+    dated = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(dated, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            for number in ("45292", "45293.5"):
+                at = text.find(f"<v>{number}</v>")
+                if at >= 0:
+                    cell = text.rfind("<c ", 0, at)
+                    text = text[:cell] + '<c s="1" ' + text[cell + 3:]
+            new.writestr(name, text)
+        new.writestr("xl/styles.xml", '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                     '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+    path = tmp_path / "dated.xlsx"
+    path.write_bytes(dated.getvalue())
+    rows = ingest_workbooks(spark, str(path)).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, dt.datetime(2024, 1, 1), 1.7), (2, dt.datetime(2024, 1, 2, 12), 2.0)]
+    assert load_file_to_table(spark, str(path), "dated rows").count() == 2
+    assert ingest_workbooks(spark, str(path), "part decimal(5,1)").agg({"part": "sum"}).first()[0].as_tuple() == (0, (3, 7), -1)
+    with pytest.raises(Exception, match="does not fit"):
+        ingest_workbooks(spark, str(path), "part bigint").collect()
