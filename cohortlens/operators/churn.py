@@ -29,11 +29,13 @@ step, which needs no exchange when the ledger is stored bucketed by user.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ordinal import ranged_ordinal
-from cohortlens.functions.time import as_col, month_start
+from cohortlens.functions.time import add_months, as_col, month_start
 
 LEDGER_COLUMNS = (
     "month", "user_id", "months_enrolled", "revenue_est", "prev_revenue_est",
@@ -336,14 +338,14 @@ def signup_cohorts(users: DataFrame) -> DataFrame:
             .agg(F.min(month_start(F.col("customer_created_date"))).alias("cohort_month")))
 
 
-def cohort_retention(ledger: DataFrame, users: DataFrame) -> DataFrame:
+def cohort_retention(ledger: DataFrame, users: DataFrame, end: dt.date | None = None) -> DataFrame:
     """Per sign-up month and months since sign-up: members still new or in use, and their share.
 
     ``cohort_size`` counts every non-test member who signed up that month,
-    earning or not, so members who never earned count against retention.  A
-    (cohort, month) pair is reported when some member of the cohort has a
-    ledger row that month; ledger months before the sign-up month are left
-    out.  Ledger rows are one per (member, month), so counts are of members.
+    earning or not, so members who never earned count against retention.
+    Every cohort has a row for each month from its own to the last before
+    ``end`` (by default the ledger's last, which is then looked up first), so the curve of one that nobody uses any more reaches 0; ledger months
+    before the sign-up month are left out.  Ledger rows are one per (member, month), so counts are of members.
     """
     cohorts = signup_cohorts(users)
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -354,7 +356,13 @@ def cohort_retention(ledger: DataFrame, users: DataFrame) -> DataFrame:
             .where(F.col("month") >= F.col("cohort_month"))
             .groupBy("cohort_month", since.alias("months_since_signup"))
             .agg(F.count_if(active).alias("active_members")))
-    return seen.join(sizes, "cohort_month", "inner").select(
+    last = add_months(end, -1) if end else ledger.agg(F.max("month")).first()[0]
+    grid = (sizes.withColumn("_last", F.lit(last).cast("date")).where(F.col("cohort_month") <= F.col("_last"))
+            .withColumn("months_since_signup", F.explode(F.sequence(
+                F.lit(0), F.months_between("_last", "cohort_month").cast("int")))))
+    rows = (grid.join(seen, ["cohort_month", "months_since_signup"], "left")
+            .withColumn("active_members", F.coalesce("active_members", F.lit(0))))
+    return rows.select(
         "cohort_month", "months_since_signup",
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
         F.col("active_members").cast("bigint").alias("active_members"),

@@ -170,11 +170,16 @@ seen AS (
   FROM ledger l JOIN cohorts c ON l.user_id = c.user_id
   WHERE l.month >= c.cohort_month
   GROUP BY 1, 2
+),
+grid AS (
+  SELECT cohort_month, cohort_size,
+         CAST(unnest(range(0, date_diff('month', cohort_month, DATE '{cutoff}'))) AS INTEGER) AS months_since_signup
+  FROM sizes
 )
-SELECT s.cohort_month, s.months_since_signup, CAST(z.cohort_size AS BIGINT) AS cohort_size,
-       CAST(s.active_members AS BIGINT) AS active_members,
-       CAST(s.active_members AS DOUBLE) / z.cohort_size AS retention
-FROM seen s JOIN sizes z ON s.cohort_month = z.cohort_month"""
+SELECT g.cohort_month, g.months_since_signup, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(coalesce(s.active_members, 0) AS BIGINT) AS active_members,
+       CAST(coalesce(s.active_members, 0) AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN seen s ON s.cohort_month = g.cohort_month AND s.months_since_signup = g.months_since_signup"""
 
 # Share of each month's revenue held by the top 1% of earning members, and by the largest one.
 REVENUE_CONCENTRATION_SQL = "WITH " + _MONTHLY_CTE + """,

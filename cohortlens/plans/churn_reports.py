@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.functions.time import first_of_month
 from cohortlens.operators import churn
 from cohortlens.sources.tables import TableSet
 from cohortlens.sources.warehouse import publish_table, quote_table_name
@@ -101,7 +102,7 @@ def run_final_churn_events(spark: SparkSession, tables_dir: str, as_of=AS_OF) ->
 def run_cohort_retention(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return churn.cohort_retention(churn.build_ledger(t.revenue_entries, t.account_status, as_of),
-                                  t.bank_users)
+                                  t.bank_users, first_of_month(as_of))
 
 
 def run_revenue_concentration(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

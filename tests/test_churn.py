@@ -169,3 +169,11 @@ def test_cohort_retention_counts_non_earners_and_skips_test_members(spark):
     assert {r.cohort_size for r in out} == {2}
     assert [r.active_members for r in out] == [1] * 5
     assert [r.retention for r in out] == [0.5] * 5
+
+
+def test_an_abandoned_cohort_reaches_zero(spark):
+    import datetime as dt
+    ledger = spark.createDataFrame([(dt.date(2024, 1, 1), 1, "new")], "month date, user_id long, status string")
+    users = spark.createDataFrame([(1, False, dt.date(2024, 1, 9))], "user_id long, is_test_user boolean, customer_created_date date")
+    out = churn.cohort_retention(ledger, users, dt.date(2024, 4, 1)).orderBy("months_since_signup").collect()
+    assert [r.retention for r in out] == [1.0, 0.0, 0.0]
