@@ -123,18 +123,20 @@ def merge_hourly(hourly: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def approx_hourly_outcomes(first: DataFrame, tz: str = "America/Los_Angeles",
-                           rsd: float = 0.01) -> DataFrame:
-    """Hourly outcome counts from HyperLogLog++ sketches (relative error ``rsd``).
+                           log_buckets: int = 14) -> DataFrame:
+    """Hourly outcome counts from HyperLogLog sketches, off by about 1% with ``2 ** log_buckets`` buckets.
 
-    Sketches merge map-side, so no per-(hour, applicant) shuffle is needed;
-    the set of hours is exact and a count is 0 exactly when no applicant has
-    that outcome.
+    Each row goes into the one sketch of its hour and status; an hour's
+    applicants are counted by the union of its sketches, so no shuffle carries
+    applicants.  A sketch stays small while its count is.  The set of hours is
+    exact and a count is 0 exactly when no applicant has that outcome.
     """
-    uid = F.col("user_id")
-    return first.groupBy(_local_hour(tz)).agg(
-        *[F.approx_count_distinct(F.when(F.col("status") == F.lit(s), uid), rsd)
+    sketches = (first.groupBy(_local_hour(tz), "status")
+                .agg(F.hll_sketch_agg("user_id", F.lit(log_buckets)).alias("_seen")))
+    return sketches.groupBy("applied_hour").agg(
+        *[F.coalesce(F.max(F.when(F.col("status") == F.lit(s), F.hll_sketch_estimate("_seen"))), F.lit(0))
           .cast("bigint").alias(name) for name, s in OUTCOMES],
-        F.approx_count_distinct(uid, rsd).cast("bigint").alias("applicants"))
+        F.hll_sketch_estimate(F.hll_union_agg("_seen")).cast("bigint").alias("applicants"))
 
 
 def _series_window(by: Sequence[str], order: str):

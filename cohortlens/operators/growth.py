@@ -51,11 +51,11 @@ def cumulative_users(users: DataFrame, start, as_of) -> DataFrame:
     return _running(daily, users.sparkSession, start, as_of)
 
 
-def approx_daily_acquisition(users: DataFrame, start, as_of, rsd: float = 0.01) -> DataFrame:
-    """As :func:`cumulative_users`, counting each day's members with HyperLogLog++ sketches."""
+def approx_daily_acquisition(users: DataFrame, start, as_of, log_buckets: int = 14) -> DataFrame:
+    """As :func:`cumulative_users`, counting each day's members with HyperLogLog sketches (about 1% off)."""
     daily = (_signups(users, start, as_of)
              .groupBy(F.col("customer_created_date").alias("date"))
-             .agg(F.approx_count_distinct("user_id", rsd).alias("num_users")))
+             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets))).alias("num_users")))
     return _running(daily, users.sparkSession, start, as_of)
 
 

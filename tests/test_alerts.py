@@ -87,3 +87,13 @@ def test_approximate_counts_within_bounds(spark, odd_dir):
             a, e = r[col], exact[r.applied_hour][col]
             assert (a == 0) == (e == 0)
             assert abs(a - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_approximate_counts_of_large_hours(spark):
+    first = spark.range(60_000).selectExpr(
+        "id AS audit_id", "id AS user_id", "timestamp_ntz'2024-05-01 10:30:00' AS audited_at",
+        "CASE WHEN id % 3 = 0 THEN 'ACTIVE' WHEN id % 3 = 1 THEN 'IDV' END AS status")
+    exact, approx = alerts.hourly_outcomes(first).first(), alerts.approx_hourly_outcomes(first).first()
+    assert exact.applicants == 60_000
+    for col in ("auto_enrolled", "hit_idv", "hit_auto_idv", "auto_rejected", "applicants"):
+        assert approx[col] == pytest.approx(exact[col], rel=0.05)

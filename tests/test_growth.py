@@ -76,3 +76,17 @@ def test_cumulative_never_falls(spark, odd_dir):
     rows = acquisition_reports.run_cumulative_users(spark, odd_dir).orderBy("date").collect()
     totals = [r.cumulative_users for r in rows]
     assert totals == sorted(totals) and totals[0] > 0
+
+
+def test_approximate_daily_acquisition_within_bounds(spark):
+    users = spark.range(40_200).selectExpr(
+        "id AS user_id", "false AS is_test_user",
+        "CASE WHEN id < 40000 THEN DATE'2024-01-01' ELSE date_add(DATE'2024-01-03', CAST(id % 10 AS INT)) END AS customer_created_date")
+    users = users.union(users.limit(500))
+    span = (dt.date(2023, 12, 30), dt.date(2024, 1, 20))
+    exact = {r.date: r for r in growth.cumulative_users(users, *span).collect()}
+    approx = {r.date: r for r in growth.approx_daily_acquisition(users, *span).collect()}
+    assert approx.keys() == exact.keys()
+    for day, row in exact.items():
+        near = 2 if row.num_users < 40 else 0.05 * row.num_users
+        assert abs(approx[day].num_users - row.num_users) <= near and (approx[day].num_users == 0) == (row.num_users == 0)
