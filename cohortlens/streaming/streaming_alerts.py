@@ -1,16 +1,12 @@
 """Live outcome alerts: the hourly alert series kept current as audits stream in.
 
-The first-outcome state machine of :mod:`cohortlens.streaming.streaming_first`
-runs on the audit stream and emits, per changed applicant, the first rows it
-replaces (sign -1) and the new ones (sign +1).  Each micro-batch turns these
-into signed per-hour count changes, adds them to the previous batch's hourly
-counts and stores the result as this batch's snapshot; the rates, scores and
-labels are then derived from the hourly counts alone.  A batch therefore
-reads its own changes and one table bounded by the number of hours, never
-all applicants.  Snapshots are written under their batch id with an
-overwrite, so a replayed batch rebuilds the same snapshot from the one before;
-a one-row marker written last names the batches whose snapshots are complete,
-since an empty snapshot has no rows to show its batch id.
+Each micro-batch adds its audits to the store of first outcomes
+(:mod:`cohortlens.streaming.streaming_first`) and takes from it the first rows
+that its applicants had before (sign -1) and have now (sign 1).  These give
+signed changes per hour, which are added to the hourly counts of the batch
+before; rates, scores and labels follow from the hourly counts alone.  Counts
+and alerts are small tables bounded by the number of hours, written whole under
+their batch number, so a replayed batch rebuilds them from the batch before.
 """
 
 from __future__ import annotations
@@ -20,9 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.time import as_col, to_datetime_value
 from cohortlens.operators import alerts
-from cohortlens.streaming.streaming_first import (FIRST_SCHEMA, audit_stream,
-                                                  first_outcome_changes_stream)
-from cohortlens.streaming.versioned_store import read_changes
+from cohortlens.streaming.streaming_first import FIRST_SCHEMA, add_audits, audit_stream, first_outcome_changes
+from cohortlens.streaming.versioned_store import mark_done, newest_done
 
 
 def _in_window(rows: DataFrame, since, as_of) -> DataFrame:
@@ -31,44 +26,24 @@ def _in_window(rows: DataFrame, since, as_of) -> DataFrame:
     return rows.where((F.col("audited_at") > lo) & (F.col("audited_at") < hi))
 
 
-def _mark_done(spark: SparkSession, state_dir: str, batch_id: int, mode: str = "overwrite") -> None:
-    spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode(mode) \
-        .parquet(f"{state_dir}/batches/batch_id={batch_id}")
-
-
-def _newest_done(spark: SparkSession, state_dir: str, below: int | None = None) -> int:
-    marks = read_changes(spark, f"{state_dir}/batches", "done boolean")
-    if below is not None:
-        marks = marks.where(F.col("batch_id") < below)
-    return int(marks.agg(F.max("batch_id")).collect()[0][0])
-
-
 def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                          since, as_of, tz: str = "America/Los_Angeles", files_per_batch: int = 1,
                          available_now: bool = True):
-    """Start the live alert job; hourly counts and alert snapshots live under ``state_dir``."""
-    hourly_dir, alerts_dir = f"{state_dir}/hourly", f"{state_dir}/alerts"
-    empty = alerts.hourly_outcomes(spark.createDataFrame([], FIRST_SCHEMA), tz)
-    hourly_schema = empty.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    # The state before any batch: empty snapshots under batch -1, written once.
-    empty.write.mode("ignore").parquet(f"{hourly_dir}/batch_id=-1")
-    alerts.alert_history_from_hourly(empty).write.mode("ignore").parquet(f"{alerts_dir}/batch_id=-1")
-    _mark_done(spark, state_dir, -1, mode="ignore")
+    """Start the live alert job; first outcomes, hourly counts and alerts live under ``state_dir``."""
+    no_hours = alerts.hourly_outcomes(spark.createDataFrame([], FIRST_SCHEMA), tz)
 
-    def per_batch(changes: DataFrame, batch_id: int) -> None:
-        newest = _newest_done(spark, state_dir, below=batch_id)
-        previous = (read_changes(spark, hourly_dir, hourly_schema)
-                    .where(F.col("batch_id") == F.lit(newest)).drop("batch_id"))
+    def per_batch(audits: DataFrame, batch_id: int) -> None:
+        add_audits(audits, batch_id, f"{state_dir}/first")
+        changes = first_outcome_changes(spark, f"{state_dir}/first", batch_id)
         deltas = alerts.hourly_outcome_deltas(_in_window(changes, since, as_of), tz)
-        snapshot = f"{hourly_dir}/batch_id={batch_id}"
-        alerts.merge_hourly(previous, deltas).write.mode("overwrite").parquet(snapshot)
-        hourly = spark.read.schema(hourly_schema).parquet(snapshot)
-        history = alerts.alert_history_from_hourly(hourly)
-        history.write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
-        _mark_done(spark, state_dir, batch_id)
-
-    writer = (first_outcome_changes_stream(audit_stream(spark, source_dir, files_per_batch))
-              .writeStream.outputMode("update").foreachBatch(per_batch)
+        before = spark.read.parquet(f"{state_dir}/hourly/{batch_id - 1:08d}") if batch_id else no_hours
+        hourly = f"{state_dir}/hourly/{batch_id:08d}"
+        alerts.merge_hourly(before, deltas).write.mode("overwrite").parquet(hourly)
+        history = alerts.alert_history_from_hourly(spark.read.parquet(hourly))
+        history.write.mode("overwrite").parquet(f"{state_dir}/alerts/{batch_id:08d}")
+        mark_done(spark, state_dir, batch_id)
+
+    writer = (audit_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -76,6 +51,4 @@ def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, c
 
 def read_outcome_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The alert series of the newest completed batch."""
-    newest = _newest_done(spark, state_dir)
-    snapshots = spark.read.option("basePath", f"{state_dir}/alerts").parquet(f"{state_dir}/alerts")
-    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    return spark.read.parquet(f"{state_dir}/alerts/{newest_done(spark, state_dir):08d}")

@@ -1,128 +1,41 @@
 """Each applicant's first recorded outcomes, maintained from the audit stream.
 
-Audits arrive in load order, and a late audit may be earlier than anything
-seen for its applicant.  A per-applicant state (``applyInPandasWithState``)
-holds the earliest instant seen and the audits at that instant; when a batch
-brings an earlier instant the applicant's rows are replaced, when it brings
-a tie they are extended, and otherwise nothing is emitted.  The state per
-applicant is bounded by the ties at one instant.
+Audits arrive in load order, and a late audit may be earlier than anything seen
+for its applicant.  The earliest audits of a whole are among the earliest of its
+parts, so each micro-batch stores only the earliest audits per applicant that it
+brings, and a read takes the earliest of those.  No state is kept per applicant,
+and one with very many audits in a batch is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from cohortlens.streaming.versioned_store import batch_writer, current_rows, read_changes
 
-# Ship this module's task code by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cohortlens.operators.alerts import earliest_audits
+from cohortlens.streaming.versioned_store import mark_done, newest_done, read_changes, read_rows, write_batch
 
 AUDIT_SCHEMA = ("audit_id bigint, user_id bigint, audited_at timestamp_ntz, status string, "
                 "loaded_at timestamp_ntz")
 FIRST_SCHEMA = "audit_id bigint, user_id bigint, audited_at timestamp_ntz, status string"
-STATE_SCHEMA = "first_micros long, audits string"
-
-
-def _micros(ts: pd.Timestamp) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
 
 
-SIGNED_SCHEMA = FIRST_SCHEMA + ", sign int"
+def add_audits(audits: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Store the earliest audits per applicant of a micro-batch; audits without an applicant or time are ignored."""
+    known = audits.where(F.col("user_id").isNotNull() & F.col("audited_at").isNotNull())
+    write_batch(earliest_audits(known), store_dir, FIRST_SCHEMA, batch_id, earliest_audits)
 
 
-def _rows(user_id: int, micros: int, audits: dict) -> pd.DataFrame:
-    return pd.DataFrame({
-        "audit_id": pd.Series(list(audits.keys()), dtype="int64"),
-        "user_id": pd.Series([user_id] * len(audits), dtype="int64"),
-        "audited_at": pd.Series([pd.Timestamp(micros * 1000)] * len(audits), dtype="datetime64[us]"),
-        "status": pd.Series([None if pd.isna(s) else s for s in audits.values()], dtype=object),
-    })
+def first_outcome_changes(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
+    """First outcomes of the applicants in a stored batch: as before it (sign -1) and as they are now (sign 1).
 
-
-def _transition(batches: Iterator[pd.DataFrame], state: GroupState):
-    """Advance one applicant's state; return (previous, current) as (micros, audits) or None.
-
-    ``previous`` is None for a new applicant; the whole result is None when
-    the batch changes nothing.
+    Counts can be kept by adding these; where nothing changed the two cancel out.
     """
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return None
-    batch = pd.concat(frames, ignore_index=True)
-    batch = batch[batch["audited_at"].notna()]
-    if batch.empty:
-        return None
-    earliest = batch["audited_at"].min()
-    at_min = batch[batch["audited_at"] == earliest].drop_duplicates("audit_id")
-    found = {int(a): s for a, s in zip(at_min["audit_id"], at_min["status"])}
-    if state.exists:
-        first_micros, audits_json = state.get
-        known = {int(a): s for a, s in json.loads(audits_json)}
-    else:
-        first_micros, known = None, {}
-    new_micros = _micros(earliest)
-    if first_micros is not None and new_micros > first_micros:
-        return None
-    if first_micros is not None and new_micros == first_micros:
-        merged = {**known, **found}
-        if merged.keys() == known.keys():
-            return None
-    else:
-        merged = found
-    state.update((new_micros, json.dumps([[a, None if pd.isna(s) else s] for a, s in merged.items()])))
-    previous = (first_micros, known) if first_micros is not None else None
-    return previous, (new_micros, merged)
-
-
-def update_first_outcomes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State transition for one applicant; yields its complete current rows when they change."""
-    step = _transition(batches, state)
-    if step is not None:
-        yield _rows(int(key[0]), *step[1])
-
-
-def update_first_outcome_changes(key, batches: Iterator[pd.DataFrame],
-                                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """As :func:`update_first_outcomes`, also retracting the rows they replace.
-
-    Replaced rows come with ``sign = -1`` and current rows with ``sign = 1``,
-    so downstream counts can be kept by adding deltas.
-    """
-    step = _transition(batches, state)
-    if step is None:
-        return
-    previous, current = step
-    out = _rows(int(key[0]), *current).assign(sign=pd.Series([1] * len(current[1]), dtype="int32"))
-    if previous is not None:
-        old = _rows(int(key[0]), *previous).assign(sign=pd.Series([-1] * len(previous[1]), dtype="int32"))
-        out = pd.concat([old, out], ignore_index=True)
-    yield out
-
-
-def first_outcomes_stream(audits: DataFrame) -> DataFrame:
-    """Streaming changes of each applicant's first-outcome rows (complete row set per change)."""
-    return (audits.select("audit_id", "user_id", "audited_at", "status")
-            .where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .applyInPandasWithState(update_first_outcomes, FIRST_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def first_outcome_changes_stream(audits: DataFrame) -> DataFrame:
-    """Signed changes of first-outcome rows: retractions (-1) and replacements (+1)."""
-    return (audits.select("audit_id", "user_id", "audited_at", "status")
-            .where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .applyInPandasWithState(update_first_outcome_changes, SIGNED_SCHEMA, STATE_SCHEMA,
-                                    "update", GroupStateTimeout.NoTimeout))
+    brought = read_changes(spark, store_dir, FIRST_SCHEMA, batch_id)
+    before = earliest_audits(read_rows(spark, store_dir, FIRST_SCHEMA, batch_id - 1)
+                             .join(brought.select("user_id").distinct(), "user_id", "left_semi"))
+    now = earliest_audits(before.unionByName(brought))
+    return before.withColumn("sign", F.lit(-1)).unionByName(now.withColumn("sign", F.lit(1)))
 
 
 def audit_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -133,15 +46,16 @@ def audit_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
 def start_first_outcomes(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1, available_now: bool = True):
     """Start maintaining first outcomes into ``store_dir``; returns the streaming query."""
-    writer = (first_outcomes_stream(audit_stream(spark, source_dir, files_per_batch))
-              .writeStream.outputMode("update")
-              .foreachBatch(batch_writer(store_dir))
+    def per_batch(audits: DataFrame, batch_id: int) -> None:
+        add_audits(audits, batch_id, store_dir)
+        mark_done(spark, store_dir, batch_id)
+
+    writer = (audit_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_first_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current first-outcome rows: per applicant, the newest emitted row set."""
-    changes = read_changes(spark, store_dir, FIRST_SCHEMA)
-    return current_rows(changes, ["user_id"]).select("audit_id", "user_id", "audited_at", "status")
+    """Current first-outcome rows, as of the newest completed batch."""
+    return earliest_audits(read_rows(spark, store_dir, FIRST_SCHEMA, newest_done(spark, store_dir)))

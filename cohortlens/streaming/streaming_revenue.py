@@ -4,7 +4,8 @@ An entry counts whenever it arrives, however late, and a re-delivered copy never
 does.  Copies share ``posted_at``, so each micro-batch is compared with the ids
 already stored for its own posting dates, and with no others.  A batch writes its
 new ids and its sums per (user, month) under its batch id; replayed after a
-stop it replaces its own output.  The current table is the sum over all batches.
+stop it replaces its own output.  The current table is the sum over all batches,
+which is itself stored now and then (:mod:`cohortlens.streaming.versioned_store`).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import month_start
-from cohortlens.streaming.versioned_store import read_changes
+from cohortlens.streaming.versioned_store import mark_done, newest_done, read_rows, write_batch
 
 REVENUE_SCHEMA = ("entry_id bigint, user_id bigint, date date, revenue_est decimal(18,2), "
                   "entry_type string, posted_at timestamp_ntz")
@@ -21,20 +22,24 @@ MONTHS_SCHEMA = "month date, user_id bigint, revenue_est decimal(28,2)"
 IDS_SCHEMA = "entry_id bigint, posted_on date"
 
 
+def _summed(months: DataFrame) -> DataFrame:
+    return months.groupBy("month", "user_id").agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
+
+
 def add_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
     """Store the ids and monthly sums of the entries that no earlier batch had."""
     spark = batch.sparkSession
     fresh = batch.withColumn("posted_on", F.to_date("posted_at")).dropDuplicates(["entry_id"])
     if batch_id > 0:
         days = [r["posted_on"] for r in fresh.select("posted_on").distinct().collect()]
-        known = read_changes(spark, f"{store_dir}/ids", IDS_SCHEMA).where(
+        known = spark.read.schema(IDS_SCHEMA + ", batch_id long").parquet(f"{store_dir}/ids").where(
             (F.col("batch_id") < batch_id) & (F.col("posted_on").isin(days) | F.col("posted_on").isNull()))
         fresh = fresh.join(known.select("entry_id"), "entry_id", "left_anti")
     fresh.select("entry_id", "posted_on").write.mode("overwrite").partitionBy("posted_on").parquet(
         f"{store_dir}/ids/batch_id={batch_id}")
-    (fresh.groupBy(month_start(F.col("date")).alias("month"), "user_id")
-     .agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
-     .write.mode("overwrite").parquet(f"{store_dir}/months/batch_id={batch_id}"))
+    months = _summed(fresh.select(month_start(F.col("date")).alias("month"), "user_id", "revenue_est"))
+    write_batch(months, f"{store_dir}/months", MONTHS_SCHEMA, batch_id, _summed)
+    mark_done(spark, f"{store_dir}/months", batch_id)
 
 
 def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
@@ -56,5 +61,5 @@ def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, c
 
 def read_revenue_months(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current monthly revenue table kept by :func:`start_revenue_months`."""
-    return (read_changes(spark, f"{store_dir}/months", MONTHS_SCHEMA).groupBy("month", "user_id")
-            .agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est")))
+    months = f"{store_dir}/months"
+    return _summed(read_rows(spark, months, MONTHS_SCHEMA, newest_done(spark, months)))

@@ -1,37 +1,63 @@
-"""An upsert store for streaming results built from idempotent per-batch writes.
-
-``foreachBatch`` writes the rows a micro-batch changed to ``<store>/batch_id=N``
-with an overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it.  The current table is, per key, the rows of
-the newest batch that touched that key.  Spark's checkpoint records which
-batches are done; together this gives exactly-once results across restarts.
+"""A table kept as changes per batch, with the whole table written now and then.
+
+A batch writes only the rows that it adds, under its own number and with an
+overwrite, so a batch replayed after a failure replaces its own output instead
+of adding to it.  Every ``COMPACT_EVERY`` batches the merged table is written as
+well; a read touches the newest of these and the changes after it, never all of
+history.  Batches are numbered from 0 without gaps.  A marker, written last,
+names each completed batch.  Folders that later ones replace are not deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPACT_EVERY = 20
+
+
+def _changes(store_dir: str, batch_id: int) -> str:
+    return f"{store_dir}/changes/{batch_id:08d}"
+
+
+def _whole(store_dir: str, batch_id: int) -> str:
+    return f"{store_dir}/whole/{batch_id:08d}"
+
+
+def read_changes(spark: SparkSession, store_dir: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return spark.read.schema(schema).parquet(_changes(store_dir, batch_id))
+
+
+def read_rows(spark: SparkSession, store_dir: str, schema: str, upto: int) -> DataFrame:
+    """The unmerged rows of all batches up to ``upto``, from the newest whole table on; none below 0."""
+    return _rows_since(spark, store_dir, schema, (upto + 1) // COMPACT_EVERY * COMPACT_EVERY - 1, upto)
+
+
+def _rows_since(spark: SparkSession, store_dir: str, schema: str, whole: int, upto: int) -> DataFrame:
+    paths = [_changes(store_dir, n) for n in range(whole + 1, upto + 1)]
+    if whole >= 0:
+        paths.append(_whole(store_dir, whole))
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
 
-def batch_writer(store_dir: str, transform=None):
-    """A ``foreachBatch`` function writing each batch's rows under its batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch, batch_id) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
-    return write
+def write_batch(changes: DataFrame, store_dir: str, schema: str, batch_id: int,
+                merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write a batch's rows; ``merge`` turns the unmerged rows into the table's current ones."""
+    changes.write.mode("overwrite").parquet(_changes(store_dir, batch_id))
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        rows = _rows_since(changes.sparkSession, store_dir, schema, batch_id - COMPACT_EVERY, batch_id)
+        merge(rows).write.mode("overwrite").parquet(_whole(store_dir, batch_id))
 
 
-def read_changes(spark: SparkSession, store_dir: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read.option("basePath", store_dir)
-    if schema:
-        reader = reader.schema(schema + ", batch_id long")
-    return reader.parquet(store_dir)
+def mark_done(spark: SparkSession, store_dir: str, batch_id: int) -> None:
+    """Record that everything a batch writes is there."""
+    (spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+     .write.mode("overwrite").parquet(f"{store_dir}/done/batch={batch_id}"))
 
 
-def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key, the rows written by the newest batch that wrote that key."""
-    w = Window.partitionBy(*key)
-    latest = changes.withColumn("_latest", F.max("batch_id").over(w))
-    return latest.where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
+def newest_done(spark: SparkSession, store_dir: str) -> int:
+    """The newest completed batch."""
+    return spark.read.schema("batch_id long").parquet(f"{store_dir}/done").agg(F.max("batch_id")).first()[0]

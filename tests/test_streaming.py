@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from cohortlens.operators import alerts, churn
-from cohortlens.streaming import incremental_ledger, streaming_alerts, streaming_first, streaming_revenue
+from cohortlens.streaming import incremental_ledger, streaming_alerts, streaming_first, streaming_revenue, versioned_store
 
 REV = streaming_revenue.REVENUE_SCHEMA
 AUD = streaming_first.AUDIT_SCHEMA
@@ -131,3 +131,25 @@ def test_late_entries_count_and_late_copies_do_not(spark, tmp_path):
         streaming_revenue.start_revenue_months(spark, feed, store, ckpt).awaitTermination()
     got = {r.month.month: r.revenue_est for r in streaming_revenue.read_revenue_months(spark, store).collect()}
     assert got == {1: Decimal("7.00"), 2: Decimal("2.00")}
+
+
+def test_whole_tables_written_now_and_then_change_no_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_store, "COMPACT_EVERY", 2)
+    d = dt.datetime
+    paths = [str(tmp_path / p) for p in ("audits", "first", "ckpt1", "alerts", "ckpt2", "entries", "months", "ckpt3")]
+    audits, entries = [], []
+    for i in range(5):
+        audits += [(10 * i + u, u, d(2024, 3, 9 - i, u), "IDV" if i % 2 else "ACTIVE", d(2024, 3, 10 + i)) for u in range(i, 6)]
+        entries += [(i, i % 2, dt.date(2024, 1 + i % 2, 3), Decimal(i), "fee", d(2024, 3, 1 + i))]
+        _drop(spark, audits[-(6 - i):], AUD, paths[0])
+        _drop(spark, entries[-1:] + entries[:1], REV, paths[5])
+    since, as_of = d(2024, 3, 1), d(2024, 3, 20)
+    streaming_first.start_first_outcomes(spark, *paths[:3]).awaitTermination()
+    streaming_alerts.start_outcome_alerts(spark, paths[0], *paths[3:5], since, as_of, "UTC").awaitTermination()
+    streaming_revenue.start_revenue_months(spark, *paths[5:]).awaitTermination()
+    table = spark.createDataFrame(audits, AUD)
+    assert sorted(streaming_first.read_first_outcomes(spark, paths[1]).collect()) == sorted(alerts.earliest_audits(table).collect())
+    want = alerts.outcome_alert_history(alerts.first_outcomes(table, since, as_of), "UTC")
+    assert sorted(map(str, streaming_alerts.read_outcome_alerts(spark, paths[3]).collect())) == sorted(map(str, want.collect()))
+    months = {(r.month.month, r.user_id): r.revenue_est for r in streaming_revenue.read_revenue_months(spark, paths[6]).collect()}
+    assert months == {(1, 0): Decimal(6), (2, 1): Decimal(4)}
