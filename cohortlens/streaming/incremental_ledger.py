@@ -1,86 +1,95 @@
 """Keeping the stored churn ledger current from newly posted revenue.
 
 Each run takes the entries posted after the last committed high-water mark
-up to ``upto`` and merges them into two stored tables:
+up to ``upto`` and adds to two stored tables, rewriting neither:
 
-* a monthly store of (user_id, month, revenue sum, count of non-null
-  entries), updated by adding the run's per-(user, month) sums, and
-* the ledger, in which only the *affected* users are recomputed: users with
-  newly posted entries, and users whose retired-account months changed.
+* monthly revenue, as (user_id, month, revenue sum) of the run's own entries;
+  a month's revenue is the sum over all runs, and
+* the ledger of the *affected* users: those with newly posted entries, and
+  those whose retired-account months changed.  A user's ledger is what the
+  newest run that recomputed it wrote.
 
 A late posting for an old month changes that month and, through the
 trailing windows, every later month of the same user, so an affected
-user's whole history is recomputed from the monthly store (one row per
-month, never the raw entries).
-
-Every run writes new versions of both stores under a fresh version number
-and then a commit record naming that version and its high-water mark.
-Readers and later runs only follow committed versions, so a run stopped at
-any point leaves nothing visible; the next run redoes the same range from
-the last commit.  Copies of a re-delivered entry share their posting time
-and therefore fall in the same run, where they are de-duplicated.
+user's whole history is recomputed from the monthly sums, never from the
+raw entries.  Every so many runs both tables are also written whole, which
+bounds what a read touches (:mod:`cohortlens.streaming.versioned_store`).
+
+Every run writes under a fresh version number and then a commit record
+naming that version and its high-water mark.  Readers and later runs only
+follow committed versions, so a run stopped at any point leaves nothing
+visible; the next run redoes the same range from the last commit.  Copies
+of a re-delivered entry share their posting time and therefore fall in the
+same run, where they are de-duplicated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import as_col, first_of_month, month_start
 from cohortlens.operators import churn
 from cohortlens.session import fresh_path
 from cohortlens.sources.tables import TableSet
-
-MONTHLY_SCHEMA = "user_id bigint, month date, revenue_est decimal(28,2), n_values bigint"
+from cohortlens.streaming.versioned_store import read_changes, read_rows, write_batch
+
+MONTHLY_SCHEMA = "user_id bigint, month date, revenue_est decimal(28,2)"
+LEDGER_COLUMNS = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
+                  "prev_revenue_est decimal(28,2), delta_revenue_est decimal(29,2), "
+                  "retained_revenue_est decimal(28,2), revenue_category string, status string, "
+                  "churned int, prev_status string, last_churn int")
+LEDGER_SCHEMA = LEDGER_COLUMNS + ", version long"
 CLOSURE_SCHEMA = "month date, user_id bigint, closed int"
 # Times as text, which keeps their microseconds.
 COMMIT_SCHEMA = "version long, high_water string, cutoff date"
 
 
+def _summed_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "month").agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
+
+
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """Each user's ledger rows from the newest version that has any; a row without a month only marks the version."""
+    newest = F.max("version").over(Window.partitionBy("user_id"))
+    return (rows.withColumn("_newest", newest)
+            .where((F.col("version") == F.col("_newest")) & F.col("month").isNotNull()).drop("_newest"))
+
+
 class LedgerState:
-    """Committed versions of the monthly store, closures and ledger under one folder."""
+    """Committed versions of the monthly revenue, closures and ledger under one folder."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/version={version:08d}"
+        self.monthly_dir, self.ledger_dir = f"{self.root}/monthly", f"{self.root}/ledger"
 
     def last_commit(self) -> tuple[int, dt.datetime | None, dt.date | None]:
-        """The newest version, its high-water mark, and the first month its ledger left out."""
+        """The newest version (-1: none), its high-water mark, and the first month its ledger left out."""
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
             row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0, None, None
+                return -1, None, None
             raise
         if not row:
-            return 0, None, None
+            return -1, None, None
         return int(row[0]["version"]), dt.datetime.fromisoformat(row[0]["high_water"]), row[0]["cutoff"]
 
-    def read(self, kind: str, version: int, schema: str) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(kind, version))
-
-    def write(self, kind: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(kind, version))
-
     def commit(self, version: int, high_water: dt.datetime, cutoff: dt.date) -> None:
         record = self.spark.createDataFrame([(version, high_water.isoformat(), cutoff)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(self._path("commits", version))
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/version={version:08d}")
+
+    def closures(self, version: int) -> DataFrame:
+        if version < 0:
+            return self.spark.createDataFrame([], CLOSURE_SCHEMA)
+        return self.spark.read.schema(CLOSURE_SCHEMA).parquet(f"{self.root}/closures/{version:08d}")
 
     def ledger(self) -> DataFrame:
-        version = self.last_commit()[0]
-        ledger_schema = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
-                         "prev_revenue_est decimal(28,2), delta_revenue_est decimal(29,2), "
-                         "retained_revenue_est decimal(28,2), revenue_category string, status string, "
-                         "churned int, prev_status string, last_churn int")
-        return self.read("ledger", version, ledger_schema)
+        return _newest_rows(read_rows(self.spark, self.ledger_dir, LEDGER_SCHEMA, self.last_commit()[0])).drop("version")
 
 
 def _new_entry_sums(entries: DataFrame, after, upto) -> DataFrame:
@@ -90,15 +99,14 @@ def _new_entry_sums(entries: DataFrame, after, upto) -> DataFrame:
     fresh = (entries.where(window)
              .select("entry_id", "user_id", "date", "revenue_est")
              .dropDuplicates(["entry_id"]))
-    return (fresh.groupBy("user_id", month_start(F.col("date")).alias("month"))
-            .agg(F.sum("revenue_est").alias("_add"), F.count("revenue_est").alias("_add_n")))
+    return _summed_months(fresh.select("user_id", month_start(F.col("date")).alias("month"), "revenue_est"))
 
 
 def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_status: DataFrame,
                   state_dir: str, upto, as_of, *, stop_before_commit: bool = False) -> DataFrame:
     """Merge entries posted up to ``upto`` into the stored ledger; return the stored ledger.
 
-    ``stop_before_commit`` writes the new versions but no commit record, as a
+    ``stop_before_commit`` writes the new version but no commit record, as a
     run killed before it finished would.
     """
     state = LedgerState(spark, state_dir)
@@ -107,40 +115,26 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     nxt = version + 1
     cutoff = first_of_month(as_of)
 
-    sums = _new_entry_sums(revenue_entries, high_water, upto)
-    old_monthly = state.read("monthly", version, MONTHLY_SCHEMA)
-    merged = (old_monthly.join(sums, ["user_id", "month"], "full")
-              .select("user_id", "month",
-                      F.when(F.col("_add").isNull(), F.col("revenue_est"))
-                      .when(F.col("revenue_est").isNull(), F.col("_add"))
-                      .otherwise(F.col("revenue_est") + F.col("_add")).cast("decimal(28,2)")
-                      .alias("revenue_est"),
-                      (F.coalesce("n_values", F.lit(0)) + F.coalesce("_add_n", F.lit(0)))
-                      .cast("bigint").alias("n_values")))
-    state.write("monthly", nxt, merged)
-    monthly = state.read("monthly", nxt, MONTHLY_SCHEMA)
-
-    closures = churn.closed_accounts(account_status)
-    state.write("closures", nxt, closures)
-    closures = state.read("closures", nxt, CLOSURE_SCHEMA)
-    old_closures = state.read("closures", version, CLOSURE_SCHEMA)
-    changed_closures = (closures.join(old_closures, ["user_id", "month"], "left_anti").select("user_id")
-                        .unionByName(old_closures.join(closures, ["user_id", "month"], "left_anti")
-                                     .select("user_id")))
-    # The store has every month; a later ``as_of`` lets months into the ledger that it left out before.
-    span = sorted((old_cutoff or cutoff, cutoff))
-    opened = monthly.where((F.col("month") >= F.lit(span[0])) & (F.col("month") < F.lit(span[1])))
-    affected = (sums.select("user_id").unionByName(changed_closures)
-                .unionByName(opened.select("user_id")).distinct())
-
-    user_months = (monthly.where(F.col("month") < F.lit(cutoff)).join(affected, "user_id", "left_semi")
-                   .select("month", "user_id",
-                           F.when(F.col("n_values") > 0, F.col("revenue_est"))
-                           .cast("decimal(28,2)").alias("revenue_est")))
-    deltas = churn.revenue_deltas(churn.rolling_revenue(user_months, closures))
-    recomputed = churn.churn_ledger(deltas)
-    kept = state.ledger().join(affected, "user_id", "left_anti")
-    state.write("ledger", nxt, kept.unionByName(recomputed))
+    write_batch(_new_entry_sums(revenue_entries, high_water, upto), state.monthly_dir, MONTHLY_SCHEMA, nxt, _summed_months)
+    monthly = read_rows(spark, state.monthly_dir, MONTHLY_SCHEMA, nxt)
+    churn.closed_accounts(account_status).write.mode("overwrite").parquet(f"{state.root}/closures/{nxt:08d}")
+    closures, old_closures = state.closures(nxt), state.closures(version)
+
+    affected = (read_changes(spark, state.monthly_dir, MONTHLY_SCHEMA, nxt).select("user_id")
+                .unionByName(closures.join(old_closures, ["user_id", "month"], "left_anti").select("user_id"))
+                .unionByName(old_closures.join(closures, ["user_id", "month"], "left_anti").select("user_id")))
+    if old_cutoff not in (None, cutoff):
+        # The store has every month; another ``as_of`` lets months into the ledger, or takes some out.
+        low, high = sorted((old_cutoff, cutoff))
+        affected = affected.unionByName(monthly.where((F.col("month") >= F.lit(low)) & (F.col("month") < F.lit(high)))
+                                        .select("user_id"))
+    affected = affected.distinct()
+
+    histories = _summed_months(monthly.where(F.col("month") < F.lit(cutoff)).join(affected, "user_id", "left_semi"))
+    user_months = histories.select("month", "user_id", "revenue_est")
+    recomputed = churn.churn_ledger(churn.revenue_deltas(churn.rolling_revenue(user_months, closures)))
+    rows = recomputed.unionByName(affected, allowMissingColumns=True).withColumn("version", F.lit(nxt).cast("long"))
+    write_batch(rows, state.ledger_dir, LEDGER_SCHEMA, nxt, _newest_rows)
     if not stop_before_commit:
         state.commit(nxt, upto, cutoff)
     return state.ledger()

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from cohortlens.operators import alerts, churn
 from cohortlens.streaming import incremental_ledger, streaming_alerts, streaming_first, streaming_revenue, versioned_store
 
@@ -107,7 +109,9 @@ def test_live_alerts_resume_after_an_empty_hour_table(spark, tmp_path):
     assert got == [(12, 1)]
 
 
-def test_ledger_takes_in_the_open_month_later_and_counts_nothing_twice(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_ledger_takes_in_the_open_month_later_and_counts_nothing_twice(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(versioned_store, "COMPACT_EVERY", compact_every)
     d, D = dt.datetime, Decimal
     entries = spark.createDataFrame(
         [(1, 5, dt.date(2024, 11, 10), D("3.00"), "fee", d(2024, 11, 10, 1, 2, 3, 456789)),
@@ -116,7 +120,7 @@ def test_ledger_takes_in_the_open_month_later_and_counts_nothing_twice(spark, tm
     status = spark.createDataFrame([], "user_id bigint, account_state_id string, change_timestamp timestamp_ntz")
     state = str(tmp_path / "ledger")
     incremental_ledger.update_ledger(spark, entries, status, state, d(2024, 12, 2, 0, 0, 0, 1), dt.date(2024, 12, 15))
-    for as_of in (dt.date(2025, 1, 5), dt.date(2025, 1, 5), dt.date(2025, 1, 6)):
+    for as_of in (dt.date(2025, 1, 5), dt.date(2025, 1, 5), dt.date(2024, 11, 6), dt.date(2024, 12, 6)):
         got = incremental_ledger.catch_up(spark, entries, status, state, as_of, steps=2)
         assert sorted(got.collect()) == sorted(churn.build_ledger(entries, status, as_of).collect())
 
@@ -153,3 +157,17 @@ def test_whole_tables_written_now_and_then_change_no_result(spark, tmp_path, mon
     assert sorted(map(str, streaming_alerts.read_outcome_alerts(spark, paths[3]).collect())) == sorted(map(str, want.collect()))
     months = {(r.month.month, r.user_id): r.revenue_est for r in streaming_revenue.read_revenue_months(spark, paths[6]).collect()}
     assert months == {(1, 0): Decimal(6), (2, 1): Decimal(4)}
+
+
+def test_ledger_runs_write_only_the_users_they_change(spark, tmp_path):
+    d, D = dt.datetime, Decimal
+    entries = spark.createDataFrame(
+        [(u, u, dt.date(2024, 10, 2), D("3.00"), "fee", d(2024, 10, 2)) for u in range(20)]
+        + [(90, 5, dt.date(2024, 9, 2), D("7.00"), "fee", d(2024, 11, 3))], REV)
+    status = spark.createDataFrame([], "user_id bigint, account_state_id string, change_timestamp timestamp_ntz")
+    state, as_of = str(tmp_path / "ledger"), dt.date(2024, 12, 15)
+    incremental_ledger.update_ledger(spark, entries, status, state, d(2024, 11, 1), as_of)
+    got = incremental_ledger.update_ledger(spark, entries, status, state, d(2024, 12, 1), as_of)
+    assert sorted(got.collect()) == sorted(churn.build_ledger(entries, status, as_of).collect())
+    written = versioned_store.read_changes(spark, f"{state}/ledger", incremental_ledger.LEDGER_SCHEMA, 1)
+    assert {r.user_id for r in written.collect()} == {5}
