@@ -2,14 +2,16 @@
 
 An entry counts whenever it arrives, however late, and a re-delivered copy never
 does.  Copies share ``posted_at``, so each micro-batch is compared with the ids
-already stored for its own posting dates, and with no others.  A batch writes its
-new ids and its sums per (user, month) under its batch id; replayed after a
+already stored for its own posting dates, and lists no other folders.  A batch
+writes its ids and its sums per (user, month) under its batch id; replayed after a
 stop it replaces its own output.  The current table is the sum over all batches,
 which is itself stored now and then (:mod:`cohortlens.streaming.versioned_store`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +21,30 @@ from cohortlens.streaming.versioned_store import mark_done, newest_done, read_ro
 REVENUE_SCHEMA = ("entry_id bigint, user_id bigint, date date, revenue_est decimal(18,2), "
                   "entry_type string, posted_at timestamp_ntz")
 MONTHS_SCHEMA = "month date, user_id bigint, revenue_est decimal(28,2)"
-IDS_SCHEMA = "entry_id bigint, posted_on date"
+IDS_SCHEMA = "entry_id bigint, posted_on date, batch_id long"
 
 
 def _summed(months: DataFrame) -> DataFrame:
     return months.groupBy("month", "user_id").agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
 
 
+def _day_folder(ids_dir: str, day: dt.date | None) -> str:
+    return f"{ids_dir}/posted_on={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+
+
 def add_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Store the ids and monthly sums of the entries that no earlier batch had."""
-    spark = batch.sparkSession
-    fresh = batch.withColumn("posted_on", F.to_date("posted_at")).dropDuplicates(["entry_id"])
-    if batch_id > 0:
-        days = [r["posted_on"] for r in fresh.select("posted_on").distinct().collect()]
-        known = spark.read.schema(IDS_SCHEMA + ", batch_id long").parquet(f"{store_dir}/ids").where(
-            (F.col("batch_id") < batch_id) & (F.col("posted_on").isin(days) | F.col("posted_on").isNull()))
-        fresh = fresh.join(known.select("entry_id"), "entry_id", "left_anti")
-    fresh.select("entry_id", "posted_on").write.mode("overwrite").partitionBy("posted_on").parquet(
-        f"{store_dir}/ids/batch_id={batch_id}")
+    """Store the ids of a micro-batch, and monthly sums of the entries that no earlier batch had."""
+    spark, ids_dir = batch.sparkSession, f"{store_dir}/ids"
+    brought = batch.withColumn("posted_on", F.to_date("posted_at")).dropDuplicates(["entry_id"])
+    # Rebalanced, each day gets few files, and a day with very many entries several.
+    (brought.select("entry_id", "posted_on", F.lit(batch_id).alias("batch_id")).hint("rebalance", "posted_on")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("posted_on", "batch_id").parquet(ids_dir))
+    days = [r["posted_on"] for r in batch.select(F.to_date("posted_at").alias("posted_on")).distinct().collect()]
+    fresh = brought
+    if batch_id and days:
+        known = (spark.read.schema(IDS_SCHEMA).option("basePath", ids_dir)
+                 .parquet(*[_day_folder(ids_dir, day) for day in days]).where(F.col("batch_id") < batch_id))
+        fresh = brought.join(known.select("entry_id"), "entry_id", "left_anti")
     months = _summed(fresh.select(month_start(F.col("date")).alias("month"), "user_id", "revenue_est"))
     write_batch(months, f"{store_dir}/months", MONTHS_SCHEMA, batch_id, _summed)
     mark_done(spark, f"{store_dir}/months", batch_id)
