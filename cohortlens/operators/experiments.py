@@ -10,6 +10,7 @@
 * ``balance_report``         - six balance p-values of a split and the verdict
 * ``rerandomize``            - the lowest balanced attempt of a batch of seeded splits
 * ``arm_rosters``            - contact list of each arm
+* ``experiment_readout``     - how the arms' outcomes differ after the assignment
 
 Exact halves at scale: a global ``row_number`` would run in one task, so
 ordinals come from :func:`cohortlens.functions.ordinal.ranged_ordinal`, a
@@ -37,6 +38,7 @@ EXPERIMENTAL, CONTROL = "experimental", "control"
 ACTIVITY_METRICS = ("avg_balance", "deposits_past90", "swipe_vol_past90", "swipe_count_past90")
 CONTACT_METRIC = "total_contact"
 CONTACT_RATE = "contact_rate"
+OUTCOME_METRICS = ("avg_balance", "deposits", "swipe_vol", "swipe_count", "total_contact")
 TOUCH_COLUMNS = ("user_id", "created_at", "contact_type", "thread_id", "touch_id")
 # Telephony number of the company's own line; its calls are not member contact.
 INTERNAL_LINE = "8005550100"
@@ -318,3 +320,26 @@ def arm_rosters(assignment: DataFrame, users: DataFrame) -> DataFrame:
     return (assignment.join(users.select("user_id", "full_name", "email"), "user_id", "inner")
             .select("arm", "user_id", "full_name", "email", *[c for c in assignment.columns
                                                                if c not in ("arm", "user_id")]))
+
+
+def experiment_outcomes(roster: DataFrame, daily_metrics: DataFrame, touches: DataFrame, as_of,
+                        days: int = 30) -> DataFrame:
+    """What every member of ``roster`` (user_id, arm) did over ``as_of - days < date <= as_of``.
+
+    Sums and contacts are 0 for members without rows, the mean balance is null.
+    """
+    activity = activity_baseline(daily_metrics, roster, as_of, days)
+    contacts = touches.groupBy("user_id").agg(F.count(F.lit(1)).alias("contacts"))
+
+    def total(name: str):
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+    return roster.join(activity, "user_id", "left").join(contacts, "user_id", "left").select(
+        "user_id", "arm", F.col("avg_balance").cast("double").alias("avg_balance"),
+        total("deposits_past90").alias("deposits"), total("swipe_vol_past90").alias("swipe_vol"),
+        total("swipe_count_past90").alias("swipe_count"), total("contacts").alias("total_contact"))
+
+
+def experiment_readout(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """How far the arms of :func:`experiment_outcomes` lie apart in each outcome, and how sure that is."""
+    return stats_tests.mean_differences(outcomes, "arm", OUTCOME_METRICS, confidence, EXPERIMENTAL, CONTROL)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.stats import chi_square_1dof_p, student_t_two_sided_p
+from cohortlens.functions.stats import chi_square_1dof_p, student_t_critical, student_t_two_sided_p
 
 
 def two_sample_ttest(df: DataFrame, arm: str, metrics: Sequence[str], by: Sequence[str] = (),
@@ -45,9 +45,9 @@ def arm_statistics(df: DataFrame, arm: str, metrics: Sequence[str] = (), flag: s
     return df.groupBy(*by, F.col(arm).alias("_arm")).agg(*aggs)
 
 
-def ttest_from_statistics(stats: DataFrame, metrics: Sequence[str], by: Sequence[str] = (),
-                          first: str = "experimental", second: str = "control") -> DataFrame:
-    """:func:`two_sample_ttest` from the output of :func:`arm_statistics`."""
+def _pooled(stats: DataFrame, metrics: Sequence[str], by: Sequence[str], first: str, second: str) -> DataFrame:
+    """Per (``by``..., metric) the sizes and means of both arms, and where a test is defined the
+    standard error of their difference with its statistic and p-value."""
     by = list(by)
     per_metric = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"{m}__n").alias("_n"),
@@ -73,14 +73,38 @@ def ttest_from_statistics(stats: DataFrame, metrics: Sequence[str], by: Sequence
     ss2 = F.when(n2 > 1, (n2 - 1) * F.col("v_2")).otherwise(F.lit(0.0))
     sp2 = (ss1 + ss2) / dof.cast("double")
     defined = (n1 >= 1) & (n2 >= 1) & (dof >= 1) & (sp2 != 0)
-    t = F.when(defined, (F.col("m_1") - F.col("m_2"))
-               / F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2)))
+    error = F.when(defined, F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2)))
     out = wide.select(*by, "metric", n1.alias("n_experimental"), n2.alias("n_control"),
-                      t.alias("statistic"), dof.alias("dof"))
+                      F.col("m_1").alias("mean_experimental"), F.col("m_2").alias("mean_control"),
+                      error.alias("error"), ((F.col("m_1") - F.col("m_2")) / error).alias("statistic"), dof.alias("dof"))
     return out.withColumn("p_value", F.when(F.col("statistic").isNotNull(),
                                             student_t_two_sided_p(F.col("statistic"), F.col("dof"))))
 
 
+def ttest_from_statistics(stats: DataFrame, metrics: Sequence[str], by: Sequence[str] = (),
+                          first: str = "experimental", second: str = "control") -> DataFrame:
+    """:func:`two_sample_ttest` from the output of :func:`arm_statistics`."""
+    return _pooled(stats, metrics, by, first, second).select(
+        *by, "metric", "n_experimental", "n_control", "statistic", "dof", "p_value")
+
+
+def mean_differences(df: DataFrame, arm: str, metrics: Sequence[str], confidence: float = 0.95,
+                     first: str = "experimental", second: str = "control") -> DataFrame:
+    """By how much ``first`` and ``second`` differ in the mean of each metric.
+
+    One row per metric: the members with a value and their mean in each arm,
+    the difference, its confidence interval and the p-value of
+    :func:`two_sample_ttest`.  A mean without values is null, and so are the
+    interval and the p-value where the test is not defined.
+    """
+    tested = _pooled(arm_statistics(df, arm, metrics), metrics, (), first, second)
+    difference = F.col("mean_experimental") - F.col("mean_control")
+    margin = student_t_critical(F.when(F.col("error").isNotNull(), F.col("dof")), confidence) * F.col("error")
+    return tested.select("metric", "n_experimental", "n_control", "mean_experimental", "mean_control",
+                         difference.alias("difference"), (difference - margin).alias("ci_low"),
+                         (difference + margin).alias("ci_high"), "p_value")
+
+
 def chi_square_2x2(df: DataFrame, arm: str, flag: str, by: Sequence[str] = (),
                    first: str = "experimental", second: str = "control") -> DataFrame:
     """Yates-corrected chi-square test of arm against a 0/1 flag (one degree of freedom).

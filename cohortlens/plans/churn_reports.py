@@ -12,12 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions.time import first_of_month
-from cohortlens.operators import churn
+from cohortlens.functions.time import add_months, first_of_month
+from cohortlens.operators import churn, churn_revisions, churn_risk
 from cohortlens.sources.tables import TableSet
 from cohortlens.sources.warehouse import publish_table, quote_table_name
 
 AS_OF = dt.date(2024, 12, 15)
+SCORED_ON = dt.date(2024, 10, 1)
 LEDGER_TABLE = "churn_ledger"
 
 
@@ -110,6 +111,17 @@ def run_revenue_concentration(spark: SparkSession, tables_dir: str, as_of=AS_OF)
         churn.monthly_revenue(TableSet(spark, tables_dir).revenue_entries, as_of))
 
 
+def run_churn_report_revisions(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """How far each month's first published churn figures lie from today's."""
+    return churn_revisions.report_revisions(TableSet(spark, tables_dir).revenue_entries, as_of)
+
+
+def run_churn_risk_scores(spark: SparkSession, tables_dir: str, as_of=SCORED_ON) -> DataFrame:
+    """The chance that each active member churns in the three months from ``as_of``'s month on."""
+    monthly = churn.monthly_revenue(TableSet(spark, tables_dir).revenue_entries, as_of)
+    return churn_risk.churn_risk_scores(monthly, add_months(first_of_month(as_of), -1))
+
+
 # Report views over the stored ledger, in Spark SQL; ``{table}`` is the ledger.
 CHURN_RATE_VIEW = """
 SELECT month, CAST(avg(churned) AS DOUBLE) AS churn_rate

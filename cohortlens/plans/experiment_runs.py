@@ -18,6 +18,7 @@ from cohortlens.sources.csv import export_csv
 from cohortlens.sources.tables import TableSet
 
 AS_OF = dt.date(2024, 12, 20)
+ASSIGNED_ON = dt.date(2024, 11, 20)  # of the experiment that is read out by AS_OF
 SEED = 11
 ATTEMPT = 0
 MAX_ATTEMPTS = 8
@@ -162,3 +163,16 @@ def run_experiment_assignment(spark: SparkSession, tables_dir: str, prefix: str
         export_csv(rosters.where(F.col("arm") == F.lit(arm)).drop("arm"),
                    f"{out}/{prefix}_{label}_Users")
     return rosters
+
+
+def run_experiment_readout(spark: SparkSession, tables_dir: str, assigned_on=ASSIGNED_ON, days: int = 30,
+                           seed=SEED, attempt: int = ATTEMPT) -> DataFrame:
+    """Whole readout job: what the arms assigned on ``assigned_on`` did in the ``days`` after it.
+
+    The roster is the seeded split of that day's cohort, kept so that all outcomes read the same one.
+    """
+    inputs = _Inputs(spark, tables_dir, assigned_on, keep_cohort=True)
+    roster = ex.random_split(inputs.cohort, seed, attempt).checkpoint()
+    until = assigned_on + dt.timedelta(days=days)
+    touches = ex.recent_touches(inputs.calls(), inputs.messages(), until, days)
+    return ex.experiment_readout(ex.experiment_outcomes(roster, inputs.t.daily_metrics, touches, until, days))

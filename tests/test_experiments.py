@@ -195,3 +195,30 @@ def test_time_bounds_do_not_depend_on_the_local_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert text == "2024-07-01 00:00:00.000005"
+
+
+def test_mean_differences_have_intervals(spark):
+    df = spark.createDataFrame([("experimental", 1.0, 4.0), ("experimental", 3.0, None), ("control", 0.0, None),
+                                ("control", 2.0, None)], "arm string, x double, y double")
+    x, y = sorted(stats_tests.mean_differences(df, "arm", ["x", "y"]).collect())
+    # Pooled variance 2, two degrees of freedom, for which 95% lie within 4.302653.
+    assert (x.n_experimental, x.n_control, x.difference) == (2, 2, 1.0)
+    assert x.ci_low == pytest.approx(1 - 4.302653 * 2 ** 0.5, abs=1e-5)
+    assert x.ci_high == pytest.approx(1 + 4.302653 * 2 ** 0.5, abs=1e-5)
+    assert tuple(y) == ("y", 1, 0, 4.0, None, None, None, None, None)
+
+
+@pytest.mark.parametrize("dof, t", [(1, 12.706205), (10, 2.228139), (1_000_000, 1.959966)])
+def test_critical_t(spark, dof, t):
+    from cohortlens.functions.stats import student_t_critical
+    assert spark.range(1).select(student_t_critical(F.lit(dof), 0.95)).first()[0] == pytest.approx(t, abs=1e-5)
+
+
+def test_outcomes_are_zero_without_rows(spark):
+    roster = spark.createDataFrame([(1, "experimental"), (2, "control")], "user_id bigint, arm string")
+    metrics = spark.createDataFrame(
+        [(1, dt.date(2024, 12, 20), 10, 1, 2, 3), (1, dt.date(2024, 11, 20), 99, 9, 9, 9)],
+        "user_id bigint, date date, balance int, deposit_volume int, swipe_volume int, swipe_count bigint")
+    touches = spark.createDataFrame([(1,), (1,)], "user_id bigint")
+    out = ex.experiment_outcomes(roster, metrics, touches, dt.date(2024, 12, 20)).orderBy("user_id").collect()
+    assert [tuple(r)[2:] for r in out] == [(10.0, 1.0, 2.0, 3.0, 2.0), (None, 0.0, 0.0, 0.0, 0.0)]
