@@ -58,3 +58,22 @@ def sanitize_values(df: DataFrame, null_text: str = "NULL", remove_chars: str =
         else:
             cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def unite_loads(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of two :func:`conform_types` results under one set of column types.
+
+    Columns are matched by name; missing ones are null.  Where the types differ,
+    a side without any values takes the other's, BIGINT and DOUBLE become DOUBLE,
+    and anything else is text.
+    """
+    types = [{f.name: f.dataType.simpleString() for f in df.schema.fields} for df in (first, second)]
+    differ = [n for n in types[0] if n in types[1] and types[0][n] != types[1][n]]
+    if differ:
+        filled = [df.agg(*[F.count(_quoted(n)) for n in differ]).first() for df in (first, second)]
+        for i, name in enumerate(differ):
+            a, b = types[0][name], types[1][name]
+            both = "double" if {a, b} == {"bigint", "double"} else "string"
+            shared = b if not filled[0][i] else a if not filled[1][i] else both
+            first, second = (df.withColumn(name, _quoted(name).cast(shared)) for df in (first, second))
+    return first.unionByName(second, allowMissingColumns=True)

@@ -24,17 +24,24 @@ def check_suffix(path: str) -> str:
     raise ValueError(f"unsupported file type: {path!r}; expected one of {ALLOWED_SUFFIXES}")
 
 
+# Words that stand for a missing value in numeric and boolean columns of hand-made files.
+MISSING_WORDS = ("NA", "NULL")
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True,
-                  null_value: str | None = None) -> DataFrame:
+                  null_value: str | None = None, files: str | None = None) -> DataFrame:
     """Every column of a headed CSV as text, exactly as written.
 
     Doubled quotes inside quoted fields are one quote; backslashes are plain
     characters; unquoted empty fields are null, and so is ``null_value`` if
     given; no trimming.  A record with too many or too few fields is an error.
     Quoted fields may hold line breaks; for files known to have none,
-    ``multi_line=False`` lets many tasks share one file.
+    ``multi_line=False`` lets many tasks share one file.  With ``files`` (``*.csv``)
+    only such files of a folder are read, and all must have the same header.
     """
     reader = spark.read if null_value is None else spark.read.option("nullValue", null_value)
+    if files is not None:
+        reader = reader.option("pathGlobFilter", files).option("recursiveFileLookup", True).option("enforceSchema", False)
     return (reader
             .option("header", True)
             .option("multiLine", multi_line)
@@ -47,13 +54,14 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True,
             .csv(path))
 
 
-def infer_text_types(df: DataFrame) -> DataFrame:
+def infer_text_types(df: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """Cast text columns that hold only integers, floats or booleans to BIGINT, DOUBLE, BOOLEAN.
 
     One distributed pass decides every column: a column becomes BIGINT when
     every non-null value is an integer that fits, DOUBLE when every value is
     numeric, BOOLEAN when every value is true/false; dates, timestamps,
     integers that fit no BIGINT (a DOUBLE would round them) and anything else stay text.  An all-null column stays text.
+    Values in ``missing`` decide nothing and become null, except in columns that hold other text.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not text_cols:
@@ -61,25 +69,26 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     checks = []
     for i, name in enumerate(text_cols):
         c = F.col(f"`{name}`")
-        present = c.isNotNull()
+        present = c.isNotNull() & ~c.isin(*missing)
         checks += [
             F.bool_and(~present | (c.rlike(_INTEGER) & c.try_cast("bigint").isNotNull())).alias(f"i{i}"),
             F.bool_and(~present | (c.rlike(_FLOAT) & ~(c.rlike(_INTEGER) & c.try_cast("bigint").isNull()))).alias(f"f{i}"),
             F.bool_and(~present | c.rlike(_BOOLEAN)).alias(f"b{i}"),
-            F.count(c).alias(f"n{i}"),
+            F.count_if(present).alias(f"n{i}"),
         ]
     verdict = df.agg(*checks).collect()[0]
     out = []
     for i, name in enumerate(text_cols):
         c = F.col(f"`{name}`")
+        value = F.when(~c.isin(*missing), c)
         if verdict[f"n{i}"] == 0:
-            out.append(c)
+            out.append(value.alias(name))
         elif verdict[f"i{i}"]:
-            out.append(c.cast("bigint").alias(name))
+            out.append(value.cast("bigint").alias(name))
         elif verdict[f"f{i}"]:
-            out.append(c.cast("double").alias(name))
+            out.append(value.cast("double").alias(name))
         elif verdict[f"b{i}"]:
-            out.append(F.lower(c).cast("boolean").alias(name))
+            out.append(F.lower(value).cast("boolean").alias(name))
         else:
             out.append(c)
     by_name = dict(zip(text_cols, out))

@@ -180,3 +180,25 @@ def test_dated_workbook_loads_from_path_and_name_alone(spark, tmp_path):
     assert ingest_workbooks(spark, str(path), "part decimal(5,1)").agg({"part": "sum"}).first()[0].as_tuple() == (0, (3, 7), -1)
     with pytest.raises(Exception, match="does not fit"):
         ingest_workbooks(spark, str(path), "part bigint").collect()
+
+
+def test_uploads_of_both_kinds_make_one_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,part,ok,note,none\n1,NA,true,"x ""y""\nz/",\n2,1.5,NULL,NA,\n')
+    (tmp_path / "b.csv").write_text("id,part,ok,note,none\n3,2,false,  w ,\n")
+    (tmp_path / "c.xlsx").write_bytes(_workbook(["note", "id", "part", "none"], [["v", 4, 3, 7], [None, 5, None, None]]))
+    for _ in range(2):
+        out = load_jobs.load_uploads_to_table(spark, str(tmp_path), "both kinds")
+    assert [t for _, t in out.dtypes] == ["bigint", "double", "boolean", "string", "bigint"]
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, None, True, 'x "y"\nz', None), (2, 1.5, None, "NA", None), (3, 2.0, False, "  w ", None),
+        (4, 3.0, None, "v", 7), (5, None, None, None, None)]
+
+
+def test_uploads_with_other_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n1,a\n")
+    (tmp_path / "b.csv").write_text("note,id\nb,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        load_jobs.load_uploads_to_table(spark, str(tmp_path), "mixed headers")
+    with pytest.raises(ValueError):
+        (tmp_path / "none").mkdir()
+        load_jobs.load_uploads_to_table(spark, str(tmp_path / "none"), "nothing")
