@@ -36,7 +36,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 def assign_shards(df: DataFrame, key: str, weights: Sequence[float],
                   out_col: str = "shard") -> DataFrame:
-    """``df`` with each row's shard; an empty table stays empty."""
+    """``df`` with each row's shard as ``out_col``, which replaces a column of that name; an empty table stays empty."""
     return df.withColumn(out_col, rendezvous_shard(F.col(key), weights))
 
 
