@@ -9,7 +9,9 @@ two or more.  Candidates are then compared by their cosine in double precision.
 Equal vectors are indexed once.  A pair counts only in the first list that holds
 both, and a list returns sums and a spanning forest, never its pairs.  Lists
 longer than ``BLOCK`` are compared block by block in tasks of their own.  The
-pivots are a bounded sample of the vectors; every vector is indexed.
+pivots are a bounded sample of the vectors; every vector is indexed.  No two
+pivots are close, so a large group of near copies has one pivot in common
+instead of many that each member ranks differently.
 
 Vectors that are null, empty or zero, or hold a null, infinite or NaN component,
 link with nothing.
@@ -39,6 +41,16 @@ def _directions(vectors: pd.Series) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def apart(unit: np.ndarray, max_cosine: float) -> np.ndarray:
+    """The unit vectors without those whose cosine to an earlier one that stays is above ``max_cosine``."""
+    free, kept = np.ones(len(unit), bool), []
+    for k in range(len(unit)):
+        if free[k]:
+            kept.append(k)
+            free &= unit @ unit[k] <= max_cosine
+    return unit[kept]
+
+
 def nearest_pivots(vectors: pd.Series, pivots: np.ndarray, count: int) -> np.ndarray:
     """The numbers of the ``count`` pivots nearest to each vector, nearest first."""
     seen = _directions(vectors) @ pivots.T
@@ -122,7 +134,8 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.9, nearest: in
     sample = pd.DataFrame(classes.orderBy(F.xxhash64(F.lit(1), "code")).limit(n_pivots).select("vector").collect(), columns=["vector"])
     if len(sample):
         sizes = sample["vector"].str.len()
-        pivots = _directions(sample["vector"][sizes == sizes.mode()[0]])
+        # Twice the angle of a link, so that one pivot serves all vectors that link with it.
+        pivots = apart(_directions(sample["vector"][sizes == sizes.mode()[0]]), max(2 * min_cosine ** 2 - 1, 0.5))
     else:
         pivots = np.zeros((0, 0))
     posted = saved(classes.select("code", "vector", "weight").mapInPandas(

@@ -84,6 +84,17 @@ def test_vector_links_match_all_pairs(spark):
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_most_links_in_a_large_group_of_near_copies_are_found(spark):
+    draw = np.random.default_rng(7)
+    rows = draw.normal(size=(9000, 64))
+    rows[:3000] = draw.normal(size=64) + draw.normal(size=(3000, 64)) * 0.3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    links = vectors.near_duplicate_vectors(table).toPandas().set_index("vec_id").sort_index().n_links
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert (links <= near).all() and links.sum() >= 0.95 * near.sum()
+
+
 def brute_repeats(rows, length=50):
     texts = [(2**63 - 1 if i is None else i, (t or "").encode()) for i, t in rows]
     first = {}
