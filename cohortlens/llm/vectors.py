@@ -2,9 +2,10 @@
 
 Each vector is described by its nearest reference points (pivots), nearest
 first.  Vectors with a high cosine have nearly the same view of the pivots, so
-candidates are read from inverted lists: a list for every two pivots holds the
-vectors that have both among their nearest, and so have a shared-pivot count of
-two or more.  Candidates are then compared by their cosine in double precision.
+candidates are read from inverted lists: the list of a pivot holds the vectors
+that have it among their nearest, and one shared pivot makes two vectors
+candidates.  Asking for more would lose links as the pivots grow in number.
+Candidates are then compared by their cosine in double precision.
 
 Equal vectors are indexed once.  A pair counts only in the first list that holds
 both, and a list returns sums and a spanning forest, never its pairs.  Lists
@@ -20,7 +21,6 @@ link with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from cohortlens.llm.common import broadcast_if_small, saved
 from cohortlens.llm.components import connected_components, key_runs, merge_labels
 
-NEAREST = 5
+NEAREST = 6
 BLOCK = 4096
-PIVOTS = (64, 1024)
+PIVOTS = (64, 16384)
 
 
 def _directions(vectors: pd.Series) -> np.ndarray:
@@ -59,8 +59,6 @@ def nearest_pivots(vectors: pd.Series, pivots: np.ndarray, count: int) -> np.nda
 
 def _post(pivots: np.ndarray, count: int):
     """Rows (list, code, weight, view, vector) for the inverted lists of each batch."""
-    pairs = np.array(list(combinations(range(min(count, len(pivots))), 2)), int).reshape(-1, 2)
-
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, rows in rows.groupby(rows["vector"].str.len()):
@@ -70,18 +68,20 @@ def _post(pivots: np.ndarray, count: int):
                     yield rows.assign(list=-size, view=[np.zeros(0, np.int32)] * len(rows))
                     continue
                 view = np.sort(nearest_pivots(rows["vector"], pivots, count), axis=1)
-                for i, j in pairs:
-                    yield rows.assign(list=view[:, i].astype(np.int64) * len(pivots) + view[:, j], view=list(view))
+                for pivot in view.T:
+                    yield rows.assign(list=pivot.astype(np.int64), view=list(view))
 
     return post
 
 
-def _compare(min_cosine: float, n_pivots: int):
+def _compare(min_cosine: float):
     def linked(rows: pd.DataFrame) -> pd.DataFrame | None:
         unit, weight, part = _directions(rows["vector"]), rows["weight"].to_numpy(), rows["part"].to_numpy()
         view, key = np.stack(rows["view"].to_numpy()), rows["list"].iloc[0]
         block = rows["block"].iloc[0]
         across = rows["other"].iloc[0] != block
+        # Vectors that also share a pivot before this one are counted in its list.
+        before, other_before = np.where(view < key, view, -1), np.where(view < key, view, -2)
         labels, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         for at in range(0, len(rows), 256):
             i, j = np.nonzero(unit[at:at + 256] @ unit.T >= min_cosine)
@@ -91,11 +91,7 @@ def _compare(min_cosine: float, n_pivots: int):
                 ok &= part[i] != part[j]
             i, j = i[ok], j[ok]
             if key >= 0 and len(i):
-                # Views are in order, so the first two common pivots name the first common list.
-                common = (view[i][:, :, None] == view[j][:, None, :]).any(2)
-                turn = np.cumsum(common, 1)
-                a = view[i, np.argmax(turn == 1, 1)].astype(np.int64)
-                first = a * n_pivots + view[i, np.argmax(turn == 2, 1)] == key
+                first = ~(before[i][:, :, None] == other_before[j][:, None, :]).any((1, 2))
                 i, j = i[first], j[first]
             np.add.at(links, i, weight[j])
             np.add.at(links, j, weight[i])
@@ -129,8 +125,8 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.9, nearest: in
     classes = saved(marked.filter("code is not null").groupBy("code", "vector").agg(
         F.count(F.lit(1)).alias("weight"), F.min("vec_id").alias("least")))
 
-    # About as many lists as vectors, so that lists stay as short when vectors grow.
-    n_pivots = int(np.clip(classes.count() ** 0.5, *PIVOTS))
+    # Finding the nearest of more pivots costs about what comparing longer lists would.
+    n_pivots = int(np.clip(2 * classes.count() ** 0.5, *PIVOTS))
     sample = pd.DataFrame(classes.orderBy(F.xxhash64(F.lit(1), "code")).limit(n_pivots).select("vector").collect(), columns=["vector"])
     if len(sample):
         sizes = sample["vector"].str.len()
@@ -149,7 +145,7 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.9, nearest: in
              .withColumn("block", F.least("part", "with")).withColumn("other", F.greatest("part", "with"))
              .withColumn("run", F.xxhash64("list", "block", "other")).drop("l", "blocks", "with")
              .repartition("run").sortWithinPartitions("run"))
-    found = saved(dealt.mapInPandas(_compare(min_cosine, len(pivots)), "code long, links long, root long"))
+    found = saved(dealt.mapInPandas(_compare(min_cosine), "code long, links long, root long"))
 
     roots = connected_components(found.select(F.col("code").alias("a"), F.col("root").alias("b")))
     links = found.groupBy(F.col("code").alias("lc")).agg(F.sum("links").alias("links"))

@@ -95,6 +95,15 @@ def test_most_links_in_a_large_group_of_near_copies_are_found(spark):
     assert (links <= near).all() and links.sum() >= 0.95 * near.sum()
 
 
+def test_links_near_the_threshold_are_found_with_many_pivots(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PIVOTS", (1024, 1024))
+    draw = np.random.default_rng(9)
+    a, b = np.linalg.qr(draw.normal(size=(3000, 64, 2)))[0].transpose(2, 0, 1)
+    rows = np.concatenate([a, 0.901 * a + (1 - 0.901 ** 2) ** 0.5 * b])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert vectors.near_duplicate_vectors(table).filter("n_links > 0").count() >= 0.95 * len(rows)
+
+
 def brute_repeats(rows, length=50):
     texts = [(2**63 - 1 if i is None else i, (t or "").encode()) for i, t in rows]
     first = {}
