@@ -3,8 +3,9 @@
 Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies from the whole corpus.  A randomised singular value decomposition
 turns them into short vectors.  Every text is read in overlapping windows of
-words, long enough that one holds any passage; windows whose latent vector has a
-high cosine with a passage's are candidates.  A candidate counts if the longest
+words, long enough that one holds any passage, and short passages are also looked
+for in shorter windows, where the words around them weigh less; windows whose
+latent vector has a high cosine with a passage's are candidates.  A candidate counts if the longest
 common subsequence of words covers most of the item, so that reworded and
 interrupted copies count too, and if the window has the item's telling words:
 those by which one could know its answer.
@@ -32,6 +33,8 @@ from cohortlens.llm.common import private_names, saved
 
 ITEMS = 20_000
 PASSAGE = 64
+# Half the words of a window, for passages of at most as many; each is twice the one before.
+HALVES = (8, 16, 32, PASSAGE)
 RANK = 128
 HITS = "array<struct<item_id:long,coverage:double,cosine:double>>"
 # Capitals become small, and punctuation and controls blanks.
@@ -97,7 +100,8 @@ class PassageIndex:
     """A block of benchmark items, ready to be searched for in texts."""
     terms: dict[bytes, int]
     basis: np.ndarray          # weighted latent vector of each term
-    passages: np.ndarray       # unit latent vectors
+    passages: np.ndarray       # unit latent vectors, shortest passage first
+    lengths: np.ndarray        # words of each passage
     items: list[tuple[int, int, dict[bytes, int], set[bytes]]]  # id, words, places, telling words
     of: np.ndarray             # item of each passage
 
@@ -108,28 +112,34 @@ class PassageIndex:
         known = np.flatnonzero(ids >= 0)
         if not len(known):
             return []
-        # Half windows first; each window is two of them.
-        half = known // PASSAGE
-        first = np.flatnonzero(np.diff(half, prepend=-1))
-        sums = np.add.reduceat(self.basis[ids[known]], first)
-        at = half[first]
-        windows, starts = sums.copy(), at.copy()
-        joined = np.flatnonzero(np.diff(at) == 1)
-        windows[joined] += sums[joined + 1]
-        norms = np.linalg.norm(windows, axis=1)
-        cosines = (windows / np.maximum(norms, 1e-12)[:, None]) @ self.passages.T
         best: dict[int, dict] = {}
-        for w, p in zip(*np.nonzero(cosines >= min_cosine)):
-            item, size, places, telling = self.items[self.of[p]]
-            # The item may begin in a half without known terms, so the window is widened by its length.
-            begin = int(starts[w]) * PASSAGE
-            region = words[max(0, begin - size):begin + 2 * PASSAGE + size]
-            if 2 * len(telling.intersection(region)) < len(telling):
+        sums, at = self.basis[ids[known]], known
+        for half in HALVES:
+            # Half windows first; each window is two of them.
+            at = at // (half if half == HALVES[0] else 2)
+            first = np.flatnonzero(np.diff(at, prepend=-1))
+            sums, at = np.add.reduceat(sums, first), at[first]
+            fitting = self.passages[:np.searchsorted(self.lengths, half, "right")]
+            if not len(fitting):
                 continue
-            coverage = common_subsequence(places, size, region) / size
-            if coverage >= min_coverage:
-                if item not in best or coverage > best[item]["coverage"]:
-                    best[item] = {"item_id": item, "coverage": coverage, "cosine": float(cosines[w, p])}
+            windows = sums.copy()
+            joined = np.flatnonzero(np.diff(at) == 1)
+            windows[joined] += sums[joined + 1]
+            norms = np.linalg.norm(windows, axis=1)
+            cosines = (windows / np.maximum(norms, 1e-12)[:, None]) @ fitting.T
+            for w, p in zip(*np.nonzero(cosines >= min_cosine)):
+                item, size, places, telling = self.items[self.of[p]]
+                if item in best and best[item]["coverage"] == 1:
+                    continue
+                # The item may begin in a half without known terms, so the window is widened by its length.
+                begin = int(at[w]) * half
+                region = words[max(0, begin - size):begin + 2 * half + size]
+                if 2 * len(telling.intersection(region)) < len(telling):
+                    continue
+                coverage = common_subsequence(places, size, region) / size
+                if coverage >= min_coverage:
+                    if item not in best or coverage > best[item]["coverage"]:
+                        best[item] = {"item_id": item, "coverage": coverage, "cosine": float(cosines[w, p])}
         return [best[i] for i in sorted(best)]
 
 
@@ -146,7 +156,7 @@ def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex |
     bar = min(np.log(20.0), max(idf.values()) / 2)
     terms = {w: k for k, w in enumerate(w for w in vocabulary if idf[w] >= bar)}
     weight = np.array([idf[w] for w in terms])
-    rows, of = [], []
+    rows, of, lengths = [], [], []
     for k, (_, words) in enumerate(split):
         for at in range(0, len(words), PASSAGE):
             counts = Counter(terms[w] for w in words[at:at + PASSAGE] if w in terms)
@@ -155,6 +165,7 @@ def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex |
                 values = np.array(list(counts.values())) * weight[ids]
                 rows.append((ids.tolist(), (values / np.linalg.norm(values)).tolist()))
                 of.append(k)
+                lengths.append(len(words[at:at + PASSAGE]))
     spark = docs.sparkSession
     passages = saved(spark.createDataFrame(rows, "ids array<long>, weights array<double>"))
     basis = latent_basis(passages, len(terms), RANK)
@@ -167,7 +178,9 @@ def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex |
             places[w] = places.get(w, 0) | 1 << k
         telling = set(sorted(places, key=lambda w: (-idf[w], w))[:max(1, len(places) // 4)])
         known.append((i, len(words), places, telling))
-    return PassageIndex(terms, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32), known, np.array(of))
+    order = np.argsort(lengths, kind="stable")
+    return PassageIndex(terms, (basis * weight[:, None]).astype(np.float32), latent[order].astype(np.float32),
+                        np.array(lengths)[order], known, np.array(of)[order])
 
 
 def _search(index: Broadcast, min_cosine: float, min_coverage: float) -> Column:
