@@ -6,9 +6,10 @@ turns them into short vectors.  Every text is read in overlapping windows of
 words, long enough that one holds any passage, and short passages are also looked
 for in shorter windows, where the words around them weigh less; windows whose
 latent vector has a high cosine with a passage's are candidates.  A candidate counts if the longest
-common subsequence of words covers most of the item, so that reworded and
-interrupted copies count too, and if the window has the item's telling words:
-those by which one could know its answer.
+common subsequence of words covers most of the passage, so that reworded and
+interrupted copies count too, and if the window has the passage's telling words:
+those by which one could know its answer.  A document holds an item if it holds
+one of its passages; items of up to ``PASSAGE`` words are one passage.
 
 Texts are searched where they lie, nothing is joined or shuffled, and all windows
 of all texts are read.  The benchmark is a stated query set: it goes to all tasks
@@ -102,11 +103,10 @@ class PassageIndex:
     basis: np.ndarray          # weighted latent vector of each term
     passages: np.ndarray       # unit latent vectors, shortest passage first
     lengths: np.ndarray        # words of each passage
-    items: list[tuple[int, int, dict[bytes, int], set[bytes]]]  # id, words, places, telling words
-    of: np.ndarray             # item of each passage
+    known: list[tuple[int, dict[bytes, int], set[bytes]]]  # item's id, places and telling words of each passage
 
     def search(self, text: str | None, min_cosine: float, min_coverage: float) -> list[dict]:
-        """The items that a text holds, the best window of each."""
+        """The items that a text holds, the best passage and window of each."""
         words = words_of(text)
         ids = np.fromiter(map(self.terms.get, words, [-1] * len(words)), np.int64, len(words))
         known = np.flatnonzero(ids >= 0)
@@ -128,10 +128,10 @@ class PassageIndex:
             norms = np.linalg.norm(windows, axis=1)
             cosines = (windows / np.maximum(norms, 1e-12)[:, None]) @ fitting.T
             for w, p in zip(*np.nonzero(cosines >= min_cosine)):
-                item, size, places, telling = self.items[self.of[p]]
+                (item, places, telling), size = self.known[p], int(self.lengths[p])
                 if item in best and best[item]["coverage"] == 1:
                     continue
-                # The item may begin in a half without known terms, so the window is widened by its length.
+                # The passage may begin in a half without known terms, so the window is widened by its length.
                 begin = int(at[w]) * half
                 region = words[max(0, begin - size):begin + 2 * half + size]
                 if 2 * len(telling.intersection(region)) < len(telling):
@@ -156,31 +156,30 @@ def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex |
     bar = min(np.log(20.0), max(idf.values()) / 2)
     terms = {w: k for k, w in enumerate(w for w in vocabulary if idf[w] >= bar)}
     weight = np.array([idf[w] for w in terms])
-    rows, of, lengths = [], [], []
-    for k, (_, words) in enumerate(split):
-        for at in range(0, len(words), PASSAGE):
-            counts = Counter(terms[w] for w in words[at:at + PASSAGE] if w in terms)
+    rows, known, lengths = [], [], []
+    for item, words in split:
+        # Passages of about equal length: a short rest would be found in many texts.
+        for part in np.array_split(np.arange(len(words)), -(-len(words) // PASSAGE)):
+            passage = words[part[0]:part[-1] + 1]
+            counts = Counter(terms[w] for w in passage if w in terms)
             if counts:
                 ids = np.array(list(counts))
                 values = np.array(list(counts.values())) * weight[ids]
                 rows.append((ids.tolist(), (values / np.linalg.norm(values)).tolist()))
-                of.append(k)
-                lengths.append(len(words[at:at + PASSAGE]))
+                places: dict[bytes, int] = {}
+                for k, w in enumerate(passage):
+                    places[w] = places.get(w, 0) | 1 << k
+                telling = set(sorted(places, key=lambda w: (-idf[w], w))[:max(1, len(places) // 4)])
+                known.append((item, places, telling))
+                lengths.append(len(passage))
     spark = docs.sparkSession
     passages = saved(spark.createDataFrame(rows, "ids array<long>, weights array<double>"))
     basis = latent_basis(passages, len(terms), RANK)
     latent = np.array([np.array(v) @ basis[i] for i, v in rows])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    known = []
-    for i, words in split:
-        places: dict[bytes, int] = {}
-        for k, w in enumerate(words):
-            places[w] = places.get(w, 0) | 1 << k
-        telling = set(sorted(places, key=lambda w: (-idf[w], w))[:max(1, len(places) // 4)])
-        known.append((i, len(words), places, telling))
     order = np.argsort(lengths, kind="stable")
     return PassageIndex(terms, (basis * weight[:, None]).astype(np.float32), latent[order].astype(np.float32),
-                        np.array(lengths)[order], known, np.array(of)[order])
+                        np.array(lengths)[order], [known[k] for k in order])
 
 
 def _search(index: Broadcast, min_cosine: float, min_coverage: float) -> Column:
