@@ -14,7 +14,7 @@ one of its passages; items of up to ``PASSAGE`` words are one passage.
 Texts are searched where they lie, nothing is joined or shuffled, and all windows
 of all texts are read.  The benchmark is a stated query set: it goes to all tasks
 in blocks of at most ``ITEMS`` items, each with a search of its own.  Null and
-empty texts and items match nothing.  Words are compared without
+empty texts match nothing; items without an id count as one with a null id.  Words are compared without
 punctuation and ASCII case.
 """
 
@@ -103,7 +103,7 @@ class PassageIndex:
     basis: np.ndarray          # weighted latent vector of each term
     passages: np.ndarray       # unit latent vectors, shortest passage first
     lengths: np.ndarray        # words of each passage
-    known: list[tuple[int, dict[bytes, int], set[bytes]]]  # item's id, places and telling words of each passage
+    known: list[tuple[int | None, dict[bytes, int], set[bytes]]]  # item's id, places and telling words of each passage
 
     def search(self, text: str | None, min_cosine: float, min_coverage: float) -> list[dict]:
         """The items that a text holds, the best passage and window of each."""
@@ -112,7 +112,7 @@ class PassageIndex:
         known = np.flatnonzero(ids >= 0)
         if not len(known):
             return []
-        best: dict[int, dict] = {}
+        best: dict[int | None, dict] = {}
         sums, at = self.basis[ids[known]], known
         for half in HALVES:
             # Half windows first; each window is two of them.
@@ -140,12 +140,12 @@ class PassageIndex:
                 if coverage >= min_coverage:
                     if item not in best or coverage > best[item]["coverage"]:
                         best[item] = {"item_id": item, "coverage": coverage, "cosine": float(cosines[w, p])}
-        return [best[i] for i in sorted(best)]
+        return [best[i] for i in sorted(best, key=lambda i: (i is None, i))]
 
 
 def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex | None:
     """The index of (id, text) items, with term weights from ``docs``; None without any words."""
-    split = [(i, words_of(t)) for i, t in items if i is not None]
+    split = [(i, words_of(t)) for i, t in items]
     split = [(i, w) for i, w in split if w]
     vocabulary = sorted({x for _, w in split for x in w})
     if not vocabulary:
