@@ -1,11 +1,12 @@
 """URL filtering: rules for known hosts, and a path-template tree for the rest.
 
 Per host, paths form a tree of segments.  A segment with digits is reduced to
-its shape, a node with very many children has a variable segment, and a branch
-whose labelled pages fare like its siblings' is merged with them; both become
-the wildcard ``*``.  What remains are templates such as ``/shop/*``, each with
-the labelled pages of all paths that it covers.  A template is rejected if its
-purity, smoothed towards that of all labelled pages, is too low.
+its shape.  A branch whose labelled pages fare like its siblings' is merged with
+them, and so is one with few labelled pages at a node with very many children,
+where the segment is taken for variable; both become the wildcard ``*``.  What
+remains are templates such as ``/shop/*``, each with the labelled pages of all
+paths that it covers.  A template is rejected if its purity, smoothed towards
+that of all labelled pages, is too low.
 
 The tree is built level by level with grouped sums over distinct path shapes,
 so a host with a third of all pages is summed like any other.  Segments beyond
@@ -55,12 +56,13 @@ def path_shape(path: Column) -> Column:
 
 
 def template_purity(pages: DataFrame, max_children: int = 50, min_gap: float = 3.0,
-                    smoothing: float = 10.0) -> DataFrame:
+                    smoothing: float = 10.0, min_known: int = 30) -> DataFrame:
     """(host, shape, template, purity) for the pages' distinct paths.
 
     ``pages`` has host, shape and good (1.0, 0.0, or null without a label).  A
     branch keeps its own name if its share of good pages is at least ``min_gap``
-    standard errors from that of its parent.
+    standard errors from that of its parent.  With more than ``max_children``
+    siblings it also needs ``min_known`` labelled pages.
     """
     tree = saved(pages.groupBy("host", "shape").agg(F.count("good").alias("known"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"))
                  .withColumn("template", F.lit("")))
@@ -73,7 +75,7 @@ def template_purity(pages: DataFrame, max_children: int = 50, min_gap: float = 3
         share = F.col("pg") / F.col("pk")
         error = F.sqrt(F.greatest(share * (1 - share), 1 / F.col("pk")) / F.col("k"))
         own = (branches.join(parents, (F.col("host") == F.col("ph")) & (F.col("template") == F.col("pt")))
-               .filter((F.col("children") <= max_children) & (F.col("k") > 0))
+               .filter((F.col("k") > 0) & ((F.col("children") <= max_children) | (F.col("k") >= min_known)))
                .filter(F.abs(F.col("g") / F.col("k") - share) >= F.lit(min_gap) * error)
                .select(F.col("host").alias("oh"), F.col("template").alias("ot"), F.col("segment").alias("own")))
         tree = saved(
