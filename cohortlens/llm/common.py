@@ -12,6 +12,9 @@ from cohortlens.session import checkpoint_root
 # The white space that separates words: blank and the controls from tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Capitals become small, and punctuation and controls blanks.
+_PLAIN = bytes(b + 32 if 65 <= b < 91 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
 # A side of a join is broadcast only when counted and found no longer than this.
 BROADCAST_ROWS = 100_000
 
@@ -35,6 +38,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text as UTF-8, without punctuation and ASCII case; none for null."""
+    return (text or "").encode().translate(_PLAIN).split()
+
+
 def unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a double strictly between 0 and 1."""
     return (F.shiftrightunsigned(hashed, 11) + F.lit(0.5)) / F.lit(float(1 << 53))

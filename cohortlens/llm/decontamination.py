@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import private_names, saved
+from cohortlens.llm.common import private_names, saved, words_of
 
 ITEMS = 20_000
 PASSAGE = 64
@@ -38,13 +38,6 @@ PASSAGE = 64
 HALVES = (8, 16, 32, PASSAGE)
 RANK = 128
 HITS = "array<struct<item_id:long,coverage:double,cosine:double>>"
-# Capitals become small, and punctuation and controls blanks.
-_PLAIN = bytes(b + 32 if 65 <= b < 91 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text as UTF-8, without punctuation and ASCII case."""
-    return (text or "").encode().translate(_PLAIN).split()
 
 
 def common_subsequence(a: dict[bytes, int], size: int, words: list[bytes]) -> int:

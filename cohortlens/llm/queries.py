@@ -10,9 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (decontamination, mixing, private_data, quality, repeats, sharding, simhash, token_counts, urls,
-                            vectors)
+from cohortlens.llm import (decontamination, lexical_search, mixing, private_data, quality, repeats, sharding, simhash,
+                            token_counts, urls, vectors, warc, whitening)
 from cohortlens.llm.common import corpus_table, saved, utf8
+from cohortlens.session import fresh_path
 
 SHARDS = 40
 
@@ -104,3 +105,22 @@ def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return decontamination.contaminated(corpus_table(spark, folder, "documents").select("doc_id", "text"),
                                         corpus_table(spark, folder, "benchmark"))
+
+
+def run_lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(corpus_table(spark, folder, "documents").select("doc_id", "text"),
+                                           corpus_table(spark, folder, "benchmark"))
+
+
+def run_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector along the 32 leading components."""
+    return whitening.whiten(corpus_table(spark, folder, "embeddings"))
+
+
+def run_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archives that hold the table ``pages``."""
+    archives = warc.write_archives(corpus_table(spark, folder, "pages"), fresh_path(spark, "corpus", "archives"))
+    return warc.read_archives(archives, with_payload=False).select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"), "url")
