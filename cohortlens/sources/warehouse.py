@@ -70,18 +70,38 @@ def publish_table(df: DataFrame, name: str, *, database: str | None = None,
 
 
 def _save_replacing(writer, name: str, database: str | None, spark: SparkSession) -> None:
-    """Write the new rows as a table of their own, then give it the old one's name.
+    """Write the new rows as a table of their own, then give it the old one's name and drop the old one.
 
     Until all rows are written the old table and its views read as before, also
-    when the write fails.  Each version has a folder of its own.
+    when the write fails.  The catalog manages the files, so those of the old
+    rows go with their table.
     """
     db = database or spark.catalog.currentDatabase()
-    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
-    fresh = f"{catalog_name(name)}_{uuid.uuid4().hex[:12]}".lower()
-    staged, final = (".".join(map(quote_identifier, (db, n))) for n in (fresh, catalog_name(name)))
-    writer.option("path", f"{root}/{fresh}").saveAsTable(staged)
-    spark.sql(f"DROP TABLE IF EXISTS {final}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {final}")
+    tag = uuid.uuid4().hex[:12]
+    final = ".".join(map(quote_identifier, (db, catalog_name(name))))
+    fresh, old = (".".join(map(quote_identifier, (db, f"{catalog_name(name)}_{part}{tag}".lower()))) for part in ("", "old_"))
+    exists = spark.catalog.tableExists(final)
+    managed = exists and spark.catalog.getTable(final).tableType == "MANAGED"
+    if not managed and _has_folder(spark, db, catalog_name(name)):
+        # Files of a catalog that is gone lie where the table belongs; they are not ours to remove.
+        root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+        writer = writer.option("path", f"{root}/{catalog_name(name)}_{tag}".lower())
+    writer.saveAsTable(fresh)
+    if exists:
+        spark.sql(f"ALTER TABLE {final} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {final}")
+    except Exception:
+        if exists:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {final}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+
+def _has_folder(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether something lies in the folder that the catalog would give a new table."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table.lower()}")
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def drop_table(spark: SparkSession, name: str, database: str | None = None) -> None:

@@ -153,6 +153,41 @@ def test_failed_replacement_leaves_the_old_table(spark):
     assert spark.table(quote_table_name("kept view")).first()[0] == 3
 
 
+def test_replacements_leave_one_copy_of_the_files(spark):
+    import os
+    root = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    for n in (3, 4, 5):
+        publish_table(spark.range(n).withColumnRenamed("id", "user_id"), "one copy", bucket_by="user_id", buckets=2)
+    table = catalog_name("one copy")
+    assert [d for d in os.listdir(root) if d.startswith(table)] == [table]
+    assert spark.table(quote_table_name("one copy")).count() == 5
+
+
+def test_table_is_stored_beside_files_that_no_catalog_knows(spark):
+    import os
+    root = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    os.makedirs(f"{root}/taken_place/left_over")
+    for n in (3, 4):
+        publish_table(spark.range(n), "taken_place")
+        assert spark.table("taken_place").count() == n
+    assert os.path.isdir(f"{root}/taken_place/left_over")
+
+
+def test_steps_are_saved_without_a_checkpoint_setting():
+    # A session of its own, whose settings name no folder.
+    import os
+    import subprocess
+    import sys
+    code = ("from cohortlens.session import build_session, shared_path\n"
+            "spark = build_session('local[1]', shuffle_partitions=1)\n"
+            "assert spark.conf.get('spark.checkpoint.dir', None) is None\n"
+            "shared_path(spark, 'x')\nprint('rows', spark.range(3).checkpoint().count())")
+    env = {**os.environ, "SPARK_CONF_DIR": os.path.dirname(os.path.abspath(__file__))}
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, env=env, timeout=300,
+                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert "rows 3" in done.stdout, done.stderr[-2000:]
+
+
 def test_dated_workbook_loads_from_path_and_name_alone(spark, tmp_path):
     import datetime as dt
     import io
