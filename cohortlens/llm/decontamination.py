@@ -5,15 +5,18 @@ frequencies from the whole corpus.  A randomised singular value decomposition
 turns them into short vectors.  Every text is read in overlapping windows of
 words, long enough that one holds any passage, and short passages are also looked
 for in shorter windows, where the words around them weigh less; windows whose
-latent vector has a high cosine with a passage's are candidates.  A candidate counts if the longest
+latent vector has a high cosine with a passage's are candidates.  Words that very
+many documents have say little there, so a passage's most telling run of words makes
+a place a candidate too: a word-for-word copy is found whatever its words are.
+A candidate counts if the longest
 common subsequence of words covers most of the passage, so that reworded and
 interrupted copies count too, and if the window has the passage's telling words:
 those by which one could know its answer.  A document holds an item if it holds
 one of its passages; items of up to ``PASSAGE`` words are one passage.
 
 Texts are searched where they lie, nothing is joined or shuffled, and all windows
-of all texts are read.  The benchmark is a stated query set: it goes to all tasks
-in blocks of at most ``ITEMS`` items, each with a search of its own.  Null and
+of all texts are read, once.  The benchmark is a stated query set: it goes to all
+tasks in blocks of about ``ITEM_BYTES`` of text, each with an index of its own.  Null and
 empty texts match nothing; items without an id count as one with a null id.  Words are compared without
 punctuation and ASCII case.
 """
@@ -27,13 +30,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.common import private_names, saved, words_of
 
-ITEMS = 20_000
+ITEM_BYTES = 1 << 23
 PASSAGE = 64
+# Words of a run that is looked for as it stands.
+RUN = 8
 # Half the words of a window, for passages of at most as many; each is twice the one before.
 HALVES = (8, 16, 32, PASSAGE)
 RANK = 128
@@ -89,23 +94,65 @@ def latent_basis(passages: DataFrame, terms: int, rank: int, rounds: int = 2, se
     return basis
 
 
+def run_keys(ids: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of ``size`` words; equal runs have the same one."""
+    keys = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+    for k in range(size):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + (ids[k:k + len(keys)] + 2).astype(np.uint64)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
 @dataclasses.dataclass
 class PassageIndex:
     """A block of benchmark items, ready to be searched for in texts."""
-    terms: dict[bytes, int]
+    words: dict[bytes, int]    # number of each word; those of terms come first
     basis: np.ndarray          # weighted latent vector of each term
     passages: np.ndarray       # unit latent vectors, shortest passage first
     lengths: np.ndarray        # words of each passage
     known: list[tuple[int | None, dict[bytes, int], set[bytes]]]  # item's id, places and telling words of each passage
+    runs: dict[int, tuple[np.ndarray, list[list[tuple[int, int]]]]]  # by size: sorted keys, and (passage, place in it) of each
 
     def search(self, text: str | None, min_cosine: float, min_coverage: float) -> list[dict]:
         """The items that a text holds, the best passage and window of each."""
         words = words_of(text)
-        ids = np.fromiter(map(self.terms.get, words, [-1] * len(words)), np.int64, len(words))
-        known = np.flatnonzero(ids >= 0)
-        if not len(known):
-            return []
+        ids = np.fromiter(map(self.words.get, words, [-1] * len(words)), np.int64, len(words))
         best: dict[int | None, dict] = {}
+
+        def check(p: int, region: list[bytes], cosine: float) -> None:
+            (item, places, telling), size = self.known[p], int(self.lengths[p])
+            if item in best and best[item]["coverage"] == 1 or 2 * len(telling.intersection(region)) < len(telling):
+                return
+            coverage = common_subsequence(places, size, region) / size
+            if coverage >= min_coverage and (item not in best or coverage > best[item]["coverage"]):
+                best[item] = {"item_id": item, "coverage": coverage, "cosine": cosine}
+
+        for p, begin, end, cosine in self._similar_windows(ids, min_cosine):
+            check(p, words[begin:end], cosine)
+        for p, begin, end in self._equal_runs(ids):
+            check(p, words[begin:end], self._cosine(p, ids[begin:end]))
+        return [best[i] for i in sorted(best, key=lambda i: (i is None, i))]
+
+    def _cosine(self, passage: int, ids: np.ndarray) -> float:
+        total = self.basis[ids[(ids >= 0) & (ids < len(self.basis))]].sum(0)
+        return float(total @ self.passages[passage] / max(np.linalg.norm(total), 1e-12))
+
+    def _equal_runs(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(passage, begin, end) where a passage's most telling run stands, with some words to spare."""
+        for size, (keys, owners) in self.runs.items():
+            found = run_keys(ids, size)
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            for start in np.flatnonzero(keys[at] == found).tolist():
+                for p, place in owners[at[start]]:
+                    length = int(self.lengths[p])
+                    spare = length // 4
+                    yield p, max(0, start - place - spare), start - place + length + spare
+
+    def _similar_windows(self, ids: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
+        """(passage, begin, end, cosine) of the windows that are like a passage."""
+        known = np.flatnonzero((ids >= 0) & (ids < len(self.basis)))
+        if not len(known):
+            return
         sums, at = self.basis[ids[known]], known
         for half in HALVES:
             # Half windows first; each window is two of them.
@@ -121,58 +168,51 @@ class PassageIndex:
             norms = np.linalg.norm(windows, axis=1)
             cosines = (windows / np.maximum(norms, 1e-12)[:, None]) @ fitting.T
             for w, p in zip(*np.nonzero(cosines >= min_cosine)):
-                (item, places, telling), size = self.known[p], int(self.lengths[p])
-                if item in best and best[item]["coverage"] == 1:
-                    continue
                 # The passage may begin in a half without known terms, so the window is widened by its length.
-                begin = int(at[w]) * half
-                region = words[max(0, begin - size):begin + 2 * half + size]
-                if 2 * len(telling.intersection(region)) < len(telling):
-                    continue
-                coverage = common_subsequence(places, size, region) / size
-                if coverage >= min_coverage:
-                    if item not in best or coverage > best[item]["coverage"]:
-                        best[item] = {"item_id": item, "coverage": coverage, "cosine": float(cosines[w, p])}
-        return [best[i] for i in sorted(best, key=lambda i: (i is None, i))]
+                begin, size = int(at[w]) * half, int(self.lengths[p])
+                yield int(p), max(0, begin - size), begin + 2 * half + size, float(cosines[w, p])
 
 
-def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> PassageIndex | None:
-    """The index of (id, text) items, with term weights from ``docs``; None without any words."""
-    split = [(i, words_of(t)) for i, t in items]
-    split = [(i, w) for i, w in split if w]
-    vocabulary = sorted({x for _, w in split for x in w})
-    if not vocabulary:
-        return None
-    n, seen = document_frequencies(docs, set(vocabulary))
+def telling_runs(passages: list[list[bytes]], words: dict[bytes, int], idf: dict[bytes, float]) -> dict:
+    """For each size of run the sorted keys and owners of the passages' most telling runs, one a passage."""
+    owners: dict[int, dict[int, list[tuple[int, int]]]] = {}
+    for p, passage in enumerate(passages):
+        size = min(RUN, len(passage))
+        told = np.convolve([idf[w] for w in passage], np.ones(size), "valid")
+        place = int(np.argmax(told))
+        key = int(run_keys(np.array([words[w] for w in passage[place:place + size]]), size)[0])
+        owners.setdefault(size, {}).setdefault(key, []).append((p, place))
+    return {size: (np.array(sorted(found), np.uint64), [found[k] for k in sorted(found)]) for size, found in owners.items()}
+
+
+def build_index(spark: SparkSession, items: list[tuple[int | None, list[bytes]]], n: int, seen: dict[bytes, int]) -> PassageIndex:
+    """The index of (id, words) items, where each word stands in ``seen`` of ``n`` documents."""
+    vocabulary = sorted({x for _, w in items for x in w})
     idf = {w: float(np.log((n + 1) / (seen.get(w, 0) + 1))) + 1e-3 for w in vocabulary}
-    # Words in a large part of all documents say nothing about a passage.
+    # Words in a large part of all documents say nothing about what a passage is about.
     bar = min(np.log(20.0), max(idf.values()) / 2)
-    terms = {w: k for k, w in enumerate(w for w in vocabulary if idf[w] >= bar)}
-    weight = np.array([idf[w] for w in terms])
-    rows, known, lengths = [], [], []
-    for item, words in split:
-        # Passages of about equal length: a short rest would be found in many texts.
-        for part in np.array_split(np.arange(len(words)), -(-len(words) // PASSAGE)):
-            passage = words[part[0]:part[-1] + 1]
-            counts = Counter(terms[w] for w in passage if w in terms)
-            if counts:
-                ids = np.array(list(counts))
-                values = np.array(list(counts.values())) * weight[ids]
-                rows.append((ids.tolist(), (values / np.linalg.norm(values)).tolist()))
-                places: dict[bytes, int] = {}
-                for k, w in enumerate(passage):
-                    places[w] = places.get(w, 0) | 1 << k
-                telling = set(sorted(places, key=lambda w: (-idf[w], w))[:max(1, len(places) // 4)])
-                known.append((item, places, telling))
-                lengths.append(len(passage))
-    spark = docs.sparkSession
-    passages = saved(spark.createDataFrame(rows, "ids array<long>, weights array<double>"))
-    basis = latent_basis(passages, len(terms), RANK)
-    latent = np.array([np.array(v) @ basis[i] for i, v in rows])
+    numbers = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: idf[w] < bar))}
+    terms = sum(v >= bar for v in idf.values())
+    weight = np.array([idf[w] for w in numbers])[:terms]
+    # Passages of about equal length: a short rest would be found in many texts.
+    passages = [(item, words[part[0]:part[-1] + 1]) for item, words in items
+                for part in np.array_split(np.arange(len(words)), -(-len(words) // PASSAGE))]
+    passages.sort(key=lambda p: len(p[1]))
+    rows, known = [], []
+    for item, passage in passages:
+        counts = Counter(numbers[w] for w in passage if numbers[w] < terms)
+        ids = np.array(list(counts), np.int64)
+        values = np.array(list(counts.values())) * weight[ids]
+        rows.append((ids.tolist(), (values / max(np.linalg.norm(values), 1e-12)).tolist()))
+        places: dict[bytes, int] = {}
+        for k, w in enumerate(passage):
+            places[w] = places.get(w, 0) | 1 << k
+        known.append((item, places, set(sorted(places, key=lambda w: (-idf[w], w))[:max(1, len(places) // 4)])))
+    basis = latent_basis(saved(spark.createDataFrame(rows, "ids array<long>, weights array<double>")), terms, RANK)
+    latent = np.array([np.array(v) @ basis[np.array(i, np.int64)] for i, v in rows])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    order = np.argsort(lengths, kind="stable")
-    return PassageIndex(terms, (basis * weight[:, None]).astype(np.float32), latent[order].astype(np.float32),
-                        np.array(lengths)[order], [known[k] for k in order])
+    return PassageIndex(numbers, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32),
+                        np.array([len(p) for _, p in passages]), known, telling_runs([p for _, p in passages], numbers, idf))
 
 
 def _search(index: Broadcast, min_cosine: float, min_coverage: float) -> Column:
@@ -185,12 +225,22 @@ def _search(index: Broadcast, min_cosine: float, min_coverage: float) -> Column:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3,
                    min_coverage: float = 0.8) -> Column:
     """A column for ``docs`` with the benchmark items (item_id, text) that each text holds."""
-    blocks = max(1, -(-benchmark.count() // ITEMS))
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // ITEM_BYTES + 1
+
+    def items(block: int) -> list[tuple[int | None, list[bytes]]]:
+        part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        split = [(r["item_id"], words_of(r["text"])) for r in part.select("item_id", "text").distinct().collect()]
+        return [(i, words) for i, words in split if words]
+
     hits = F.array().cast(HITS)
+    vocabulary = {w for block in range(blocks) for _, words in items(block) for w in words}
+    if not vocabulary:
+        return hits
+    n, seen = document_frequencies(docs, vocabulary)
     for block in range(blocks):
-        part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = build_index(docs, [(r["item_id"], r["text"]) for r in part.select("item_id", "text").distinct().collect()])
-        if index is not None:
+        if part := items(block):
+            index = build_index(docs.sparkSession, part, n, seen)
             hits = F.concat(hits, _search(docs.sparkSession.sparkContext.broadcast(index), min_cosine, min_coverage))
     return hits
 

@@ -2,9 +2,10 @@
 
 Per host, paths form a tree of segments.  A segment with digits is reduced to
 its shape.  A branch whose labelled pages fare like its siblings' is merged with
-them, and so is one with few labelled pages at a node with very many children,
-where the segment is taken for variable; both become the wildcard ``*``.  What
-remains are templates such as ``/shop/*``, each with the labelled pages of all
+them, and so is one without labelled pages, whose segment is taken for variable;
+both become the wildcard ``*``.  Labelled pages alone decide which branches stay
+apart, so the verdict on a section is the same however many others a host has.
+What remains are templates such as ``/shop/*``, each with the labelled pages of all
 paths that it covers.  A template is rejected if its purity, smoothed towards
 that of all labelled pages, is too low.
 
@@ -55,14 +56,12 @@ def path_shape(path: Column) -> Column:
     return F.when(F.size(segments) < DEPTH, segments).otherwise(F.concat(head, F.array(rest)))
 
 
-def template_purity(pages: DataFrame, max_children: int = 50, min_gap: float = 3.0,
-                    smoothing: float = 10.0, min_known: int = 30) -> DataFrame:
+def template_purity(pages: DataFrame, min_gap: float = 3.0, smoothing: float = 10.0) -> DataFrame:
     """(host, shape, template, purity) for the pages' distinct paths.
 
     ``pages`` has host, shape and good (1.0, 0.0, or null without a label).  A
     branch keeps its own name if its share of good pages is at least ``min_gap``
-    standard errors from that of its parent.  With more than ``max_children``
-    siblings it also needs ``min_known`` labelled pages.
+    standard errors from that of its parent.
     """
     tree = saved(pages.groupBy("host", "shape").agg(F.count("good").alias("known"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"))
                  .withColumn("template", F.lit("")))
@@ -71,12 +70,11 @@ def template_purity(pages: DataFrame, max_children: int = 50, min_gap: float = 3
         branches = (tree.filter(segment.isNotNull()).groupBy("host", "template", segment.alias("segment"))
                     .agg(F.sum("known").alias("k"), F.sum("good").alias("g")))
         parents = branches.groupBy(F.col("host").alias("ph"), F.col("template").alias("pt")).agg(
-            F.count(F.lit(1)).alias("children"), F.sum("k").alias("pk"), F.sum("g").alias("pg"))
+            F.sum("k").alias("pk"), F.sum("g").alias("pg"))
         share = F.col("pg") / F.col("pk")
         error = F.sqrt(F.greatest(share * (1 - share), 1 / F.col("pk")) / F.col("k"))
         own = (branches.join(parents, (F.col("host") == F.col("ph")) & (F.col("template") == F.col("pt")))
-               .filter((F.col("k") > 0) & ((F.col("children") <= max_children) | (F.col("k") >= min_known)))
-               .filter(F.abs(F.col("g") / F.col("k") - share) >= F.lit(min_gap) * error)
+               .filter((F.col("k") > 0) & (F.abs(F.col("g") / F.col("k") - share) >= F.lit(min_gap) * error))
                .select(F.col("host").alias("oh"), F.col("template").alias("ot"), F.col("segment").alias("own")))
         tree = saved(
             tree.join(broadcast_if_small(saved(own)), (F.col("host") == F.col("oh")) & (F.col("template") == F.col("ot")) & (segment == F.col("own")), "left")
@@ -93,14 +91,17 @@ def template_purity(pages: DataFrame, max_children: int = 50, min_gap: float = 3
 
 def filter_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], good: str,
                 min_purity: float = 0.5) -> DataFrame:
-    """``pages`` (url, and ``good``: 1.0, 0.0 or null) with host, path, rule, verdict, template and purity."""
+    """``pages`` (url, and ``good``: 1.0, 0.0 or null) with host, path, rule, verdict, template and purity.
+
+    Columns of these six names are replaced.
+    """
     shape, th, ts = private_names(pages, "shape", "host", "shapes")
     judged = (pages.drop("host", "path", "rule", "verdict", "template", "purity")
               .withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
               .withColumn(shape, path_shape(F.col("path"))))
     templates = saved(template_purity(judged.select("host", F.col(shape).alias("shape"), F.col(good).alias("good")))
                       .select(F.col("host").alias(th), F.col("shape").alias(ts), "template", "purity"))
-    blocked = F.col("rule").isin(list(block))
+    blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(list(block)))
     return (judged.join(broadcast_if_small(templates), (F.col("host") == F.col(th)) & (F.col(shape) == F.col(ts)))
             .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]))
             .withColumn("verdict", F.when(F.coalesce(blocked, F.col("purity") < min_purity), "block").otherwise("allow"))
