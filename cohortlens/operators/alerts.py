@@ -3,7 +3,7 @@
 * ``first_outcomes``        - each applicant's earliest audits (ties kept) inside a window
 * ``hourly_outcomes``       - distinct first-time applicants per local hour, by outcome
 * ``approx_hourly_outcomes``- the same counts from mergeable distinct-count sketches
-* ``hourly_outcome_deltas``, ``merge_hourly`` - signed count changes, for live upkeep
+* ``hourly_outcome_deltas``, ``summed_hourly`` - signed count changes, for live upkeep
 * ``rolling_outcome_rates`` - trailing 24-row ratio-of-sums rates
 * ``rate_volatility``       - ``100 * round(sqrt(var_samp(last two rates)), 3)``
 * ``outcome_alerts``        - label of the rates whose score breaches the threshold
@@ -114,12 +114,11 @@ def hourly_outcome_deltas(signed: DataFrame, tz: str = "America/Los_Angeles") ->
         F.sum("sign").cast("bigint").alias("applicants"))
 
 
-def merge_hourly(hourly: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Hourly counts plus signed deltas; hours left without applicants disappear."""
+def summed_hourly(changes: DataFrame) -> DataFrame:
+    """Hourly counts from all their signed changes; hours left without applicants disappear."""
     counts = [name for name, _ in OUTCOMES] + ["applicants"]
-    both = hourly.select("applied_hour", *counts).unionByName(deltas.select("applied_hour", *counts))
-    merged = both.groupBy("applied_hour").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
-    return merged.where(F.col("applicants") > 0)
+    return (changes.groupBy("applied_hour").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+            .where(F.col("applicants") > 0))
 
 
 def approx_hourly_outcomes(first: DataFrame, tz: str = "America/Los_Angeles",

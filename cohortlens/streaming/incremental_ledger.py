@@ -12,10 +12,10 @@ up to ``upto`` and adds to two stored tables, rewriting neither:
 A late posting for an old month changes that month and, through the
 trailing windows, every later month of the same user, so an affected
 user's whole history is recomputed from the monthly sums, never from the
-raw entries.  Every so many runs both tables are also written whole, which
-bounds what a read touches (:mod:`cohortlens.streaming.versioned_store`).
+raw entries.
 
-Every run writes under a fresh version number and then a commit record
+Every run writes partitions of its own (:mod:`cohortlens.streaming.batches`),
+under a fresh version number, and then a commit record
 naming that version and its high-water mark.  Readers and later runs only
 follow committed versions, so a run stopped at any point leaves nothing
 visible; the next run redoes the same range from the last commit.  Copies
@@ -27,21 +27,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import as_col, first_of_month, month_start
 from cohortlens.operators import churn
 from cohortlens.session import fresh_path
 from cohortlens.sources.tables import TableSet
-from cohortlens.streaming.versioned_store import read_changes, read_rows, write_batch
+from cohortlens.streaming.batches import newest_rows, read_batches, write_batch
 
 MONTHLY_SCHEMA = "user_id bigint, month date, revenue_est decimal(28,2)"
-LEDGER_COLUMNS = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
+LEDGER_SCHEMA = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
                   "prev_revenue_est decimal(28,2), delta_revenue_est decimal(29,2), "
                   "retained_revenue_est decimal(28,2), revenue_category string, status string, "
                   "churned int, prev_status string, last_churn int")
-LEDGER_SCHEMA = LEDGER_COLUMNS + ", version long"
 CLOSURE_SCHEMA = "month date, user_id bigint, closed int"
 # Times as text, which keeps their microseconds.
 COMMIT_SCHEMA = "version long, high_water string, cutoff date"
@@ -51,13 +50,6 @@ def _summed_months(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "month").agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
 
 
-def _newest_rows(rows: DataFrame) -> DataFrame:
-    """Each user's ledger rows from the newest version that has any; a row without a month only marks the version."""
-    newest = F.max("version").over(Window.partitionBy("user_id"))
-    return (rows.withColumn("_newest", newest)
-            .where((F.col("version") == F.col("_newest")) & F.col("month").isNotNull()).drop("_newest"))
-
-
 class LedgerState:
     """Committed versions of the monthly revenue, closures and ledger under one folder."""
 
@@ -89,7 +81,12 @@ class LedgerState:
         return self.spark.read.schema(CLOSURE_SCHEMA).parquet(f"{self.root}/closures/{version:08d}")
 
     def ledger(self) -> DataFrame:
-        return _newest_rows(read_rows(self.spark, self.ledger_dir, LEDGER_SCHEMA, self.last_commit()[0])).drop("version")
+        """Each user's rows as the newest committed run that has any wrote them; a row without a month only marks a run."""
+        version = self.last_commit()[0]
+        if version < 0:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        rows = read_batches(self.spark, self.ledger_dir, LEDGER_SCHEMA).where(F.col("batch") <= version)
+        return newest_rows(rows, "user_id").where(F.col("month").isNotNull())
 
 
 def _new_entry_sums(entries: DataFrame, after, upto) -> DataFrame:
@@ -115,12 +112,12 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     nxt = version + 1
     cutoff = first_of_month(as_of)
 
-    write_batch(_new_entry_sums(revenue_entries, high_water, upto), state.monthly_dir, MONTHLY_SCHEMA, nxt, _summed_months)
-    monthly = read_rows(spark, state.monthly_dir, MONTHLY_SCHEMA, nxt)
+    write_batch(_new_entry_sums(revenue_entries, high_water, upto), state.monthly_dir, nxt)
+    monthly = read_batches(spark, state.monthly_dir, MONTHLY_SCHEMA).where(F.col("batch") <= nxt)
     churn.closed_accounts(account_status).write.mode("overwrite").parquet(f"{state.root}/closures/{nxt:08d}")
     closures, old_closures = state.closures(nxt), state.closures(version)
 
-    affected = (read_changes(spark, state.monthly_dir, MONTHLY_SCHEMA, nxt).select("user_id")
+    affected = (monthly.where(F.col("batch") == nxt).select("user_id")
                 .unionByName(closures.join(old_closures, ["user_id", "month"], "left_anti").select("user_id"))
                 .unionByName(old_closures.join(closures, ["user_id", "month"], "left_anti").select("user_id")))
     if old_cutoff not in (None, cutoff):
@@ -133,8 +130,7 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     histories = _summed_months(monthly.where(F.col("month") < F.lit(cutoff)).join(affected, "user_id", "left_semi"))
     user_months = histories.select("month", "user_id", "revenue_est")
     recomputed = churn.churn_ledger(churn.revenue_deltas(churn.rolling_revenue(user_months, closures)))
-    rows = recomputed.unionByName(affected, allowMissingColumns=True).withColumn("version", F.lit(nxt).cast("long"))
-    write_batch(rows, state.ledger_dir, LEDGER_SCHEMA, nxt, _newest_rows)
+    write_batch(recomputed.unionByName(affected, allowMissingColumns=True), state.ledger_dir, nxt)
     if not stop_before_commit:
         state.commit(nxt, upto, cutoff)
     return state.ledger()

@@ -3,10 +3,9 @@
 Each micro-batch adds its audits to the store of first outcomes
 (:mod:`cohortlens.streaming.streaming_first`) and takes from it the first rows
 that its applicants had before (sign -1) and have now (sign 1).  These give
-signed changes per hour, which are added to the hourly counts of the batch
-before; rates, scores and labels follow from the hourly counts alone.  Counts
-and alerts are small tables bounded by the number of hours, written whole under
-their batch number, so a replayed batch rebuilds them from the batch before.
+signed changes per hour, stored as the batch's partition.  The hourly counts are
+the sums of all changes, and rates, scores and labels follow from them, so the
+series is worked out from a table as small as the number of hours that batches touch.
 """
 
 from __future__ import annotations
@@ -17,7 +16,11 @@ from pyspark.sql import functions as F
 from cohortlens.functions.time import as_col, to_datetime_value
 from cohortlens.operators import alerts
 from cohortlens.streaming.streaming_first import FIRST_SCHEMA, add_audits, audit_stream, first_outcome_changes
-from cohortlens.streaming.versioned_store import mark_done, newest_done
+from cohortlens.streaming.batches import read_batches, write_batch
+
+
+CHANGES_SCHEMA = ("applied_hour timestamp_ntz, " + ", ".join(f"{name} long" for name, _ in alerts.OUTCOMES)
+                  + ", applicants long")
 
 
 def _in_window(rows: DataFrame, since, as_of) -> DataFrame:
@@ -29,19 +32,11 @@ def _in_window(rows: DataFrame, since, as_of) -> DataFrame:
 def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                          since, as_of, tz: str = "America/Los_Angeles", files_per_batch: int = 1,
                          available_now: bool = True):
-    """Start the live alert job; first outcomes, hourly counts and alerts live under ``state_dir``."""
-    no_hours = alerts.hourly_outcomes(spark.createDataFrame([], FIRST_SCHEMA), tz)
-
+    """Start the live alert job; first outcomes and hourly changes live under ``state_dir``."""
     def per_batch(audits: DataFrame, batch_id: int) -> None:
         add_audits(audits, batch_id, f"{state_dir}/first")
         changes = first_outcome_changes(spark, f"{state_dir}/first", batch_id)
-        deltas = alerts.hourly_outcome_deltas(_in_window(changes, since, as_of), tz)
-        before = spark.read.parquet(f"{state_dir}/hourly/{batch_id - 1:08d}") if batch_id else no_hours
-        hourly = f"{state_dir}/hourly/{batch_id:08d}"
-        alerts.merge_hourly(before, deltas).write.mode("overwrite").parquet(hourly)
-        history = alerts.alert_history_from_hourly(spark.read.parquet(hourly))
-        history.write.mode("overwrite").parquet(f"{state_dir}/alerts/{batch_id:08d}")
-        mark_done(spark, state_dir, batch_id)
+        write_batch(alerts.hourly_outcome_deltas(_in_window(changes, since, as_of), tz), f"{state_dir}/hourly", batch_id)
 
     writer = (audit_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -50,5 +45,6 @@ def start_outcome_alerts(spark: SparkSession, source_dir: str, state_dir: str, c
 
 
 def read_outcome_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The alert series of the newest completed batch."""
-    return spark.read.parquet(f"{state_dir}/alerts/{newest_done(spark, state_dir):08d}")
+    """The current alert series."""
+    changes = read_batches(spark, f"{state_dir}/hourly", CHANGES_SCHEMA)
+    return alerts.alert_history_from_hourly(alerts.summed_hourly(changes))

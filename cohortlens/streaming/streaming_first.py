@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.alerts import earliest_audits
-from cohortlens.streaming.versioned_store import mark_done, newest_done, read_changes, read_rows, write_batch
+from cohortlens.streaming.batches import read_batches, write_batch
 
 AUDIT_SCHEMA = ("audit_id bigint, user_id bigint, audited_at timestamp_ntz, status string, "
                 "loaded_at timestamp_ntz")
@@ -23,7 +23,7 @@ FIRST_SCHEMA = "audit_id bigint, user_id bigint, audited_at timestamp_ntz, statu
 def add_audits(audits: DataFrame, batch_id: int, store_dir: str) -> None:
     """Store the earliest audits per applicant of a micro-batch; audits without an applicant or time are ignored."""
     known = audits.where(F.col("user_id").isNotNull() & F.col("audited_at").isNotNull())
-    write_batch(earliest_audits(known), store_dir, FIRST_SCHEMA, batch_id, earliest_audits)
+    write_batch(earliest_audits(known), store_dir, batch_id)
 
 
 def first_outcome_changes(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
@@ -31,9 +31,10 @@ def first_outcome_changes(spark: SparkSession, store_dir: str, batch_id: int) ->
 
     Counts can be kept by adding these; where nothing changed the two cancel out.
     """
-    brought = read_changes(spark, store_dir, FIRST_SCHEMA, batch_id)
-    before = earliest_audits(read_rows(spark, store_dir, FIRST_SCHEMA, batch_id - 1)
-                             .join(brought.select("user_id").distinct(), "user_id", "left_semi"))
+    stored = read_batches(spark, store_dir, FIRST_SCHEMA)
+    brought = stored.where(F.col("batch") == batch_id)
+    before = earliest_audits(stored.where(F.col("batch") < batch_id).join(brought.select("user_id").distinct(), "user_id", "left_semi"))
+    brought = brought.drop("batch")
     now = earliest_audits(before.unionByName(brought))
     return before.withColumn("sign", F.lit(-1)).unionByName(now.withColumn("sign", F.lit(1)))
 
@@ -46,16 +47,13 @@ def audit_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
 def start_first_outcomes(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1, available_now: bool = True):
     """Start maintaining first outcomes into ``store_dir``; returns the streaming query."""
-    def per_batch(audits: DataFrame, batch_id: int) -> None:
-        add_audits(audits, batch_id, store_dir)
-        mark_done(spark, store_dir, batch_id)
-
-    writer = (audit_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(per_batch)
+    writer = (audit_stream(spark, source_dir, files_per_batch).writeStream
+              .foreachBatch(lambda audits, batch_id: add_audits(audits, batch_id, store_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_first_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current first-outcome rows, as of the newest completed batch."""
-    return earliest_audits(read_rows(spark, store_dir, FIRST_SCHEMA, newest_done(spark, store_dir)))
+    """The current first-outcome rows."""
+    return earliest_audits(read_batches(spark, store_dir, FIRST_SCHEMA))

@@ -1,53 +1,42 @@
 """Monthly revenue per user kept current from the stream of posted revenue entries.
 
 An entry counts whenever it arrives, however late, and a re-delivered copy never
-does.  Copies share ``posted_at``, so each micro-batch is compared with the ids
-already stored for its own posting dates, and lists no other folders.  A batch
-writes its ids and its sums per (user, month) under its batch id; replayed after a
-stop it replaces its own output.  The current table is the sum over all batches,
-which is itself stored now and then (:mod:`cohortlens.streaming.versioned_store`).
+does.  Copies share ``posted_at``, so a micro-batch is compared with the ids that
+earlier batches stored for its own posting months, and reads no others.  A batch
+stores its ids and its sums per (user, month) as partitions of its own; replayed
+after a stop it replaces them.  The current table is the sum over all batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import month_start
-from cohortlens.streaming.versioned_store import mark_done, newest_done, read_rows, write_batch
+from cohortlens.streaming.batches import read_batches, write_batch
 
 REVENUE_SCHEMA = ("entry_id bigint, user_id bigint, date date, revenue_est decimal(18,2), "
                   "entry_type string, posted_at timestamp_ntz")
 MONTHS_SCHEMA = "month date, user_id bigint, revenue_est decimal(28,2)"
-IDS_SCHEMA = "entry_id bigint, posted_on date, batch_id long"
+IDS_SCHEMA = "entry_id bigint, posted_month date"
 
 
 def _summed(months: DataFrame) -> DataFrame:
     return months.groupBy("month", "user_id").agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
 
 
-def _day_folder(ids_dir: str, day: dt.date | None) -> str:
-    return f"{ids_dir}/posted_on={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
-
-
-def add_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+def add_batch(entries: DataFrame, batch_id: int, store_dir: str) -> None:
     """Store the ids of a micro-batch, and monthly sums of the entries that no earlier batch had."""
-    spark, ids_dir = batch.sparkSession, f"{store_dir}/ids"
-    brought = batch.withColumn("posted_on", F.to_date("posted_at")).dropDuplicates(["entry_id"])
-    # Rebalanced, each day gets few files, and a day with very many entries several.
-    (brought.select("entry_id", "posted_on", F.lit(batch_id).alias("batch_id")).hint("rebalance", "posted_on")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("posted_on", "batch_id").parquet(ids_dir))
-    days = [r["posted_on"] for r in batch.select(F.to_date("posted_at").alias("posted_on")).distinct().collect()]
-    fresh = brought
-    if batch_id and days:
-        known = (spark.read.schema(IDS_SCHEMA).option("basePath", ids_dir)
-                 .parquet(*[_day_folder(ids_dir, day) for day in days]).where(F.col("batch_id") < batch_id))
-        fresh = brought.join(known.select("entry_id"), "entry_id", "left_anti")
-    months = _summed(fresh.select(month_start(F.col("date")).alias("month"), "user_id", "revenue_est"))
-    write_batch(months, f"{store_dir}/months", MONTHS_SCHEMA, batch_id, _summed)
-    mark_done(spark, f"{store_dir}/months", batch_id)
+    spark, ids_dir = entries.sparkSession, f"{store_dir}/ids"
+    brought = entries.withColumn("posted_month", month_start(F.col("posted_at"))).dropDuplicates(["entry_id"])
+    # Each batch is a folder of posting months; a month with very many entries takes several files.
+    (brought.select("entry_id", "posted_month").hint("rebalance", "posted_month")
+     .write.mode("overwrite").partitionBy("posted_month").parquet(f"{ids_dir}/batch={batch_id}"))
+    stored = read_batches(spark, ids_dir, IDS_SCHEMA)
+    months = [r[0] for r in stored.where(F.col("batch") == batch_id).select("posted_month").distinct().collect()]
+    known = stored.where((F.col("batch") < batch_id) & F.col("posted_month").isin(months))
+    fresh = brought.join(known.select("entry_id"), "entry_id", "left_anti")
+    write_batch(_summed(fresh.select(month_start(F.col("date")).alias("month"), "user_id", "revenue_est")), f"{store_dir}/months", batch_id)
 
 
 def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
@@ -69,5 +58,4 @@ def start_revenue_months(spark: SparkSession, source_dir: str, store_dir: str, c
 
 def read_revenue_months(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current monthly revenue table kept by :func:`start_revenue_months`."""
-    months = f"{store_dir}/months"
-    return _summed(read_rows(spark, months, MONTHS_SCHEMA, newest_done(spark, months)))
+    return _summed(read_batches(spark, f"{store_dir}/months", MONTHS_SCHEMA))

@@ -76,7 +76,7 @@ def test_signed_hourly_deltas_equal_a_recount(spark, old, new):
     after = {**old, **new}
     before_df = spark.createDataFrame(rows(old, 1), schema).drop("sign")
     after_df = spark.createDataFrame(rows(after, 1), schema).drop("sign")
-    merged = alerts.merge_hourly(alerts.hourly_outcomes(before_df, "UTC"),
-                                 alerts.hourly_outcome_deltas(spark.createDataFrame(signed, schema), "UTC"))
+    merged = alerts.summed_hourly(alerts.hourly_outcomes(before_df, "UTC").unionByName(
+        alerts.hourly_outcome_deltas(spark.createDataFrame(signed, schema), "UTC")))
     recount = alerts.hourly_outcomes(after_df, "UTC")
     assert sorted(merged.collect()) == sorted(recount.select(*merged.columns).collect())

@@ -5,8 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from cohortlens.operators import alerts, churn
-from cohortlens.streaming import incremental_ledger, streaming_alerts, streaming_first, streaming_revenue, versioned_store
+from cohortlens.functions.time import as_col
+from cohortlens.operators import alerts, applications, churn, experiments
+from cohortlens.sources.tables import TableSet
+from cohortlens.streaming import (incremental_ledger, streaming_alerts, streaming_first, streaming_revenue, stuck_applications,
+                                  support_cases)
+from cohortlens.streaming.batches import read_batches
 
 REV = streaming_revenue.REVENUE_SCHEMA
 AUD = streaming_first.AUDIT_SCHEMA
@@ -47,7 +51,6 @@ def test_late_earlier_audit_replaces_first_outcome(spark, tmp_path):
 
 
 def test_incremental_ledger_survives_a_stopped_run(spark, tmp_path, odd_dir):
-    from cohortlens.sources.tables import TableSet
     t = TableSet(spark, odd_dir)
     as_of = dt.date(2024, 12, 15)
     state = str(tmp_path / "ledger")
@@ -109,9 +112,7 @@ def test_live_alerts_resume_after_an_empty_hour_table(spark, tmp_path):
     assert got == [(12, 1)]
 
 
-@pytest.mark.parametrize("compact_every", [2, 20])
-def test_ledger_takes_in_the_open_month_later_and_counts_nothing_twice(spark, tmp_path, monkeypatch, compact_every):
-    monkeypatch.setattr(versioned_store, "COMPACT_EVERY", compact_every)
+def test_ledger_takes_in_the_open_month_later_and_counts_nothing_twice(spark, tmp_path):
     d, D = dt.datetime, Decimal
     entries = spark.createDataFrame(
         [(1, 5, dt.date(2024, 11, 10), D("3.00"), "fee", d(2024, 11, 10, 1, 2, 3, 456789)),
@@ -137,8 +138,7 @@ def test_late_entries_count_and_late_copies_do_not(spark, tmp_path):
     assert got == {1: Decimal("7.00"), 2: Decimal("2.00")}
 
 
-def test_whole_tables_written_now_and_then_change_no_result(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned_store, "COMPACT_EVERY", 2)
+def test_many_batches_give_what_one_would(spark, tmp_path):
     d = dt.datetime
     paths = [str(tmp_path / p) for p in ("audits", "first", "ckpt1", "alerts", "ckpt2", "entries", "months", "ckpt3")]
     audits, entries = [], []
@@ -169,5 +169,66 @@ def test_ledger_runs_write_only_the_users_they_change(spark, tmp_path):
     incremental_ledger.update_ledger(spark, entries, status, state, d(2024, 11, 1), as_of)
     got = incremental_ledger.update_ledger(spark, entries, status, state, d(2024, 12, 1), as_of)
     assert sorted(got.collect()) == sorted(churn.build_ledger(entries, status, as_of).collect())
-    written = versioned_store.read_changes(spark, f"{state}/ledger", incremental_ledger.LEDGER_SCHEMA, 1)
+    written = read_batches(spark, f"{state}/ledger", incremental_ledger.LEDGER_SCHEMA).where("batch = 1")
     assert {r.user_id for r in written.collect()} == {5}
+
+
+def test_application_is_reported_once_a_day_has_passed_and_withdrawn_by_a_late_decision(spark, tmp_path):
+    state, ckpt, feed = (str(tmp_path / p) for p in ("stuck", "ckpt", "feed"))
+    d = dt.datetime
+
+    def reported(*rows):
+        _drop(spark, rows, AUD, feed)
+        stuck_applications.start_stuck_applications(spark, feed, state, ckpt).awaitTermination()
+        return sorted(map(tuple, stuck_applications.read_stuck_applications(spark, state).collect()))
+
+    opened = (1, 9, d(2024, 3, 2, 10), "IDV", d(2024, 3, 2, 10))
+    assert reported(opened, (2, 9, d(2024, 3, 2, 12), "AUTO_IDV", d(2024, 3, 2, 12))) == []
+    # Exactly a day is not too long; nothing more of applicant 9 arrives.
+    assert reported((3, 8, d(2024, 3, 3, 10), "PENDING", d(2024, 3, 3, 10)), opened) == []
+    assert reported((4, 8, d(2024, 3, 3, 10, 0, 1), None, d(2024, 3, 3, 11))) == [(9, d(2024, 3, 2, 10), None)]
+    assert reported((5, 9, d(2024, 3, 5), "ACTIVE", d(2024, 3, 5))) == [(9, d(2024, 3, 2, 10), d(2024, 3, 5))]
+    # A decision that arrives late had come in time; the second review then opens two hours later.
+    assert reported((6, 9, d(2024, 3, 2, 11), "REJECTED", d(2024, 3, 6))) == [(9, d(2024, 3, 2, 12), d(2024, 3, 5))]
+    assert reported((7, 9, d(2024, 3, 2, 12), "ACTIVE", d(2024, 3, 6))) == []
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_cases_join_when_a_late_contact_closes_the_pause(spark, tmp_path, order):
+    state, ckpt, calls, messages = (str(tmp_path / p) for p in ("cases", "ckpt", "calls", "messages"))
+    d = dt.datetime
+    hours = spark.createDataFrame([(d(2024, 3, day, 10),) for day in range(1, 9)], "hour timestamp_ntz")
+    call = [("c1", 1, 5, d(2024, 3, 1, 10), None, 60, "1", None), ("c2", 2, 5, d(2024, 3, 3, 10), None, 60, "1", None),
+            ("c3", 3, 5, d(2024, 3, 8, 10), None, 5, "1", None), ("c4", 4, None, d(2024, 3, 2, 10), None, 60, "1", None)]
+    # Chat turns are made up for the test.
+    chat = [("m1", "t1", 5, d(2024, 3, 2, 9, 59), None, "Card"), ("m2", "t1", 5, d(2024, 3, 2, 10, 1), None, "Card"),
+            ("m2", "t1", 5, d(2024, 3, 2, 10, 1), None, "Card"), ("m3", "t2", 5, d(2024, 3, 4, 10), None, "Card"),
+            ("m4", "t2", 5, d(2024, 3, 2, 10), "bot", "Card"), ("m5", "t9", 6, d(2024, 3, 2, 10), None, "Card")]
+    for row, turn in zip(call[::order] + call[:2], chat[::order]):
+        _drop(spark, [row], support_cases.CALL_SCHEMA, calls)
+        _drop(spark, [turn], support_cases.MESSAGE_SCHEMA, messages)
+        support_cases.start_support_cases(spark, calls, messages, hours, state, ckpt).awaitTermination()
+    got = sorted(map(tuple, support_cases.read_support_cases(spark, state).collect()))
+    # The last chat comes exactly a day after the second call: a case of its own.
+    assert got == [(5, d(2024, 3, 1, 10), d(2024, 3, 3, 10), 2, 2, 3), (5, d(2024, 3, 4, 10), d(2024, 3, 4, 10), 0, 1, 1),
+                   (6, d(2024, 3, 2, 10), d(2024, 3, 2, 10), 0, 1, 1)]
+
+
+def test_cases_equal_the_statement_over_all_contacts(spark, odd_dir):
+    from tests.conftest import sorted_rows
+    import duckdb
+    t = TableSet(spark, odd_dir)
+    touches = experiments.qualifying_calls(t.support_calls, t.agent_hours, None).unionByName(
+        experiments.qualifying_messages(t.support_messages, None))
+    contacts = touches.toPandas()
+    assert len(contacts)
+    want = duckdb.sql(support_cases.SUPPORT_CASES_SQL).fetchall()
+    assert sorted_rows(support_cases.support_cases(touches.unionByName(touches)).collect()) == sorted_rows(want)
+
+
+def test_reviews_equal_the_statement_over_all_audits(spark, odd_dir):
+    from tests.conftest import assert_matches_sql
+    audits = TableSet(spark, odd_dir).application_audit
+    latest = audits.agg({"audited_at": "max"}).first()[0]
+    reviews = applications.application_reviews(applications.review_events(audits))
+    assert_matches_sql(applications.stuck_applications(reviews, as_col(latest)), odd_dir, applications.STUCK_APPLICATIONS_SQL)
