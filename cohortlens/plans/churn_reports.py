@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.time import add_months, first_of_month
-from cohortlens.operators import churn, churn_revisions, churn_risk
+from cohortlens.operators import account_states, churn, churn_drivers, churn_revisions, churn_risk, survival
 from cohortlens.sources.tables import TableSet
 from cohortlens.sources.warehouse import publish_table, quote_table_name
 
@@ -122,6 +122,20 @@ def run_churn_risk_scores(spark: SparkSession, tables_dir: str, as_of=SCORED_ON)
     return churn_risk.churn_risk_scores(monthly, add_months(first_of_month(as_of), -1))
 
 
+def run_revenue_by_account_state(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return account_states.revenue_by_account_state(t.revenue_entries, t.account_history, as_of)
+
+
+def run_member_survival(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return survival.member_survival(_ledger(spark, tables_dir, as_of), t.bank_users, t.house_accounts, t.application_sources)
+
+
+def run_churn_drivers(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    return churn_drivers.churn_drivers(_ledger(spark, tables_dir, as_of), TableSet(spark, tables_dir).application_sources)
+
+
 # Report views over the stored ledger, in Spark SQL; ``{table}`` is the ledger.
 CHURN_RATE_VIEW = """
 SELECT month, CAST(avg(churned) AS DOUBLE) AS churn_rate

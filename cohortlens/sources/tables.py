@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "bank_users", "fraud_flags", "account_status", "revenue_entries", "daily_metrics",
     "application_audit", "goals", "goal_transactions", "user_months", "support_calls",
-    "support_messages", "agent_hours", "application_sources", "house_accounts",
+    "support_messages", "agent_hours", "application_sources", "house_accounts", "account_history",
 )
 
 
