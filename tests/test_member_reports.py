@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from cohortlens.operators import account_states, adjusted_readout, churn_drivers, churn_sql, survival
+from cohortlens.operators import account_states, adjusted_readout, churn_drivers, churn_sql, rate_shifts, survival
 from cohortlens.plans import churn_reports
 from tests.conftest import assert_matches_sql
 
@@ -75,3 +75,22 @@ def test_adjusted_readout_is_the_least_squares_fit(spark):
     for part, count in ((table.where("experimental = 1"), 150), (table.where("swipe_vol_before > 1e9"), 0)):
         r = {r.metric: r for r in adjusted_readout.adjusted_readout(part).collect()}["deposits"]
         assert tuple(r)[1:] == (count, None, None, None, None)
+
+
+@pytest.mark.parametrize("size, change", [(10, 0.0), (10, 0.25), (400, 0.0), (400, -0.05)])
+def test_lasting_changes_are_told_from_attacks(spark, size, change):
+    draw = np.random.default_rng(size)
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=k) for k in range(900)]
+    counts = draw.poisson(size, 900) + 1
+    rejected = draw.binomial(counts, np.where(np.arange(900) < 500, 0.2, 0.2 + change))
+    for attack in (100, 101, 400, 780, 781, 782):
+        counts[attack] += 4 * size
+        rejected[attack] += 4 * size
+    rows = [(day, int(n), int(r)) for day, n, r in zip(days, counts, rejected)]
+    table = spark.createDataFrame(rows, "day date, n int, r int").selectExpr("'web' AS channel", "day", "r", "explode(sequence(1, n)) AS k")
+    got = rate_shifts.outcome_rate_shifts(table.selectExpr("channel", "day", "k <= r AS rejected")).collect()
+    assert len(got) == (change != 0)
+    for r in got:
+        start = (r.changed_on - days[0]).days
+        assert abs(start - 500) <= 20
+        assert (r.rate_before, r.rate_after) == pytest.approx((rejected[:start].sum() / counts[:start].sum(), rejected[start:].sum() / counts[start:].sum()))
