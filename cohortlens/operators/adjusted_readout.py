@@ -24,9 +24,11 @@ METRICS = ("avg_balance", "deposits", "swipe_vol", "swipe_count")
 COVARIATES = ("experimental", *[f"{m}_before" for m in METRICS])
 
 
-def members_since(users: DataFrame, fraud_flags: DataFrame, opened_by) -> DataFrame:
-    """Members with an open account, their first one opened by ``opened_by``, who are not on the fraud list."""
-    known = users.where((F.col("num_open_accounts") > 0) & (F.col("first_account_open_date") <= F.lit(to_date_value(opened_by))))
+def members_since(users: DataFrame, fraud_flags: DataFrame, opened_by=None) -> DataFrame:
+    """Members with an open account who are not on the fraud list, their first account opened by ``opened_by`` or whenever."""
+    opened = F.col("first_account_open_date")
+    in_time = opened.isNotNull() if opened_by is None else opened <= F.lit(to_date_value(opened_by))
+    known = users.where((F.col("num_open_accounts") > 0) & in_time & F.col("user_id").isNotNull())
     return known.select("user_id").join(known_fraud_ids(fraud_flags), "user_id", "left_anti")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import experiments as ex
+from cohortlens.operators.adjusted_readout import members_since
+from cohortlens.operators.paired_assignment import paired_assignment
 from cohortlens.session import checkpoint_root, shared_path
 from cohortlens.sources.csv import export_csv
 from cohortlens.sources.tables import TableSet
@@ -176,3 +178,12 @@ def run_experiment_readout(spark: SparkSession, tables_dir: str, assigned_on=ASS
     until = assigned_on + dt.timedelta(days=days)
     touches = ex.recent_touches(inputs.calls(), inputs.messages(), until, days)
     return ex.experiment_readout(ex.experiment_outcomes(roster, inputs.t.daily_metrics, touches, until, days))
+
+
+def run_paired_assignment(spark: SparkSession, tables_dir: str, as_of=AS_OF, seed=SEED) -> DataFrame:
+    """Pairs of all members with an account, one of each in either arm, by what they did in the 90 days before ``as_of``."""
+    t = TableSet(spark, tables_dir)
+    checkpoint_root(spark)
+    members = members_since(t.bank_users, t.fraud_flags).checkpoint()
+    activity = ex.activity_baseline(t.daily_metrics, members, as_of)
+    return paired_assignment(members.join(activity, "user_id", "left").checkpoint(), seed)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from cohortlens.operators import account_states, adjusted_readout, churn_drivers, churn_sql, rate_shifts, survival
+from cohortlens.operators import account_states, adjusted_readout, churn_drivers, churn_sql, paired_assignment, rate_shifts, survival
 from cohortlens.plans import churn_reports
 from tests.conftest import assert_matches_sql
 
@@ -94,3 +94,23 @@ def test_lasting_changes_are_told_from_attacks(spark, size, change):
         start = (r.changed_on - days[0]).days
         assert abs(start - 500) <= 20
         assert (r.rate_before, r.rate_after) == pytest.approx((rejected[:start].sum() / counts[:start].sum(), rejected[start:].sum() / counts[start:].sum()))
+
+
+def test_pairs_are_alike_and_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(paired_assignment, "BLOCK", 256)
+    draw = np.random.default_rng(6)
+    values = np.round(draw.lognormal(3, 1, size=(1001, 2)), 2)
+    rows = [(i, *(None if i % 5 == 0 else float(v) for v in x)) for i, x in enumerate(values)]
+    members = spark.createDataFrame(rows, "user_id long, a double, b double")
+    got = sorted(map(tuple, paired_assignment.paired_assignment(members, 11, ["a", "b"]).collect()))
+    assert got == sorted(map(tuple, paired_assignment.paired_assignment(members.repartition(7), 11, ["a", "b"]).collect()))
+    pairs = {}
+    for user, pair, arm in got:
+        pairs.setdefault(pair, {})[arm] = user
+    assert len(got) == 1000 and len(pairs) == 500 and all(len(p) == 2 and min(p.values()) == k for k, p in pairs.items())
+    filled = np.array([[-1.0 if v is None else v for v in r[1:]] for r in rows])
+    place = np.column_stack([np.searchsorted(np.sort(c), c) / len(c) for c in filled.T])
+    within = np.mean([np.abs(place[p["control"]] - place[p["experimental"]]).sum() for p in pairs.values()])
+    assert within < np.abs(place[:, None] - place).sum(2).mean() / 10
+    for few in (0, 1, 2, 3):
+        assert paired_assignment.paired_assignment(members.limit(few), 11, ["a", "b"]).count() == few // 2 * 2
