@@ -6,8 +6,8 @@ turns them into short vectors.  Every text is read in overlapping windows of
 words, long enough that one holds any passage, and short passages are also looked
 for in shorter windows, where the words around them weigh less; windows whose
 latent vector has a high cosine with a passage's are candidates.  Words that very
-many documents have say little there, so a passage's most telling run of words makes
-a place a candidate too: a word-for-word copy is found whatever its words are.
+many documents have say little there, so a run of words from each passage makes a
+place a candidate too: a word-for-word copy is found whatever its words are.
 A candidate counts if the longest
 common subsequence of words covers most of the passage, so that reworded and
 interrupted copies count too, and if the window has the passage's telling words:
@@ -94,11 +94,11 @@ def latent_basis(passages: DataFrame, terms: int, rank: int, rounds: int = 2, se
     return basis
 
 
-def run_keys(ids: np.ndarray, size: int) -> np.ndarray:
-    """A number for each run of ``size`` words; equal runs have the same one."""
-    keys = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+def run_keys(ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A number for the run of ``size`` words from each of ``starts``; equal runs have the same one."""
+    keys = np.zeros(len(starts), np.uint64)
     for k in range(size):
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + (ids[k:k + len(keys)] + 2).astype(np.uint64)
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + (ids[starts + k] + 2).astype(np.uint64)
         keys ^= keys >> np.uint64(29)
     return keys
 
@@ -111,7 +111,9 @@ class PassageIndex:
     passages: np.ndarray       # unit latent vectors, shortest passage first
     lengths: np.ndarray        # words of each passage
     known: list[tuple[int | None, dict[bytes, int], set[bytes]]]  # item's id, places and telling words of each passage
-    runs: dict[int, tuple[np.ndarray, list[list[tuple[int, int]]]]]  # by size: sorted keys, and (passage, place in it) of each
+    # By size: the words that such runs begin with (a flag each, the last for other words), sorted keys of the
+    # runs, and the (passage, place in it) of each.
+    runs: dict[int, tuple[np.ndarray, np.ndarray, list[list[tuple[int, int]]]]]
 
     def search(self, text: str | None, min_cosine: float, min_coverage: float) -> list[dict]:
         """The items that a text holds, the best passage and window of each."""
@@ -138,12 +140,16 @@ class PassageIndex:
         return float(total @ self.passages[passage] / max(np.linalg.norm(total), 1e-12))
 
     def _equal_runs(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(passage, begin, end) where a passage's most telling run stands, with some words to spare."""
-        for size, (keys, owners) in self.runs.items():
-            found = run_keys(ids, size)
+        """(passage, begin, end) where the run of a passage stands, with some words to spare."""
+        for size, (first, keys, owners) in self.runs.items():
+            starts = np.flatnonzero(first[ids[:max(0, len(ids) - size + 1)]])
+            if not len(starts):
+                continue
+            found = run_keys(ids, starts, size)
             at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-            for start in np.flatnonzero(keys[at] == found).tolist():
-                for p, place in owners[at[start]]:
+            same = np.flatnonzero(keys[at] == found)
+            for start, key in zip(starts[same].tolist(), at[same].tolist()):
+                for p, place in owners[key]:
                     length = int(self.lengths[p])
                     spare = length // 4
                     yield p, max(0, start - place - spare), start - place + length + spare
@@ -157,32 +163,34 @@ class PassageIndex:
         for half in HALVES:
             # Half windows first; each window is two of them.
             at = at // (half if half == HALVES[0] else 2)
-            first = np.flatnonzero(np.diff(at, prepend=-1))
+            first = np.append(0, np.flatnonzero(at[1:] != at[:-1]) + 1)
             sums, at = np.add.reduceat(sums, first), at[first]
             fitting = self.passages[:np.searchsorted(self.lengths, half, "right")]
             if not len(fitting):
                 continue
             windows = sums.copy()
-            joined = np.flatnonzero(np.diff(at) == 1)
+            joined = np.flatnonzero(at[1:] - at[:-1] == 1)
             windows[joined] += sums[joined + 1]
-            norms = np.linalg.norm(windows, axis=1)
-            cosines = (windows / np.maximum(norms, 1e-12)[:, None]) @ fitting.T
-            for w, p in zip(*np.nonzero(cosines >= min_cosine)):
-                # The passage may begin in a half without known terms, so the window is widened by its length.
-                begin, size = int(at[w]) * half, int(self.lengths[p])
-                yield int(p), max(0, begin - size), begin + 2 * half + size, float(cosines[w, p])
+            norms = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+            cosines = windows @ fitting.T / np.maximum(norms, 1e-12)[:, None]
+            w, p = np.nonzero(cosines >= min_cosine)
+            # The passage may begin in a half without known terms, so the window is widened by its length.
+            begin, size = at[w] * half, self.lengths[p]
+            yield from zip(p.tolist(), np.maximum(begin - size, 0).tolist(), (begin + 2 * half + size).tolist(), cosines[w, p].tolist())
 
 
 def telling_runs(passages: list[list[bytes]], words: dict[bytes, int], idf: dict[bytes, float]) -> dict:
-    """For each size of run the sorted keys and owners of the passages' most telling runs, one a passage."""
+    """:attr:`PassageIndex.runs` of the passages, one run for each."""
     owners: dict[int, dict[int, list[tuple[int, int]]]] = {}
+    first = {size: np.zeros(len(words) + 1, bool) for size in range(1, RUN + 1)}
     for p, passage in enumerate(passages):
         size = min(RUN, len(passage))
-        told = np.convolve([idf[w] for w in passage], np.ones(size), "valid")
-        place = int(np.argmax(told))
-        key = int(run_keys(np.array([words[w] for w in passage[place:place + size]]), size)[0])
-        owners.setdefault(size, {}).setdefault(key, []).append((p, place))
-    return {size: (np.array(sorted(found), np.uint64), [found[k] for k in sorted(found)]) for size, found in owners.items()}
+        # A run that begins with a rare word can begin in few places of a text.
+        place = int(np.argmax([idf[w] for w in passage[:len(passage) - size + 1]]))
+        ids = np.array([words[w] for w in passage[place:place + size]])
+        first[size][ids[0]] = True
+        owners.setdefault(size, {}).setdefault(int(run_keys(ids, np.zeros(1, np.int64), size)[0]), []).append((p, place))
+    return {size: (first[size], np.array(sorted(found), np.uint64), [found[k] for k in sorted(found)]) for size, found in owners.items()}
 
 
 def build_index(spark: SparkSession, items: list[tuple[int | None, list[bytes]]], n: int, seen: dict[bytes, int]) -> PassageIndex:
