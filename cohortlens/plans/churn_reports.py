@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.time import add_months, first_of_month
-from cohortlens.operators import account_states, churn, churn_drivers, churn_revisions, churn_risk, survival
+from cohortlens.operators import account_states, churn, churn_drivers, churn_revisions, churn_risk, revenue_forecast, survival
 from cohortlens.sources.tables import TableSet
 from cohortlens.sources.warehouse import publish_table, quote_table_name
 
@@ -136,6 +136,13 @@ def run_churn_drivers(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
     return churn_drivers.churn_drivers(_ledger(spark, tables_dir, as_of), TableSet(spark, tables_dir).application_sources)
 
 
+def run_revenue_forecast(spark: SparkSession, tables_dir: str, start=SCORED_ON) -> DataFrame:
+    """Whole planning job: the quarter from ``start`` on, from nothing dated later."""
+    t = TableSet(spark, tables_dir)
+    monthly = revenue_forecast.channel_months(t.revenue_entries, t.bank_users, t.house_accounts, t.application_sources, first_of_month(start))
+    return revenue_forecast.revenue_forecast(monthly, start)
+
+
 # Report views over the stored ledger, in Spark SQL; ``{table}`` is the ledger.
 CHURN_RATE_VIEW = """
 SELECT month, CAST(avg(churned) AS DOUBLE) AS churn_rate

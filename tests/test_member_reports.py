@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from cohortlens.operators import account_states, adjusted_readout, churn_drivers, churn_sql, paired_assignment, rate_shifts, survival
+from cohortlens.operators import account_states, adjusted_readout, churn_drivers, churn_sql, paired_assignment, rate_shifts, revenue_forecast, survival
 from cohortlens.plans import churn_reports
 from tests.conftest import assert_matches_sql
 
@@ -114,3 +114,32 @@ def test_pairs_are_alike_and_do_not_depend_on_partitions(spark, monkeypatch):
     assert within < np.abs(place[:, None] - place).sum(2).mean() / 10
     for few in (0, 1, 2, 3):
         assert paired_assignment.paired_assignment(members.limit(few), 11, ["a", "b"]).count() == few // 2 * 2
+
+
+def test_forecast_continues_the_trend_and_ranges_hold(spark):
+    draw = np.random.default_rng(9)
+    months = [dt.date(2021 + k // 12, k % 12 + 1, 1) for k in range(45)]
+    rows = [(f"c{c}", m, 1000.0 + 20 * k + float(draw.normal(0, 30))) for c in range(40) for k, m in enumerate(months[:42])]
+    # One channel is new, and one had no entries for a while.
+    rows += [("new", months[41], 70.0)] + [("gap", months[k], 10.0) for k in (0, 1, 41)]
+    table = spark.createDataFrame(rows, "channel string, month date, revenue_est double").repartition(5)
+    got = revenue_forecast.revenue_forecast(table, months[42]).toPandas()
+    assert len(got) == 42 * 3 and got.notna().all(axis=None) and ((got.low <= got.revenue_est) & (got.revenue_est <= got.high)).all()
+    known = got[got.channel.str.startswith("c")]
+    truth = np.array([1000.0 + 20 * months.index(m) for m in known["month"]])
+    assert np.abs(known.revenue_est - truth).mean() < 30
+    later = truth + draw.normal(0, 30, len(truth))
+    assert 0.8 < ((known.low <= later) & (later <= known.high)).mean()
+    assert (known.high - known.low).max() < 250
+    assert got[got.channel == "new"].revenue_est.tolist() == [70.0] * 3
+
+
+def test_forecast_uses_nothing_later(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from cohortlens.sources.tables import TableSet
+    t, start = TableSet(spark, odd_dir), dt.date(2024, 10, 1)
+    early = t.revenue_entries.where(F.col("date") < F.lit(start))
+    users = t.bank_users.where(F.col("customer_created_date") < F.lit(start))
+    whole, cut = (revenue_forecast.revenue_forecast(revenue_forecast.channel_months(e, u, t.house_accounts, t.application_sources, start), start)
+                  for e, u in ((t.revenue_entries, t.bank_users), (early, users)))
+    assert sorted(whole.collect()) == sorted(cut.collect())
