@@ -179,12 +179,18 @@ FROM {table} GROUP BY month
 """
 
 
-def _summary_view(rate: str, status: str, revenue: str) -> str:
-    return f"""
-SELECT r.month, r.churn_rate, s.new_customers, s.retained_customers, s.churned_customers,
-       s.dormant_customers, b.revenue_est, b.retained_revenue_est, b.new_revenue,
-       b.expansion_revenue, b.churn_revenue
-FROM {rate} r JOIN {status} s ON r.month = s.month JOIN {revenue} b ON r.month = b.month
+# All of the above from one scan: the ledger has one row for each user and month.
+CHURN_SUMMARY_VIEW = """
+SELECT month,
+       CAST(avg(churned) FILTER (WHERE status <> 'dormant') AS DOUBLE) AS churn_rate,
+       count_if(status = 'new') AS new_customers, count_if(status = 'in use') AS retained_customers,
+       count_if(status = 'churned') AS churned_customers, count_if(status = 'dormant') AS dormant_customers,
+       CAST(sum(revenue_est) AS DECIMAL(38,2)) AS revenue_est,
+       CAST(sum(retained_revenue_est) AS DECIMAL(38,2)) AS retained_revenue_est,
+       CAST(coalesce(sum(revenue_est) FILTER (WHERE revenue_category = 'new revenue'), 0) AS DECIMAL(38,2)) AS new_revenue,
+       CAST(coalesce(sum(delta_revenue_est) FILTER (WHERE revenue_category = 'expansion revenue'), 0) AS DECIMAL(38,2)) AS expansion_revenue,
+       CAST(coalesce(sum(delta_revenue_est) FILTER (WHERE revenue_category = 'churn revenue'), 0) AS DECIMAL(38,2)) AS churn_revenue
+FROM {table} GROUP BY month HAVING count_if(status <> 'dormant') > 0
 """
 
 
@@ -198,17 +204,7 @@ def run_churn_report_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     """
     t = TableSet(spark, tables_dir)
     ledger = churn.build_ledger(t.revenue_entries, t.account_status, as_of)
-    rate, status, revenue, summary = (f"{table}_rate", f"{table}_status", f"{table}_revenue",
-                                      f"{table}_summary")
-    views = {
-        rate: CHURN_RATE_VIEW,
-        status: CHURN_STATUS_VIEW,
-        revenue: REVENUE_BRIDGE_VIEW,
-    }
-    spark.sql(f"DROP VIEW IF EXISTS {quote_table_name(summary)}")
-    publish_table(ledger, table, bucket_by="user_id", buckets=buckets,
-                  sort_by=["user_id", "month"], views=views)
-    spark.sql(f"CREATE VIEW {quote_table_name(summary)} AS "
-              + _summary_view(quote_table_name(rate), quote_table_name(status),
-                              quote_table_name(revenue)))
-    return spark.table(quote_table_name(summary))
+    views = {f"{table}_rate": CHURN_RATE_VIEW, f"{table}_status": CHURN_STATUS_VIEW, f"{table}_revenue": REVENUE_BRIDGE_VIEW,
+             f"{table}_summary": CHURN_SUMMARY_VIEW}
+    publish_table(ledger, table, bucket_by="user_id", buckets=buckets, sort_by=["user_id", "month"], views=views)
+    return spark.table(quote_table_name(f"{table}_summary"))
