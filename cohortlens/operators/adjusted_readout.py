@@ -84,8 +84,8 @@ def adjusted_readout(rows: DataFrame) -> DataFrame:
     long = rows.select(*[F.col(c).cast("double").alias(c) for c in COVARIATES], outcome.alias("o")).select(*COVARIATES, "o.*")
     long = long.where(F.col("outcome").isNotNull()).checkpoint()
     names = [*COVARIATES, "outcome"]
-    arm = lambda value: F.avg(F.when(F.col("experimental") == value, F.col("outcome")))
-    means = long.groupBy("metric").agg(F.count(F.lit(1)).alias("members"), (arm(1) - arm(0)).alias("difference"),
+    experimental, control = (F.avg(F.when(F.col("experimental") == arm, F.col("outcome"))) for arm in (1, 0))
+    means = long.groupBy("metric").agg(F.count(F.lit(1)).alias("members"), (experimental - control).alias("difference"),
                                        *[F.avg(c).alias(f"mean_{c}") for c in names]).checkpoint()
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     centred = [F.col(c) - F.col(f"mean_{c}") for c in names]
