@@ -1,11 +1,16 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Each vector is described by its nearest reference points (pivots), nearest
-first.  Vectors with a high cosine have nearly the same view of the pivots, so
-candidates are read from inverted lists: the list of a pivot holds the vectors
-that have it among their nearest, and one shared pivot makes two vectors
-candidates.  Asking for more would lose links as the pivots grow in number.
-Candidates are then compared by their cosine in double precision.
+Each vector is described by the order of its ``VIEW`` nearest reference points
+(pivots).  Vectors with a high cosine have nearly the same view of the pivots.
+The first ``NEAREST`` of the order place a vector in the inverted lists of these
+pivots.  Two vectors of a list are candidates if their whole views share at least
+``SHARED`` pivots, the list's own included.  Candidates are then compared by
+their cosine in double precision.
+
+So that few others are compared, a long list is read by second pivots: only
+vectors that also have another pivot in common meet.  Where this saves nothing,
+the cosines of the whole list come from one matrix product, and the shared pivots
+are counted for those that are high enough; the links are the same.
 
 Equal vectors are indexed once.  A pair counts only in the first list that holds
 both, and a list returns sums and a spanning forest, never its pairs.  Lists
@@ -30,8 +35,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm.common import broadcast_if_small, saved
 from cohortlens.llm.components import connected_components, key_runs, merge_labels
 
-NEAREST = 6
+NEAREST, VIEW, SHARED = 6, 12, 2
 BLOCK = 4096
+# Reading one more part of a list takes about as long as this many comparisons.
+PART_COST = 1000
 PIVOTS = (64, 16384)
 
 
@@ -57,7 +64,7 @@ def nearest_pivots(vectors: pd.Series, pivots: np.ndarray, count: int) -> np.nda
     return np.argsort(-seen, axis=1, kind="stable")[:, :count].astype(np.int32)
 
 
-def _post(pivots: np.ndarray, count: int):
+def _post(pivots: np.ndarray):
     """Rows (list, code, weight, view, vector) for the inverted lists of each batch."""
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -67,35 +74,70 @@ def _post(pivots: np.ndarray, count: int):
                     # No pivot has so many components: one list takes all of that size.
                     yield rows.assign(list=-size, view=[np.zeros(0, np.int32)] * len(rows))
                     continue
-                view = np.sort(nearest_pivots(rows["vector"], pivots, count), axis=1)
-                for pivot in view.T:
+                view = nearest_pivots(rows["vector"], pivots, VIEW)
+                for pivot in view[:, :NEAREST].T:
                     yield rows.assign(list=pivot.astype(np.int64), view=list(view))
 
     return post
 
 
+def shared_pivots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row of ``a`` which of its pivots stand in the same row of ``b``."""
+    shared = np.zeros(a.shape, bool)
+    for column in b.T:
+        shared |= a == column[:, None]
+    return shared
+
+
+def list_parts(view: np.ndarray, key: int) -> list[tuple[int | None, np.ndarray]]:
+    """The members of the list ``key`` by each second pivot in their views, or all at once as (None, members)."""
+    whole = [(None, np.arange(len(view)))]
+    if view.shape[1] < SHARED:
+        return whole
+    member, second = np.repeat(whole[0][1], view.shape[1]), view.ravel()
+    member, second = member[second != key], second[second != key]
+    by = np.argsort(second, kind="stable")
+    cuts = np.flatnonzero(np.diff(second[by])) + 1
+    sizes = np.diff([0, *cuts, len(by)])
+    if (sizes[sizes > 1] ** 2 + PART_COST).sum() >= len(view) ** 2:
+        return whole
+    return [(int(second[part[0]]), member[part]) for part in np.split(by, cuts) if len(part) > 1]
+
+
 def _compare(min_cosine: float):
+    def high_cosines(unit: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        there = unit[members].T
+        for at in range(0, len(members), 256):
+            i, j = np.nonzero(unit[members[at:at + 256]] @ there >= min_cosine)
+            later = i + at < j
+            for k in range(0, int(later.sum()), 1 << 18):
+                yield members[i[later][k:k + (1 << 18)] + at], members[j[later][k:k + (1 << 18)]]
+
     def linked(rows: pd.DataFrame) -> pd.DataFrame | None:
         unit, weight, part = _directions(rows["vector"]), rows["weight"].to_numpy(), rows["part"].to_numpy()
         view, key = np.stack(rows["view"].to_numpy()), rows["list"].iloc[0]
-        block = rows["block"].iloc[0]
-        across = rows["other"].iloc[0] != block
-        # Vectors that also share a pivot before this one are counted in its list.
-        before, other_before = np.where(view < key, view, -1), np.where(view < key, view, -2)
+        across = rows["other"].iloc[0] != rows["block"].iloc[0]
         labels, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for at in range(0, len(rows), 256):
-            i, j = np.nonzero(unit[at:at + 256] @ unit.T >= min_cosine)
-            i += at
-            ok = i < j
-            if across:
-                ok &= part[i] != part[j]
-            i, j = i[ok], j[ok]
-            if key >= 0 and len(i):
-                first = ~(before[i][:, :, None] == other_before[j][:, None, :]).any((1, 2))
-                i, j = i[first], j[first]
-            np.add.at(links, i, weight[j])
-            np.add.at(links, j, weight[i])
-            labels = merge_labels(labels, i, j)
+        for second, members in list_parts(view, key):
+            for i, j in high_cosines(unit, members):
+                if across:
+                    apart = part[i] != part[j]
+                    i, j = i[apart], j[apart]
+                if key >= 0 and len(i):
+                    # Vectors that also meet in the list of a smaller pivot are counted there.
+                    near = view[i, :NEAREST]
+                    new = ~(shared_pivots(near, view[j, :NEAREST]) & (near < key)).any(1)
+                    i, j = i[new], j[new]
+                    shared = shared_pivots(view[i], view[j])
+                    if second is None:
+                        ok = shared.sum(1) >= min(SHARED, view.shape[1])
+                    else:
+                        ok = ~(shared & (view[i] != key) & (view[i] < second)).any(1)
+                    i, j = i[ok], j[ok]
+                if len(i):
+                    np.add.at(links, i, weight[j])
+                    np.add.at(links, j, weight[i])
+                    labels = merge_labels(labels, i, j)
         found = links > 0
         if not found.any():
             return None
@@ -112,7 +154,7 @@ def _compare(min_cosine: float):
     return compare
 
 
-def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.9, nearest: int = NEAREST) -> DataFrame:
+def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     """For every row of ``rows`` (vec_id, embedding) vec_id, n_links, component_id and kept."""
     vector = F.col("embedding").cast("array<double>")
     usable = F.coalesce(
@@ -135,7 +177,7 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.9, nearest: in
     else:
         pivots = np.zeros((0, 0))
     posted = saved(classes.select("code", "vector", "weight").mapInPandas(
-        _post(pivots, nearest), "code long, vector array<double>, weight long, list long, view array<int>"))
+        _post(pivots), "code long, vector array<double>, weight long, list long, view array<int>"))
     long = (posted.groupBy(F.col("list").alias("l")).count().filter(F.col("count") > BLOCK)
             .select("l", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     part = F.pmod("code", F.coalesce("blocks", F.lit(1))).cast("int")

@@ -95,13 +95,43 @@ def test_most_links_in_a_large_group_of_near_copies_are_found(spark):
     assert (links <= near).all() and links.sum() >= 0.95 * near.sum()
 
 
-def test_links_near_the_threshold_are_found_with_many_pivots(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "PIVOTS", (1024, 1024))
+@pytest.mark.parametrize("pivots, least", [(1024, 0.95), (16384, 0.9)])
+def test_links_near_the_threshold_are_found_with_many_pivots(spark, monkeypatch, pivots, least):
+    monkeypatch.setattr(vectors, "PIVOTS", (pivots, pivots))
     draw = np.random.default_rng(9)
     a, b = np.linalg.qr(draw.normal(size=(3000, 64, 2)))[0].transpose(2, 0, 1)
-    rows = np.concatenate([a, 0.901 * a + (1 - 0.901 ** 2) ** 0.5 * b])
+    rows = np.concatenate([a, 0.901 * a + (1 - 0.901 ** 2) ** 0.5 * b, draw.normal(size=(pivots - 1000, 64))])
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
-    assert vectors.near_duplicate_vectors(table).filter("n_links > 0").count() >= 0.95 * len(rows)
+    assert vectors.near_duplicate_vectors(table).filter("vec_id < 6000 and n_links > 0").count() >= least * 6000
+
+
+def test_a_list_read_by_second_pivots_has_the_same_links(monkeypatch):
+    draw = np.random.default_rng(11)
+    rows = draw.normal(size=(1500, 64))
+    rows[500:900] = rows[:400] + draw.normal(size=(400, 64)) * 0.2
+    rows[900:1000] = rows[0] + draw.normal(size=(100, 64)) * 0.2
+    pivots = rows[1000:1200] / np.linalg.norm(rows[1000:1200], axis=1)[:, None]
+    table = pd.DataFrame({"vector": list(rows), "code": np.arange(len(rows)), "weight": 1 + np.arange(len(rows)) % 3})
+    posted = pd.concat(vectors._post(pivots)([table])).assign(part=0, block=0, other=0)
+    posted = posted.assign(run=posted["list"]).sort_values(["run", "code"], ignore_index=True)
+    results, parts = [], []
+    for cost in (0, 10 ** 12):
+        monkeypatch.setattr(vectors, "PART_COST", cost)
+        results.append(pd.concat(vectors._compare(0.9)([posted])).groupby("code")["links"].sum())
+        parts.append(sum(len(vectors.list_parts(np.stack(one["view"]), key)) for key, one in posted.groupby("run")))
+    assert results[0].equals(results[1]) and len(results[0]) > 500 and parts[0] > parts[1]
+
+
+def test_previous_factors_match_brute_force():
+    draw = np.random.default_rng(13)
+    docs = [bytes(draw.choice([97, 98, 255], 60).astype(np.uint8)) * 3 for _ in range(6)]
+    docs += [docs[0][20:90] + docs[1], docs[3], b"a" * 200, b"a" * 90]
+    raw, length = b"".join(docs), 30
+    order = np.repeat([5, 2 ** 62, 9, 1, 7, 3, 8, 4, 4, 6], [len(d) for d in docs])
+    ends = np.cumsum([len(d) for d in docs])
+    at = np.concatenate([np.arange(end - len(d), end - length + 1) for d, end in zip(docs, ends)])
+    want = [any(raw[i:i + length] == raw[j:j + length] and order[j] < order[i] for j in at) for i in at]
+    assert repeats.earlier_matches(raw, at, order[at], length).tolist() == want and 0 < sum(want) < len(want)
 
 
 def brute_repeats(rows, length=50):
