@@ -1,9 +1,9 @@
 """Removing long byte strings that an earlier document already has.
 
-Suffix-array dedup: in the order of suffixes, those that share their first
-``length`` bytes stand together, and a suffix has an earlier match of that length
-exactly if a smaller position stands next to it among them.  Bytes under such a
-match go; the first document keeps its copy.
+Suffix-array dedup: in the order of suffixes, the longest match that a suffix has
+at a smaller position is with the previous or the next suffix that stands at one.
+Where this longest previous factor has ``length`` bytes or more, the bytes under
+it go; the first document keeps its copy.
 
 No machine sorts all suffixes.  Each window of ``length`` bytes has a smallest
 hash among the short grams inside it, and equal windows have the same one.  The
@@ -13,13 +13,11 @@ texts are saved in packs, and three passes follow:
    other documents have too; windows of all other grams have no match;
 2. the remaining windows are dealt by their gram to buckets in which equal ones
    meet, neighbours with the same gram travelling as one string, and each bucket
-   orders its own windows and finds those with an earlier match;
+   sorts its suffixes and finds those with a previous factor that is long enough;
 3. the packs get the spans back and drop them.
 
-Only equality over the whole window matters, so windows are ordered by a hash of
-their bytes; the bytes themselves are compared too, and order the windows if two
-hashes ever clash.  Of strings that documents of one pack share, the pack sends
-one copy, so a passage that very many documents hold is combined before it moves.
+Of strings that documents of one pack share, the pack sends one copy, so a passage
+that very many documents hold is combined before it moves.
 
 Texts are compared as UTF-8 bytes, null as the empty text.  Shorter ones than a
 window stay whole.  Rows with the same doc_id never shorten each other; rows
@@ -203,21 +201,43 @@ def _send_windows(length: int, gram_buckets: int, buckets: int):
     return send
 
 
+def _with_company(hashed: np.ndarray) -> np.ndarray:
+    """The places of ``hashed`` without most of those whose value stands there only once."""
+    slot = (hashed >> np.uint64(62 - len(hashed).bit_length())).astype(np.int64)
+    last = np.zeros(int(slot.max()) + 1, np.int32)
+    last[slot] = np.arange(len(slot), dtype=np.int32)
+    crowded = np.zeros(len(last), bool)
+    crowded[slot[last[slot] != np.arange(len(slot))]] = True
+    return np.flatnonzero(crowded[slot])
+
+
 def earlier_matches(raw: bytes, at: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Whether the window at each position also starts in a document of smaller order."""
+    """Whether the longest previous factor of the suffix at each position has ``length`` bytes or more.
+
+    A suffix's place is the ``order`` of its document.  In suffix order, its longest match at a smaller
+    place is with the previous or the next suffix that has one.  Suffixes are sorted by their first
+    ``length`` bytes, as longer matches count no more; those without an equal hash match nothing and
+    are left out.
+    """
+    found = np.zeros(len(at), bool)
     eights = _eights(raw)
-    hashed = _hashes(eights, at, len(at), length)
-    suffixes = np.argsort(hashed)
-    ranked = hashed[suffixes]
-    new = np.append(True, ranked[1:] != ranked[:-1])
-    here, before = at[suffixes[1:][~new[1:]]], at[suffixes[:-1][~new[1:]]]
-    if any((eights[here + o] != eights[before + o]).any() for o in _offsets(length)):
-        columns = [eights[at + o] for o in _offsets(length)]
-        suffixes = np.lexsort(columns)
-        new = np.append(True, np.any([c[suffixes[1:]] != c[suffixes[:-1]] for c in columns], axis=0))
-    least = np.minimum.reduceat(order[suffixes], np.flatnonzero(new))
-    found = np.empty(len(at), bool)
-    found[suffixes] = least[np.cumsum(new) - 1] < order[suffixes]
+    some = _with_company(_hashes(eights, at, len(at), length))
+    if not len(some):
+        return found
+    columns = [eights[at[some] + o].byteswap() for o in _offsets(length)]
+    suffixes = np.lexsort(columns[::-1])
+    differs = np.zeros(len(some) - 1, bool)
+    for column in columns:
+        ranked = column[suffixes]
+        differs |= ranked[1:] != ranked[:-1]
+    # Neighbours that share fewer bytes part the order; no smaller place is seen across such a border.
+    stretch = np.append(0, np.cumsum(differs))
+    places, place = np.unique(order[some[suffixes]], return_inverse=True)
+    falling = (stretch[-1] - stretch) * len(places) + place
+    rising = stretch * len(places) + place
+    previous_smaller = np.minimum.accumulate(falling) < falling
+    next_smaller = np.minimum.accumulate(rising[::-1])[::-1] < rising
+    found[some[suffixes]] = previous_smaller | next_smaller
     return found
 
 
