@@ -214,30 +214,41 @@ def _with_company(hashed: np.ndarray) -> np.ndarray:
 def earlier_matches(raw: bytes, at: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Whether the longest previous factor of the suffix at each position has ``length`` bytes or more.
 
-    A suffix's place is the ``order`` of its document.  In suffix order, its longest match at a smaller
+    A suffix's place is the ``order`` of its document, counted from 0 among those at hand.  In suffix order, its longest match at a smaller
     place is with the previous or the next suffix that has one.  Suffixes are sorted by their first
-    ``length`` bytes, as longer matches count no more; those without an equal hash match nothing and
-    are left out.
+    ``length`` bytes, as longer matches count no more; equal ones are sorted as one, and those without
+    an equal hash match nothing and are left out.
     """
     found = np.zeros(len(at), bool)
     eights = _eights(raw)
-    some = _with_company(_hashes(eights, at, len(at), length))
+    hashed = _hashes(eights, at, len(at), length)
+    some = _with_company(hashed)
+    some = some[np.argsort(hashed[some])]
+    again = np.diff(hashed[some]) == 0
+    again = np.append(again, False) | np.append(False, again) if len(some) else np.zeros(0, bool)
+    some = some[again]
     if not len(some):
         return found
-    columns = [eights[at[some] + o].byteswap() for o in _offsets(length)]
-    suffixes = np.lexsort(columns[::-1])
-    differs = np.zeros(len(some) - 1, bool)
+    first = np.append(True, np.diff(hashed[some]) != 0)
+    same = np.flatnonzero(~first)
+    if any((eights[at[some[same]] + o] != eights[at[some[same - 1]] + o]).any() for o in _offsets(length)):
+        first[:] = True  # Two texts have one hash: sort every suffix by itself.
+    columns = [eights[at[some[first]] + o].byteswap() for o in _offsets(length)]
+    ranked = np.lexsort(columns[::-1])
+    differs = np.zeros(len(ranked) - 1, bool)
     for column in columns:
-        ranked = column[suffixes]
-        differs |= ranked[1:] != ranked[:-1]
+        differs |= np.diff(column[ranked]) != 0
+    stretch = np.empty(len(ranked), np.int64)
+    stretch[ranked] = np.append(0, np.cumsum(differs))
+    stretch = stretch[np.cumsum(first) - 1]
+    suffixes = np.argsort(stretch)
+    some, stretch = some[suffixes], stretch[suffixes]
     # Neighbours that share fewer bytes part the order; no smaller place is seen across such a border.
-    stretch = np.append(0, np.cumsum(differs))
-    places, place = np.unique(order[some[suffixes]], return_inverse=True)
-    falling = (stretch[-1] - stretch) * len(places) + place
-    rising = stretch * len(places) + place
+    step = int(order.max()) + 1
+    falling, rising = (stretch[-1] - stretch) * step + order[some], stretch * step + order[some]
     previous_smaller = np.minimum.accumulate(falling) < falling
     next_smaller = np.minimum.accumulate(rising[::-1])[::-1] < rising
-    found[some[suffixes]] = previous_smaller | next_smaller
+    found[some] = previous_smaller | next_smaller
     return found
 
 
@@ -253,7 +264,7 @@ def _match(length: int):
             first = np.cumsum(count + np.int64(length - 1)) - count - (length - 1)
             run = np.repeat(np.arange(len(count)), count)
             step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-            gone = np.flatnonzero(earlier_matches(raw, first[run] + step, order[run], length))
+            gone = np.flatnonzero(earlier_matches(raw, first[run] + step, np.unique(order, return_inverse=True)[1][run], length))
             if len(gone):
                 new = np.append(True, (np.diff(gone) > 1) | (np.diff(run[gone]) > 0))
                 a, b = gone[new], gone[np.append(new[1:], True)]

@@ -122,12 +122,15 @@ def test_a_list_read_by_second_pivots_has_the_same_links(monkeypatch):
     assert results[0].equals(results[1]) and len(results[0]) > 500 and parts[0] > parts[1]
 
 
-def test_previous_factors_match_brute_force():
+@pytest.mark.parametrize("clashing", [False, True])
+def test_previous_factors_match_brute_force(monkeypatch, clashing):
+    if clashing:
+        monkeypatch.setattr(repeats, "_hashes", lambda eights, at, size, length: np.full(size, 7, np.uint64))
     draw = np.random.default_rng(13)
     docs = [bytes(draw.choice([97, 98, 255], 60).astype(np.uint8)) * 3 for _ in range(6)]
     docs += [docs[0][20:90] + docs[1], docs[3], b"a" * 200, b"a" * 90]
     raw, length = b"".join(docs), 30
-    order = np.repeat([5, 2 ** 62, 9, 1, 7, 3, 8, 4, 4, 6], [len(d) for d in docs])
+    order = np.repeat([5, 0, 8, 1, 7, 3, 2, 4, 4, 6], [len(d) for d in docs])
     ends = np.cumsum([len(d) for d in docs])
     at = np.concatenate([np.arange(end - len(d), end - length + 1) for d, end in zip(docs, ends)])
     want = [any(raw[i:i + length] == raw[j:j + length] and order[j] < order[i] for j in at) for i in at]
