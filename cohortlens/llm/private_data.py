@@ -37,12 +37,12 @@ _CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 STRICT = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}
 
-# What a looser form needs in a text, and its pattern.
+# What every match of a looser form holds, as that is quicker to look for, and its pattern.
 LOOSE = {
-    "email": (r"(?i)[(\[]at[)\]]",
-              r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[a-z0-9-]{1,63}+(?: ?(?:\.|[(\[]dot[)\]]) ?[a-z0-9-]{1,63}+){1,8}+"),
+    "email": (r"(?i)@|[(\[]at[)\]]",
+              r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[a-z0-9-]{1,63}+(?: ?(?:\.|[(\[]dot[)\]]) ?[a-z0-9-]{1,63}+)++"),
     "ip": (r"[0-9]\.[0-9]", r"(?<![0-9.])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}+(?![0-9.]*[0-9])"),
-    "card": (r"[0-9]{4}", r"(?<![0-9A-Za-z.])[0-9](?:[ .-]?[0-9]){11,18}(?![0-9A-Za-z])"),
+    "card": (r"[0-9][ .-]?[0-9]", r"(?<![0-9A-Za-z.])[0-9](?:[ .-]?[0-9]){11,18}(?![0-9A-Za-z])"),
     "phone": (r"[0-9]{3}[ .-][0-9]{3,4}", r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3} ?)?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])"),
 }
 _HINTS = r"(?i)(?:mail|contact|call|phone|tel|fax|mobile|card|visa|pay|host|server|ip|addr)"

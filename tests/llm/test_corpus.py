@@ -52,6 +52,16 @@ def test_private_data_in_a_text_of_very_many_matches(spark):
     assert got[1][1] == got[1][0].count(",") + 1
 
 
+def test_every_looser_form_is_a_candidate(spark):
+    # Addresses and numbers are made up for the test.
+    texts = {"email": ["ann @ mail.example", "ann(at)mail(dot)example", "ann @ " + "a." * 11 + "example"],
+             "ip": ["10.1.2.3"], "card": ["44.93.75.95.88.80.85.16", "449 375 958 880 851 6"], "phone": ["579 555 0001", "(579) 555-0001"]}
+    for kind, values in texts.items():
+        docs = spark.createDataFrame([(v,) for v in values], "text string")
+        found = docs.select("text", F.transform(private_data._candidates(F.col("text"), kind), lambda s: F.struct(s["start"], s["end"])))
+        assert [[tuple(s) for s in spans] for _, spans in found.collect()] == [[(0, len(v))] for v in values]
+
+
 def test_sums_of_arrays(spark):
     from itertools import accumulate
     rows = [(list(range(n)),) for n in (0, 1, 255, 256, 257, 1000)]
