@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import as_col, month_start
+from cohortlens.operators.churn import unique_entries
 
 
 def state_days(account_history: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def revenue_by_account_state(revenue_entries: DataFrame, account_history: DataFr
     so far, so no entry is compared with a range of changes, and a house account
     with very many entries has no more rows than days.
     """
-    entries = (revenue_entries.where(F.col("date") < month_start(as_col(as_of)))
-               .select("entry_id", "user_id", "date", "revenue_est").dropDuplicates(["entry_id"]))
+    entries = unique_entries(revenue_entries.where(F.col("date") < month_start(as_col(as_of)))
+                             .select("entry_id", "user_id", "date", "revenue_est"))
     earned = entries.groupBy("user_id", "date").agg(F.sum("revenue_est").alias("revenue_est")).withColumn("has_entry", F.lit(True))
     days = earned.unionByName(state_days(account_history), allowMissingColumns=True)
     # On the day of a change its state comes before the entries.

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ordinal import ranged_ordinal
+from cohortlens.functions.spreading import spread
 from cohortlens.functions.time import add_months, as_col, month_start
 
 LEDGER_COLUMNS = (
@@ -62,6 +63,15 @@ def closed_accounts(account_status: DataFrame, state: str = "retired") -> DataFr
             .dropDuplicates(["user_id", "month"]))
 
 
+def unique_entries(entries: DataFrame) -> DataFrame:
+    """Each ``entry_id`` once.
+
+    The rows are dealt out first: hardly any are copies, so a search for copies
+    before that would keep whole input splits in memory and remove little.
+    """
+    return spread(entries, "entry_id").dropDuplicates(["entry_id"])
+
+
 def monthly_revenue(revenue_entries: DataFrame, as_of) -> DataFrame:
     """Revenue per (user_id, month), leaving out the unfinished month of ``as_of``.
 
@@ -70,10 +80,9 @@ def monthly_revenue(revenue_entries: DataFrame, as_of) -> DataFrame:
     a month whose entries are all null sums to null.
     """
     cutoff = month_start(as_col(as_of))
-    entries = (revenue_entries
-               .where(F.col("date") < cutoff)
-               .select("entry_id", "user_id", "date", "revenue_est")
-               .dropDuplicates(["entry_id"]))
+    entries = unique_entries(revenue_entries
+                             .where(F.col("date") < cutoff)
+                             .select("entry_id", "user_id", "date", "revenue_est"))
     return (entries
             .groupBy(month_start(F.col("date")).alias("month"), F.col("user_id"))
             .agg(F.sum("revenue_est").alias("revenue_est"))
@@ -91,7 +100,7 @@ def rolling_revenue(monthly: DataFrame, closures: DataFrame, periods: int = 3) -
     w = _user_window()
     frame = w.rowsBetween(-(periods - 1), 0)
     flags = closures.select("user_id", "month", F.col("closed").alias("_closed"))
-    joined = monthly.join(flags, ["user_id", "month"], "left")
+    joined = spread(monthly.join(flags, ["user_id", "month"], "left"), "user_id")
     return joined.select(
         "month", "user_id", "revenue_est",
         F.avg("revenue_est").over(frame).alias("ma_revenue"),

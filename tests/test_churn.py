@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.spreading import spread
 from cohortlens.operators import churn, churn_sql
-from cohortlens.plans import churn_reports
+from cohortlens.plans import churn_reports, lifecycle_reports
 from tests.conftest import assert_matches_sql
 
 AS_OF = dt.date(2030, 1, 15)
@@ -177,3 +178,22 @@ def test_an_abandoned_cohort_reaches_zero(spark):
     users = spark.createDataFrame([(1, False, dt.date(2024, 1, 9))], "user_id long, is_test_user boolean, customer_created_date date")
     out = churn.cohort_retention(ledger, users, dt.date(2024, 4, 1)).orderBy("months_since_signup").collect()
     assert [r.retention for r in out] == [1.0, 0.0, 0.0]
+
+
+def test_parts_of_few_rows_stay_apart(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(spark.range(100), "id").dropDuplicates(["id"]).rdd.getNumPartitions() == parts
+
+
+SPREAD_REPORTS = (
+    "churn_summary",
+)
+
+
+@pytest.mark.parametrize("report", SPREAD_REPORTS)
+def test_entries_are_dealt_out_before_copies_are_sought(spark, tables_dir, monkeypatch, report):
+    dealt = []
+    monkeypatch.setattr(churn, "spread", lambda df, *keys: dealt.append(keys) or spread(df, *keys))
+    plans = lifecycle_reports if report == "cohort_lifetime_value" else churn_reports
+    getattr(plans, f"run_{report}")(spark, tables_dir)
+    assert ("entry_id",) in dealt
