@@ -5,18 +5,20 @@ the entries posted until then.  Entries that are posted later change it: they
 add members to the month, or change their revenue and so their status.
 
 Each entry is first known to one report, so the entries are summed per user,
-month and first report.  A status depends on the user's last few months only;
-those are looked up in the user's short list of such sums and labelled by the
-same operators as today's report.
+month and first report.  A report that knew all of a user's revenue up to its
+month says the same of the user as today's.  For the others the user's months
+are summed as they were known, and labelled by the same operators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.spreading import spread
 from cohortlens.functions.time import as_col, month_start
 from cohortlens.operators import churn
+from cohortlens.session import checkpoint_root
 
 PUBLISHED_ON = 15  # day of the month after
 
@@ -26,31 +28,30 @@ def first_known_revenue(revenue_entries: DataFrame, as_of, published_on: int = P
     posted = F.to_date("posted_at")
     # A report knows what was posted before its day; the month before this posting's, or this one.
     known = F.when(F.dayofmonth(posted) < published_on, F.add_months(month_start(posted), -1)).otherwise(month_start(posted))
-    return (revenue_entries.where(F.col("date") < month_start(as_col(as_of)))
-            .select("entry_id", "user_id", "date", "revenue_est", "posted_at").dropDuplicates(["entry_id"])
+    entries = revenue_entries.where(F.col("date") < month_start(as_col(as_of))).select("entry_id", "user_id", "date", "revenue_est", "posted_at")
+    return (churn.unique_entries(entries)
             .groupBy("user_id", month_start(F.col("date")).alias("month"),
                      F.greatest(month_start(F.col("date")), known).alias("report"))
             .agg(F.sum("revenue_est").alias("revenue_est")))
 
 
-def revenue_as_published(first_known: DataFrame, rows: int) -> DataFrame:
-    """For each report a user is in, the revenue of the user's last ``rows`` months as known to it.
+def incomplete_reports(first_known: DataFrame, as_of) -> DataFrame:
+    """(user_id, report) of every report before ``as_of``'s month that lacked some of the user's revenue up to its month."""
+    last = F.add_months(F.least("report", month_start(as_col(as_of))), -1)
+    return (first_known.where(F.col("report") > F.col("month"))
+            .select("user_id", F.explode(F.sequence("month", last, F.expr("interval 1 month"))).alias("report")).distinct())
 
-    A user has at most one sum for each pair of months, however many entries stand behind it.
-    """
-    def known_to(report: F.Column) -> F.Column:
-        return F.filter("sums", lambda s: (s["month"] <= report) & (s["report"] <= report))
 
-    def recent(report: F.Column) -> F.Column:
-        months = F.array_sort(F.array_distinct(F.transform(known_to(report), lambda s: s["month"])))
-        first = F.element_at(months, -F.least(F.size(months), F.lit(rows)))
-        return F.filter(known_to(report), lambda s: s["month"] >= first)
+def revenue_as_published(first_known: DataFrame, reports: DataFrame, rows: int) -> DataFrame:
+    """For each of ``reports`` (user_id, report) the revenue of the user's last ``rows`` months as known to it.
 
-    users = first_known.groupBy("user_id").agg(F.collect_list(F.struct("month", "report", "revenue_est")).alias("sums"))
-    reports = F.transform(F.filter("sums", lambda s: s["month"] == s["report"]), lambda s: s["month"])
-    return (users.withColumn("report", F.explode(reports))
-            .select("user_id", "report", F.explode(recent(F.col("report"))).alias("sum"))
-            .groupBy("user_id", "report", F.col("sum.month").alias("month")).agg(F.sum("sum.revenue_est").alias("revenue_est")))
+    A user has at most one sum for each pair of months, however many entries stand behind it.
+    """
+    sums = spread(first_known.select("user_id", "month", F.col("report").alias("known"), "revenue_est"), "user_id")
+    newest = Window.partitionBy("user_id", "report").orderBy(F.col("month").desc())
+    return (reports.join(sums, "user_id").where((F.col("month") <= F.col("report")) & (F.col("known") <= F.col("report")))
+            .groupBy("user_id", "report", "month").agg(F.sum("revenue_est").alias("revenue_est"))
+            .withColumn("turn", F.row_number().over(newest)).where(F.col("turn") <= rows).drop("turn"))
 
 
 def _labelled(monthly: DataFrame, periods: int, new_periods: int) -> DataFrame:
@@ -67,15 +68,20 @@ def report_revisions(revenue_entries: DataFrame, as_of, periods: int = 3, new_pe
     ``relabelled_members`` have another status today, ``added_members`` were
     unknown to the first report.  A report without active members has no figures.
     """
-    known = first_known_revenue(revenue_entries, as_of, published_on)
+    checkpoint_root(revenue_entries.sparkSession)
+    known = first_known_revenue(revenue_entries, as_of, published_on).checkpoint()
     today = _labelled(known.groupBy("user_id", "month").agg(F.sum("revenue_est").alias("revenue_est")), periods, new_periods)
+    reports = incomplete_reports(known, as_of)
     # Each report has users of its own, with the months that its newest status depends on.
-    published = revenue_as_published(known, max(periods, new_periods) + 1)
-    first = (_labelled(published.select(F.struct("user_id", "report").alias("user_id"), "month", "revenue_est"), periods, new_periods)
-             .where(F.col("month") == F.col("user_id.report"))
-             .select("user_id.user_id", "month", F.struct("status", "churned", "revenue_est").alias("first")))
-    both = today.select("user_id", "month", F.struct("status", "churned", "revenue_est").alias("today")).join(
-        first, ["user_id", "month"], "left")
+    published = revenue_as_published(known, reports, max(periods, new_periods) + 1)
+    recomputed = (_labelled(published.select(F.struct("user_id", "report").alias("user_id"), "month", "revenue_est"), periods, new_periods)
+                  .where(F.col("month") == F.col("user_id.report"))
+                  .select("user_id.user_id", "month", F.struct("status", "churned", "revenue_est").alias("recomputed")))
+    changed = (reports.select("user_id", F.col("report").alias("month"), F.lit(True).alias("changed"))
+               .join(recomputed, ["user_id", "month"], "left"))
+    both = (spread(today.select("user_id", "month", F.struct("status", "churned", "revenue_est").alias("today")), "user_id", "month")
+            .join(changed, ["user_id", "month"], "left")
+            .withColumn("first", F.when(F.col("changed"), F.col("recomputed")).otherwise(F.col("today"))))
 
     def figures(report: str, prefix: str) -> list[F.Column]:
         active = F.col(f"{report}.status") != "dormant"

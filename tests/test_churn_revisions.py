@@ -29,6 +29,16 @@ def test_late_entries_relabel_and_add_members(spark):
     assert out.count() == 4
 
 
+def test_only_incomplete_reports_are_worked_out_again(spark):
+    schema = "user_id bigint, month date, report date, revenue_est decimal(28,2)"
+    months = [dt.date(2024, m, 1) for m in range(1, 13)]
+    known = spark.createDataFrame([(1, m, m, Decimal(1)) for m in months[:11]] + [(2, m, m, Decimal(1)) for m in months[:11]]
+                                  + [(2, months[2], months[4], Decimal(1)), (2, months[9], months[11], Decimal(1))], schema)
+    reports = churn_revisions.incomplete_reports(known, AS_OF)
+    assert sorted(tuple(r) for r in reports.collect()) == [(2, months[k]) for k in (2, 3, 9, 10)]
+    assert {(r.user_id, r.report) for r in churn_revisions.revenue_as_published(known, reports, 4).collect()} == {(2, months[k]) for k in (2, 3, 9, 10)}
+
+
 def test_revisions_match_rebuilt_reports(spark, odd_dir):
     t = TableSet(spark, odd_dir)
     got = {r["month"]: tuple(r)[1:] for r in churn_revisions.report_revisions(t.revenue_entries, AS_OF).collect()}
