@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.spreading import spread
 from cohortlens.functions.time import add_months, first_of_month, month_start
+from cohortlens.operators.churn import unique_entries
 
 TREND, TRIALS = 14, 15
 # Standard errors to either side: more than the 1.645 that hold nine of ten values, as the trials are few and overlap.
@@ -27,11 +29,11 @@ def channel_months(revenue_entries: DataFrame, users: DataFrame, house_accounts:
     members = (users.where(~F.col("is_test_user") & (F.col("customer_created_date") < F.lit(before))).select("user_id").distinct()
                .join(house_accounts.select("user_id"), "user_id", "left_anti"))
     channels = sources.groupBy("user_id").agg(F.min("channel").alias("channel"))
-    entries = (revenue_entries.where(F.col("date") < F.lit(before)).select("entry_id", "user_id", "date", "revenue_est")
-               .dropDuplicates(["entry_id"]))
+    entries = unique_entries(revenue_entries.where(F.col("date") < F.lit(before)).select("entry_id", "user_id", "date", "revenue_est"))
     # Summed by member first, so the joins read a row for each member and month.
     monthly = entries.groupBy("user_id", month_start(F.col("date")).alias("month")).agg(F.sum("revenue_est").alias("revenue_est"))
-    return (monthly.join(members, "user_id", "left_semi").join(channels, "user_id", "left")
+    # Members are distinct; Spark would move a semi join before the sums, where a house account's entries meet in one task.
+    return (spread(monthly, "user_id").join(members, "user_id").join(channels, "user_id", "left")
             .groupBy(F.coalesce("channel", F.lit("unknown")).alias("channel"), "month")
             .agg(F.coalesce(F.sum("revenue_est").cast("double"), F.lit(0.0)).alias("revenue_est")))
 
