@@ -188,6 +188,7 @@ def test_parts_of_few_rows_stay_apart(spark):
 SPREAD_REPORTS = (
     "churn_summary",
     "revenue_forecast",
+    "churn_rate",
 )
 
 
