@@ -189,6 +189,7 @@ SPREAD_REPORTS = (
     "churn_summary",
     "revenue_forecast",
     "churn_rate",
+    "cohort_lifetime_value",
 )
 
 
