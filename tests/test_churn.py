@@ -190,6 +190,7 @@ SPREAD_REPORTS = (
     "revenue_forecast",
     "churn_rate",
     "cohort_lifetime_value",
+    "cohort_retention",
 )
 
 
