@@ -191,6 +191,7 @@ SPREAD_REPORTS = (
     "churn_rate",
     "cohort_lifetime_value",
     "cohort_retention",
+    "final_churn_events",
 )
 
 
