@@ -192,6 +192,7 @@ SPREAD_REPORTS = (
     "cohort_lifetime_value",
     "cohort_retention",
     "final_churn_events",
+    "lifecycle_status",
 )
 
 
