@@ -193,6 +193,7 @@ SPREAD_REPORTS = (
     "cohort_retention",
     "final_churn_events",
     "lifecycle_status",
+    "monthly_revenue",
 )
 
 
