@@ -194,6 +194,7 @@ SPREAD_REPORTS = (
     "final_churn_events",
     "lifecycle_status",
     "monthly_revenue",
+    "revenue_concentration",
 )
 
 
