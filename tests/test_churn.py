@@ -195,6 +195,7 @@ SPREAD_REPORTS = (
     "lifecycle_status",
     "monthly_revenue",
     "revenue_concentration",
+    "revenue_deltas",
 )
 
 
