@@ -196,6 +196,7 @@ SPREAD_REPORTS = (
     "monthly_revenue",
     "revenue_concentration",
     "revenue_deltas",
+    "revenue_movement",
 )
 
 
