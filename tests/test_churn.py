@@ -197,6 +197,7 @@ SPREAD_REPORTS = (
     "revenue_concentration",
     "revenue_deltas",
     "revenue_movement",
+    "rolling_revenue",
 )
 
 
