@@ -198,6 +198,7 @@ SPREAD_REPORTS = (
     "revenue_deltas",
     "revenue_movement",
     "rolling_revenue",
+    "churn_risk_scores",
 )
 
 
