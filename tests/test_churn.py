@@ -199,6 +199,7 @@ SPREAD_REPORTS = (
     "revenue_movement",
     "rolling_revenue",
     "churn_risk_scores",
+    "churn_ledger",
 )
 
 
