@@ -200,6 +200,7 @@ SPREAD_REPORTS = (
     "rolling_revenue",
     "churn_risk_scores",
     "churn_ledger",
+    "churn_report_refresh",
 )
 
 
