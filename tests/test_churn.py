@@ -201,6 +201,7 @@ SPREAD_REPORTS = (
     "churn_risk_scores",
     "churn_ledger",
     "churn_report_refresh",
+    "revenue_bridge",
 )
 
 
