incremental_churn_ledger: read a backlog of entries once for all its runs

Symptom: Catching up in four runs scanned the whole table of revenue entries once for each run, as a run can only tell its own entries by their posting time.
Evidence: Over 4.3 million entries the job read 34.9 million rows. Five scans of the entries made up 21.5 million of them.
Fix: One job now sums the entries of all waiting runs by month and stores each run's sums in that run's own partition. The runs then merge them one by one, as before. A run that starts again after a stop replaces whatever sums were left.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1499 -> 1385 s, shuffle 3.54 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.81 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 984 -> 478 MB; at 6 GB of input CPU 6548 -> 5399 s, shuffle 21.51 -> 16.39 GB, spill 0.03 -> 0.00 GB, read 20.76 -> 10.73 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 1795 -> 657 MB; with hot keys, at 1 GB of input CPU 1324 -> 1430 s, shuffle 3.25 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.73 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 849 -> 445 MB.

@@ -18,6 +18,16 @@ def write_batch(rows: DataFrame, table_dir: str, batch: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
 
 
+def write_batches(rows: DataFrame, table_dir: str, batches: range) -> None:
+    """Store ``rows`` as the whole of all ``batches`` in one job, each row in the one that its ``batch`` names.
+
+    Only batches with rows replace what an earlier attempt wrote, so each also gets a row of nulls.
+    """
+    blanks = rows.sparkSession.range(batches.start, batches.stop).select(F.col("id").alias("batch"))
+    (rows.unionByName(blanks, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_dir))
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All stored rows with their ``batch``; filters on it prune partitions."""
     return spark.read.schema(f"{schema}, batch long").parquet(table_dir)

@@ -14,6 +14,9 @@ trailing windows, every later month of the same user, so an affected
 user's whole history is recomputed from the monthly sums, never from the
 raw entries.
 
+A backlog that is taken in by several runs is read once: their monthly sums are
+stored together, before the first of them, each under its own run.
+
 Every run writes partitions of its own (:mod:`cohortlens.streaming.batches`),
 under a fresh version number, and then a commit record
 naming that version and its high-water mark.  Readers and later runs only
@@ -30,11 +33,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.spreading import spread
 from cohortlens.functions.time import as_col, first_of_month, month_start
 from cohortlens.operators import churn
 from cohortlens.session import fresh_path
 from cohortlens.sources.tables import TableSet
-from cohortlens.streaming.batches import newest_rows, read_batches, write_batch
+from cohortlens.streaming.batches import newest_rows, read_batches, write_batch, write_batches
 
 MONTHLY_SCHEMA = "user_id bigint, month date, revenue_est decimal(28,2)"
 LEDGER_SCHEMA = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
@@ -46,8 +50,8 @@ CLOSURE_SCHEMA = "month date, user_id bigint, closed int"
 COMMIT_SCHEMA = "version long, high_water string, cutoff date"
 
 
-def _summed_months(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "month").agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
+def _summed_months(rows: DataFrame, *more_keys: str) -> DataFrame:
+    return rows.groupBy("user_id", "month", *more_keys).agg(F.sum("revenue_est").cast("decimal(28,2)").alias("revenue_est"))
 
 
 class LedgerState:
@@ -89,31 +93,30 @@ class LedgerState:
         return newest_rows(rows, "user_id").where(F.col("month").isNotNull())
 
 
-def _new_entry_sums(entries: DataFrame, after, upto) -> DataFrame:
-    window = F.col("posted_at") <= as_col(upto)
-    if after is not None:
-        window = window & (F.col("posted_at") > as_col(after))
-    fresh = (entries.where(window)
-             .select("entry_id", "user_id", "date", "revenue_est")
-             .dropDuplicates(["entry_id"]))
-    return _summed_months(fresh.select("user_id", month_start(F.col("date")).alias("month"), "revenue_est"))
+def _store_entry_sums(state: LedgerState, entries: DataFrame, version: int, after, marks: list[dt.datetime]) -> None:
+    """Store the monthly sums of the runs that follow ``version``, one for each of the ascending ``marks``.
 
+    A run has the entries posted up to its mark and after the mark before.
+    """
+    posted = F.col("posted_at")
+    runs = range(version + 1, version + 1 + len(marks))
+    window = posted <= as_col(marks[-1])
+    if after is not None:
+        window = window & (posted > as_col(after))
+    run = F.coalesce(*[F.when(posted <= as_col(mark), F.lit(n)) for n, mark in zip(runs, marks)])
+    fresh = spread(entries.where(window).select("entry_id", "user_id", "date", "revenue_est", run.cast("long").alias("batch")),
+                   "entry_id").dropDuplicates(["entry_id", "batch"])
+    months = fresh.select("user_id", month_start(F.col("date")).alias("month"), "revenue_est", "batch")
+    write_batches(_summed_months(months, "batch"), state.monthly_dir, runs)
 
-def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_status: DataFrame,
-                  state_dir: str, upto, as_of, *, stop_before_commit: bool = False) -> DataFrame:
-    """Merge entries posted up to ``upto`` into the stored ledger; return the stored ledger.
 
-    ``stop_before_commit`` writes the new version but no commit record, as a
-    run killed before it finished would.
-    """
-    state = LedgerState(spark, state_dir)
-    version, high_water, old_cutoff = state.last_commit()
-    upto = upto if isinstance(upto, dt.datetime) else dt.datetime.fromisoformat(str(upto))
+def _merge_run(state: LedgerState, account_status: DataFrame, upto: dt.datetime, as_of, *, stop_before_commit: bool = False) -> None:
+    """Recompute the ledger of the users whom the next run's stored sums or changed closures affect, and commit the run."""
+    version, _, old_cutoff = state.last_commit()
     nxt = version + 1
     cutoff = first_of_month(as_of)
 
-    write_batch(_new_entry_sums(revenue_entries, high_water, upto), state.monthly_dir, nxt)
-    monthly = read_batches(spark, state.monthly_dir, MONTHLY_SCHEMA).where(F.col("batch") <= nxt)
+    monthly = read_batches(state.spark, state.monthly_dir, MONTHLY_SCHEMA).where(F.col("batch") <= nxt)
     churn.closed_accounts(account_status).write.mode("overwrite").parquet(f"{state.root}/closures/{nxt:08d}")
     closures, old_closures = state.closures(nxt), state.closures(version)
 
@@ -133,6 +136,20 @@ def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_statu
     write_batch(recomputed.unionByName(affected, allowMissingColumns=True), state.ledger_dir, nxt)
     if not stop_before_commit:
         state.commit(nxt, upto, cutoff)
+
+
+def update_ledger(spark: SparkSession, revenue_entries: DataFrame, account_status: DataFrame,
+                  state_dir: str, upto, as_of, *, stop_before_commit: bool = False) -> DataFrame:
+    """Merge entries posted up to ``upto`` into the stored ledger; return the stored ledger.
+
+    ``stop_before_commit`` writes the new version but no commit record, as a
+    run killed before it finished would.
+    """
+    state = LedgerState(spark, state_dir)
+    version, high_water, _ = state.last_commit()
+    upto = upto if isinstance(upto, dt.datetime) else dt.datetime.fromisoformat(str(upto))
+    _store_entry_sums(state, revenue_entries, version, high_water, [upto])
+    _merge_run(state, account_status, upto, as_of, stop_before_commit=stop_before_commit)
     return state.ledger()
 
 
@@ -143,19 +160,21 @@ def catch_up(spark: SparkSession, revenue_entries: DataFrame, account_status: Da
     Resumes from the last commit, so it can be rerun after a stop.
     """
     lo, hi = revenue_entries.agg(F.min("posted_at"), F.max("posted_at")).collect()[0]
-    _, done, cutoff = LedgerState(spark, state_dir).last_commit()
+    state = LedgerState(spark, state_dir)
+    version, done, cutoff = state.last_commit()
     if hi is None:
-        return LedgerState(spark, state_dir).ledger()
+        return state.ledger()
     start = max(lo, done) if done else lo
     span = (hi - start) / steps
     marks = [start + span * (i + 1) for i in range(steps - 1)] + [hi]
-    ledger = None
     if done and hi <= done and cutoff != first_of_month(as_of):
         return update_ledger(spark, revenue_entries, account_status, state_dir, done, as_of)
+    marks = [mark for mark in marks if done is None or mark > done]
+    if marks:
+        _store_entry_sums(state, revenue_entries, version, done, marks)
     for mark in marks:
-        if done is None or mark > done:
-            ledger = update_ledger(spark, revenue_entries, account_status, state_dir, mark, as_of)
-    return ledger if ledger is not None else LedgerState(spark, state_dir).ledger()
+        _merge_run(state, account_status, mark, as_of)
+    return state.ledger()
 
 
 def run_incremental_churn_ledger(spark: SparkSession, tables_dir: str, as_of=dt.date(2024, 12, 15),

@@ -173,6 +173,33 @@ def test_ledger_runs_write_only_the_users_they_change(spark, tmp_path):
     assert {r.user_id for r in written.collect()} == {5}
 
 
+def test_a_backlog_is_read_once_and_a_stop_amid_it_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    d, D = dt.datetime, Decimal
+    days = (1, 11, 12, 41)
+    entries = spark.createDataFrame(
+        [(i, i % 2, dt.date(2024, 1 + i, 2), D(i + 1), "fee", d(2024, 6, 1) + dt.timedelta(day)) for i, day in enumerate(days)] * 2, REV)
+    status = spark.createDataFrame([], "user_id bigint, account_state_id string, change_timestamp timestamp_ntz")
+    state, as_of = str(tmp_path / "ledger"), dt.date(2024, 12, 15)
+    commit = incremental_ledger.LedgerState.commit
+
+    def stop_in_second_run(self, version, *rest):
+        if version == 1:
+            raise InterruptedError
+        commit(self, version, *rest)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(incremental_ledger.LedgerState, "commit", stop_in_second_run)
+        incremental_ledger.catch_up(spark, entries, status, state, as_of)
+    stored = read_batches(spark, f"{state}/monthly", incremental_ledger.MONTHLY_SCHEMA).where("month is not null")
+    # The first reading gave the sums of all four runs; nothing was posted in the third.
+    assert sorted((r.batch, r.revenue_est) for r in stored.collect()) == [(0, D(1)), (0, D(2)), (1, D(3)), (3, D(4))]
+    # Shorter spans now: the fourth run's stored sums belong to the fifth.
+    got = incremental_ledger.catch_up(spark, entries, status, state, as_of)
+    assert sorted(got.collect()) == sorted(churn.build_ledger(entries, status, as_of).collect())
+    stored = read_batches(spark, f"{state}/monthly", incremental_ledger.MONTHLY_SCHEMA).where("month is not null")
+    assert {r.batch for r in stored.collect()} == {0, 1, 4}
+
+
 def test_application_is_reported_once_a_day_has_passed_and_withdrawn_by_a_late_decision(spark, tmp_path):
     state, ckpt, feed = (str(tmp_path / p) for p in ("stuck", "ckpt", "feed"))
     d = dt.datetime
