support_by_status: compute the lifecycle statuses once

Symptom: The report shuffled five times the size of its input.
Evidence: The members' statuses were needed in three places, and Spark ran the chain from revenue entries to statuses anew for each. With 0.06 GB of input that wrote 291 MB and read 350 MB of shuffle data.
Fix: Statuses and contacts now meet in one full join. Members, contacts and contacts without a status are counted from its rows, and the months to report are chosen from those few counts. As statuses have one row for each member and month, members no longer need a distinct count, which had its own shuffle.
Effect: at 1 GB of input CPU 1259 -> 654 s, shuffle 3.52 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 238 -> 238 MB; at 6 GB of input CPU 4873 -> 2668 s, shuffle 21.33 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.03 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 613 -> 613 MB; with hot keys, at 1 GB of input CPU 1098 -> 672 s, shuffle 3.16 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 205 -> 205 MB.

@@ -61,18 +61,20 @@ def support_by_status(statuses: DataFrame, calls: DataFrame, messages: DataFrame
     """Per month and lifecycle status of the month before: members, and how many contacted support.
 
     Contacts of people without a status then count as ``none``.  Months without
-    any contact, or without any status before, are left out.
+    any contact, or without any status before, are left out.  ``statuses`` has
+    one row for each member and month, so one full join with the contacts
+    counts members and contacts alike, and ``statuses`` is computed once.
     """
     before = statuses.select("user_id", F.add_months("month", 1).alias("month"), "status")
-    members = before.groupBy("month", "status").agg(F.count_distinct("user_id").alias("members"))
     both = calls.select("user_id", "created_at", "contact_type").unionByName(messages.select("user_id", "created_at", "contact_type"))
     contacts = (both.groupBy(month_start(F.col("created_at")).alias("month"), "user_id")
-                .agg(F.count_if(F.col("contact_type") == "call").alias("calls"), F.count_if(F.col("contact_type") == "chat").alias("messages"))
-                .join(before, ["month", "user_id"], "left")
-                .groupBy("month", F.coalesce("status", F.lit("none")).alias("status"))
-                .agg(F.count(F.lit(1)).alias("contacting_members"), F.sum("calls").alias("calls"), F.sum("messages").alias("messages")))
-    reported = members.select("month").distinct().join(contacts.select("month").distinct(), "month")
+                .agg(F.count_if(F.col("contact_type") == "call").alias("calls"), F.count_if(F.col("contact_type") == "chat").alias("messages")))
     zero = F.lit(0).cast("bigint")
-    return (members.join(contacts, ["month", "status"], "full").join(reported, "month", "left_semi")
-            .select("month", "status", "members", *[F.coalesce(c, zero).alias(c) for c in ("contacting_members", "calls", "messages")])
+    counts = (before.join(contacts, ["month", "user_id"], "full").where(F.col("month").isNotNull())
+              .groupBy("month", F.coalesce("status", F.lit("none")).alias("status"))
+              .agg(F.when(F.count("status") > 0, F.count("user_id")).alias("members"), F.count("calls").alias("contacting_members"),
+                   *[F.coalesce(F.sum(c), zero).alias(c) for c in ("calls", "messages")]))
+    month = Window.partitionBy("month")
+    return (counts.withColumns({"_members": F.count("members").over(month), "_contacting": F.sum("contacting_members").over(month)})
+            .where((F.col("_members") > 0) & (F.col("_contacting") > 0)).drop("_members", "_contacting")
             .withColumn("contact_rate", F.col("contacting_members") / F.col("members")))

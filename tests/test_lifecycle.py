@@ -29,3 +29,18 @@ def test_support_by_status(spark):
     chats = spark.createDataFrame([(1, d(2024, 2, 29, 23), "chat")], contacts)
     got = sorted(tuple(r)[1:] for r in lifecycle.support_by_status(statuses, calls, chats).collect())
     assert got == [("churned", 1, 0, 0, 0, 0.0), ("new", 2, 1, 2, 1, 0.5), ("none", None, 1, 1, 0, None)]
+
+
+def test_support_by_status_computes_the_statuses_once(spark, tmp_path):
+    d = dt.datetime
+    spark.createDataFrame([(1, dt.date(2024, 1, 1), "new"), (None, dt.date(2024, 1, 1), "new"), (None, dt.date(2024, 1, 1), "in use"),
+                           (2, dt.date(2024, 1, 1), "in use"), (2, dt.date(2024, 3, 1), "in use")],
+                          "user_id long, month date, status string").write.parquet(str(tmp_path / "statuses"))
+    contacts = "user_id long, created_at timestamp_ntz, contact_type string"
+    calls = spark.createDataFrame([(2, d(2024, 2, 3), "call"), (9, None, "call"), (9, d(2024, 1, 3), "call")], contacts)
+    chats = spark.createDataFrame([], contacts)
+    report = lifecycle.support_by_status(spark.read.parquet(str(tmp_path / "statuses")), calls, chats)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    # Rows without a member count for nobody; January has no status before it, April no contact.
+    assert sorted(map(tuple, report.collect())) == [(dt.date(2024, 2, 1), "in use", 1, 1, 1, 0, 1.0), (dt.date(2024, 2, 1), "new", 1, 0, 0, 0, 0.0)]
+    assert lifecycle.support_by_status(spark.read.parquet(str(tmp_path / "statuses")), chats, chats).count() == 0
