churn_drivers: count segments once for a month and the month after it

Symptom: The report read three times the size of its input from shuffles.
Evidence: It joined the monthly counts of segments with themselves and with their totals. Each side needed other columns, so Spark could not share the work: it read the dealt-out monthly revenue three times and computed the ledger's windows three times. With 0.06 GB of input it read 186 MB of shuffle data.
Fix: Each count now goes under its own month and under the next one, and a single grouping puts both side by side. The totals are window sums over those few rows, so no table is broadcast any more.
Effect: at 1 GB of input CPU 827 -> 601 s, shuffle 1.59 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3212 -> 2112 s, shuffle 9.12 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 998 -> 587 s, shuffle 1.46 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Segments by months enrolled, each from its first month on.
@@ -26,9 +26,17 @@ def segment_months(ledger: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.sum("rows").alias("rows"), F.sum("churned").alias("churned")))
 
 
-def _a_month_later(rows: DataFrame, *values: str) -> DataFrame:
-    """``rows`` under the month after theirs, ``values`` with ``prev_`` before their names."""
-    return rows.withColumn("month", F.add_months("month", 1)).withColumnsRenamed({v: f"prev_{v}" for v in values})
+def _with_month_before(counts: DataFrame) -> DataFrame:
+    """``counts`` beside those of the month before, as ``prev_rows`` and ``prev_churned``.
+
+    Each count goes under its own month and under the next, which takes one
+    pass over ``counts`` where a join with itself would compute them again.
+    """
+    now, before = F.col("later") == 0, F.col("later") == 1
+    return (counts.where(F.col("month").isNotNull()).withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+            .groupBy(F.add_months("month", F.col("later")).alias("month"), "dimension", "segment")
+            .agg(F.sum(F.when(now, F.col("rows"))).alias("rows"), F.sum(F.when(now, F.col("churned"))).alias("churned"),
+                 F.sum(F.when(before, F.col("rows"))).alias("prev_rows"), F.sum(F.when(before, F.col("churned"))).alias("prev_churned")))
 
 
 def churn_drivers(ledger: DataFrame, sources: DataFrame) -> DataFrame:
@@ -38,11 +46,12 @@ def churn_drivers(ledger: DataFrame, sources: DataFrame) -> DataFrame:
     rate.  A segment without members in one of the months has its other month's
     rate there.
     """
-    counts = segment_months(ledger, sources)
-    totals = counts.where("dimension = 'tenure'").groupBy("month").agg(F.sum("rows").alias("all"), (F.sum("churned") / F.sum("rows")).alias("overall"))
-    months = totals.join(_a_month_later(totals, "all", "overall"), "month")
-    both = (counts.join(_a_month_later(counts, "rows", "churned"), ["month", "dimension", "segment"], "full")
-            .join(F.broadcast(months), "month"))
+    whole = Window.partitionBy("month", "dimension")
+    total, prev_total = F.sum("rows").over(whole), F.sum("prev_rows").over(whole)
+    both = (_with_month_before(segment_months(ledger, sources))
+            .withColumns({"all": total, "overall": F.sum("churned").over(whole) / total,
+                          "prev_all": prev_total, "prev_overall": F.sum("prev_churned").over(whole) / prev_total})
+            .where(F.col("all").isNotNull() & F.col("prev_all").isNotNull()))
     rate, prev_rate = F.try_divide("churned", "rows"), F.try_divide("prev_churned", "prev_rows")
     shares = both.select(
         "month", "dimension", "segment", "overall", "prev_overall",

@@ -53,6 +53,21 @@ def test_effects_sum_to_the_change_of_the_churn_rate(spark, tables_dir):
         assert s.mix_effect + s.rate_effect == pytest.approx(rates[month] - rates[before])
 
 
+def test_drivers_read_the_ledger_once(spark, tmp_path):
+    jan, feb, apr = (dt.date(2024, m, 1) for m in (1, 2, 4))
+    spark.createDataFrame([(jan, 1, 3, "new", 0), (jan, 2, 9, "churned", 1), (feb, 1, 4, "in use", 0), (feb, None, 4, "churned", 1),
+                           (feb, 2, 10, "dormant", 0), (apr, 1, 6, "in use", 0), (None, 1, 6, "in use", 0)],
+                          "month date, user_id long, months_enrolled int, status string, churned int").write.parquet(str(tmp_path / "ledger"))
+    sources = spark.createDataFrame([(1, "web", None), (1, "web", None)], "user_id long, channel string, region string")
+    drivers = churn_drivers.churn_drivers(spark.read.parquet(str(tmp_path / "ledger")), sources)
+    assert drivers._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    # Only February has rows and a month before it with some.
+    assert sorted(map(tuple, drivers.collect())) == [
+        (feb, "channel", "unknown", 0.5, 0.5, 1.0, 1.0, 0.0, 0.0), (feb, "channel", "web", 0.5, 0.5, 0.0, 0.0, 0.0, 0.0),
+        (feb, "region", "unknown", 1.0, 1.0, 0.5, 0.5, 0.0, 0.0),
+        (feb, "tenure", "1-3", 0.5, 0.0, 0.0, 0.0, 0.25, 0.0), (feb, "tenure", "4-12", 0.5, 1.0, 1.0, 0.5, 0.125, -0.375)]
+
+
 def test_adjusted_readout_is_the_least_squares_fit(spark):
     draw = np.random.default_rng(3)
     before = draw.lognormal(5, 1, size=(300, 4))
