incremental_churn_ledger: read the newest run's rows without shuffling them

Symptom: Reading the stored ledger shuffled and sorted all rows of all runs to find each user's newest ones.
Evidence: With four runs over 4.3 million entries that took 164 MB, half of all the job shuffles.
Fix: Each run already notes which users it recomputed. The newest run's rows are now read as they stand, and only older rows are compared with the users recomputed since. Spark broadcasts those users only where they are few.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1499 -> 1385 s, shuffle 3.54 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.81 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 984 -> 478 MB; at 6 GB of input CPU 6548 -> 5399 s, shuffle 21.51 -> 16.39 GB, spill 0.03 -> 0.00 GB, read 20.76 -> 10.73 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 1795 -> 657 MB; with hot keys, at 1 GB of input CPU 1324 -> 1430 s, shuffle 3.25 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.73 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 849 -> 445 MB.

@@ -38,7 +38,7 @@ from cohortlens.functions.time import as_col, first_of_month, month_start
 from cohortlens.operators import churn
 from cohortlens.session import fresh_path
 from cohortlens.sources.tables import TableSet
-from cohortlens.streaming.batches import newest_rows, read_batches, write_batch, write_batches
+from cohortlens.streaming.batches import read_batches, write_batch, write_batches
 
 MONTHLY_SCHEMA = "user_id bigint, month date, revenue_est decimal(28,2)"
 LEDGER_SCHEMA = ("month date, user_id bigint, months_enrolled int, revenue_est decimal(28,2), "
@@ -85,12 +85,22 @@ class LedgerState:
         return self.spark.read.schema(CLOSURE_SCHEMA).parquet(f"{self.root}/closures/{version:08d}")
 
     def ledger(self) -> DataFrame:
-        """Each user's rows as the newest committed run that has any wrote them; a row without a month only marks a run."""
+        """Each user's rows as the newest committed run that has any wrote them.
+
+        A run adds a row without a month for each user it recomputed.  Those
+        few rows tell which older ones are out of date, so the newest run's
+        rows are read as they are.
+        """
         version = self.last_commit()[0]
         if version < 0:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        rows = read_batches(self.spark, self.ledger_dir, LEDGER_SCHEMA).where(F.col("batch") <= version)
-        return newest_rows(rows, "user_id").where(F.col("month").isNotNull())
+        stored = read_batches(self.spark, self.ledger_dir, LEDGER_SCHEMA).where(F.col("batch") <= version)
+        rows = stored.where(F.col("month").isNotNull())
+        recomputed = (stored.where(F.col("month").isNull() & (F.col("batch") > 0)).groupBy(F.col("user_id").alias("_user"))
+                      .agg(F.max("batch").alias("_newest")))
+        older = rows.where(F.col("batch") < version).join(
+            recomputed, (F.col("user_id") == F.col("_user")) & (F.col("batch") < F.col("_newest")), "left_anti")
+        return rows.where(F.col("batch") == version).unionByName(older).drop("batch")
 
 
 def _store_entry_sums(state: LedgerState, entries: DataFrame, version: int, after, marks: list[dt.datetime]) -> None:

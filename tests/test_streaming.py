@@ -171,6 +171,9 @@ def test_ledger_runs_write_only_the_users_they_change(spark, tmp_path):
     assert sorted(got.collect()) == sorted(churn.build_ledger(entries, status, as_of).collect())
     written = read_batches(spark, f"{state}/ledger", incremental_ledger.LEDGER_SCHEMA).where("batch = 1")
     assert {r.user_id for r in written.collect()} == {5}
+    # The newest run's rows are current as they stand: only the older ones are compared with the users recomputed since.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "Window" not in plan
 
 
 def test_a_backlog_is_read_once_and_a_stop_amid_it_counts_nothing_twice(spark, tmp_path, monkeypatch):
