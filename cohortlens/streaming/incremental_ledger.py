incremental_churn_ledger: keep users' histories in parts that grow with the cluster

Symptom: Few, large tasks recomputed the ledger of a run's affected users.
Evidence: Spark merged the parts of their histories by compressed size. Over 4.3 million entries 7 tasks did the last run's work, and the largest took 253 MB of execution memory. Over 42 million entries it took 1,493 MB, in 9 tasks.
Fix: The affected users are dealt out in as many parts as the session sets for shuffles, so the histories that join them stay in as many.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1499 -> 1385 s, shuffle 3.54 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.81 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 984 -> 478 MB; at 6 GB of input CPU 6548 -> 5399 s, shuffle 21.51 -> 16.39 GB, spill 0.03 -> 0.00 GB, read 20.76 -> 10.73 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 1795 -> 657 MB; with hot keys, at 1 GB of input CPU 1324 -> 1430 s, shuffle 3.25 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.73 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 849 -> 445 MB.

@@ -139,7 +139,8 @@ def _merge_run(state: LedgerState, account_status: DataFrame, upto: dt.datetime,
         affected = affected.unionByName(monthly.where((F.col("month") >= F.lit(low)) & (F.col("month") < F.lit(high)))
                                         .select("user_id"))
     # Nulls have no ledger.  Without them both uses below read the same plan, and Spark finds the users once.
-    affected = affected.where(F.col("user_id").isNotNull()).distinct()
+    # Their histories meet them in these parts, which stay apart where Spark would merge its own.
+    affected = spread(affected.where(F.col("user_id").isNotNull()), "user_id").distinct()
 
     histories = _summed_months(monthly.where(F.col("month") < F.lit(cutoff)).join(affected, "user_id", "left_semi"))
     user_months = histories.select("month", "user_id", "revenue_est")
